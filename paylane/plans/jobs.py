@@ -12,7 +12,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paylane.operators import routing
+from paylane.operators import routing, validation
+from paylane.session import work_dir
+from paylane.sources import sinks
 from paylane.sources.tables import read_table
 
 # Fixed run time used when a job is not given one, so repeated runs agree.
@@ -73,3 +75,96 @@ def route_unknown(spark: SparkSession, base_dir: str) -> DataFrame:
 def route_volume_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Payments and total money per route, topic and currency."""
     return routing.route_volume_summary(_payments(spark, base_dir))
+
+
+# --- defaults and validation -------------------------------------------------
+
+def _defaulted(spark: SparkSession, base_dir: str, run_time: dt.datetime) -> DataFrame:
+    return validation.apply_defaults(_payments(spark, base_dir), run_time)
+
+
+def apply_defaults(spark: SparkSession, base_dir: str,
+                   run_time: dt.datetime = DEFAULT_RUN_TIME) -> DataFrame:
+    """Payments with absent fields filled by the model defaults of their type."""
+    return _defaulted(spark, base_dir, run_time)
+
+
+def validate_payments(spark: SparkSession, base_dir: str,
+                      run_time: dt.datetime = DEFAULT_RUN_TIME) -> DataFrame:
+    """All rule codes of every payment, and whether it is valid."""
+    return validation.validate_payments(_defaulted(spark, base_dir, run_time))
+
+
+def validate_common(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Id and amount checks of every payment."""
+    return validation.validate_common(_payments(spark, base_dir))
+
+
+def validate_currency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Currency length checks of the payments of the seven types."""
+    return validation.validate_currency(_payments(spark, base_dir))
+
+
+def _validate_type(spark: SparkSession, base_dir: str, payment_type: str,
+                   run_time: dt.datetime) -> DataFrame:
+    return validation.validate_type(_defaulted(spark, base_dir, run_time), payment_type)
+
+
+def validate_swift(spark: SparkSession, base_dir: str, run_time: dt.datetime = DEFAULT_RUN_TIME) -> DataFrame:
+    """Required-field checks of SWIFT payments."""
+    return _validate_type(spark, base_dir, "SWIFT", run_time)
+
+
+def validate_ach(spark: SparkSession, base_dir: str, run_time: dt.datetime = DEFAULT_RUN_TIME) -> DataFrame:
+    """Required-field and addenda checks of ACH payments."""
+    return _validate_type(spark, base_dir, "ACH", run_time)
+
+
+def validate_wire(spark: SparkSession, base_dir: str, run_time: dt.datetime = DEFAULT_RUN_TIME) -> DataFrame:
+    """Required-field checks of WIRE payments."""
+    return _validate_type(spark, base_dir, "WIRE", run_time)
+
+
+def validate_sepa(spark: SparkSession, base_dir: str, run_time: dt.datetime = DEFAULT_RUN_TIME) -> DataFrame:
+    """Required-field checks of SEPA payments."""
+    return _validate_type(spark, base_dir, "SEPA", run_time)
+
+
+def validate_rtp(spark: SparkSession, base_dir: str, run_time: dt.datetime = DEFAULT_RUN_TIME) -> DataFrame:
+    """Required-field checks of real-time payments."""
+    return _validate_type(spark, base_dir, "RTP", run_time)
+
+
+def validate_crypto(spark: SparkSession, base_dir: str, run_time: dt.datetime = DEFAULT_RUN_TIME) -> DataFrame:
+    """Required-field checks of crypto payments."""
+    return _validate_type(spark, base_dir, "CRYPTO", run_time)
+
+
+def validate_card(spark: SparkSession, base_dir: str, run_time: dt.datetime = DEFAULT_RUN_TIME) -> DataFrame:
+    """Number, CVV, expiry, brand and holder checks of card payments."""
+    return _validate_type(spark, base_dir, "CARD", run_time)
+
+
+def select_types(spark: SparkSession, base_dir: str, types: list[str] | None = None) -> DataFrame:
+    """Payments of the requested supported types (all seven by default)."""
+    return validation.select_types(_payments(spark, base_dir), types).select("seq", "payment_id", "type")
+
+
+def quarantine_summary(spark: SparkSession, base_dir: str,
+                       run_time: dt.datetime = DEFAULT_RUN_TIME) -> DataFrame:
+    """Failing payments per type and error code."""
+    return validation.quarantine_summary(_defaulted(spark, base_dir, run_time))
+
+
+def split_valid(spark: SparkSession, base_dir: str, run_time: dt.datetime = DEFAULT_RUN_TIME,
+                out_dir: str | None = None) -> DataFrame:
+    """Write valid and quarantined payments in one pass; return each row's side.
+
+    The two tables are the ``side=valid`` and ``side=quarantine`` partitions
+    of one Parquet folder, so the input is read and checked only once.
+    """
+    out = out_dir or work_dir(spark, "split_valid")
+    sides = validation.split_sides(_defaulted(spark, base_dir, run_time))
+    sinks.write_parquet(sides, out, partition_by=["side"])
+    back = spark.read.parquet(out)
+    return back.select("seq", "payment_id", "type", "side", "errors")
