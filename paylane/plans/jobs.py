@@ -12,9 +12,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paylane.operators import routing, validation
+from paylane.operators import routing, stats, validation
 from paylane.session import work_dir
-from paylane.sources import sinks
+from paylane.sources import sinks, timings
 from paylane.sources.tables import read_table
 
 # Fixed run time used when a job is not given one, so repeated runs agree.
@@ -168,3 +168,129 @@ def split_valid(spark: SparkSession, base_dir: str, run_time: dt.datetime = DEFA
     sinks.write_parquet(sides, out, partition_by=["side"])
     back = spark.read.parquet(out)
     return back.select("seq", "payment_id", "type", "side", "errors")
+
+
+# --- timing tables and statistics --------------------------------------------
+
+def _harness(spark: SparkSession, base_dir: str) -> DataFrame:
+    return timings.harness(read_table(spark, base_dir, "harness_timings"))
+
+
+def _processor(spark: SparkSession, base_dir: str) -> DataFrame:
+    return timings.processor(read_table(spark, base_dir, "processor_timings"))
+
+
+def load_timings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Both timing layouts in one common layout, tagged by layout."""
+    return timings.load_timings(read_table(spark, base_dir, "harness_timings"),
+                                read_table(spark, base_dir, "processor_timings"))
+
+
+def mask_slow_timings(spark: SparkSession, base_dir: str, cap: float = 100.0) -> DataFrame:
+    """Harness rows with each latency above the cap (or NaN) set to null."""
+    raw = read_table(spark, base_dir, "harness_timings")
+    return timings.mask_slow(raw, ["total_time_ms", "persistence_time", "router_processing_time"], cap)
+
+
+def metrics_by_type(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per payment type: count, mean latencies and p50/p95/p99 of total."""
+    return stats.metrics_by_type(_harness(spark, base_dir))
+
+
+def metrics_by_database(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per database label: rows and mean persistence latency."""
+    return stats.metrics_by_database(_harness(spark, base_dir))
+
+
+def stats_by_type_db(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Count, mean, std, min, max per type, database and measure."""
+    return stats.stats_by(_processor(spark, base_dir), ["payment_type", "database"])
+
+
+def percentiles_by_type_db(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Six percentiles per type, database and measure."""
+    return stats.percentiles_by(_processor(spark, base_dir), ["payment_type", "database"])
+
+
+def stats_by_type_route_db(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Count, mean, std, min, max per type, route, database and measure."""
+    return stats.stats_by(_processor(spark, base_dir), ["payment_type", "route", "database"])
+
+
+def percentiles_by_type_route_db(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Six percentiles per type, route, database and measure."""
+    return stats.percentiles_by(_processor(spark, base_dir), ["payment_type", "route", "database"])
+
+
+def overall_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Overall rows, mean and p95 of total, mean db and router latency."""
+    return stats.overall_stats(_processor(spark, base_dir))
+
+
+def total_latency_by_type(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per type: rows, mean and p95 of total latency."""
+    return stats.total_latency_by_type(_processor(spark, base_dir))
+
+
+def persistence_latency_by_database(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per database: rows, mean and p95 of persistence latency."""
+    return stats.persistence_latency_by_database(_processor(spark, base_dir))
+
+
+def dataset_overview(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Row count and sorted distinct types, databases and routes."""
+    return stats.dataset_overview(_processor(spark, base_dir))
+
+
+def distribution_by_type(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per type and measure: count, mean, median, std, min, max, p95."""
+    return stats.distribution_by_type(_harness(spark, base_dir))
+
+
+def distribution_by_database(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per database label, total and db: the distribution statistics."""
+    return stats.distribution_by_database(_harness(spark, base_dir))
+
+
+def slow_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per measure: values above 100 ms and their share of non-null values."""
+    return stats.slow_share(_harness(spark, base_dir))
+
+
+def headline_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Timed payments, mean and p95 of total latency."""
+    return stats.headline_stats(_harness(spark, base_dir))
+
+
+def summary_by_type(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per type and measure: count, mean, median, p95."""
+    return stats.summary_by_type(_harness(spark, base_dir))
+
+
+def summary_by_route(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per route, total and router: count, mean, median, p95."""
+    return stats.summary_by_route(_processor(spark, base_dir))
+
+
+DEFAULT_PERCENTILE_RANKS = [0.0, 25.0, 50.0, 75.0, 90.0, 95.0, 99.0, 100.0]
+
+
+def exact_percentile(spark: SparkSession, base_dir: str,
+                     ps: list[float] | None = None) -> DataFrame:
+    """Exact interpolated percentiles of total latency at the given ranks."""
+    return stats.exact_percentile(_processor(spark, base_dir), ps or DEFAULT_PERCENTILE_RANKS)
+
+
+def route_grid(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per route: count, total mean/median/p95 and share of rows, ordered."""
+    return stats.route_grid(_processor(spark, base_dir))
+
+
+def type_database_grid(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per type and database: persistence mean/median/p95 in display order."""
+    return stats.type_database_grid(_processor(spark, base_dir))
+
+
+def approx_latency_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per type: approximate p50, p95, p99 of total latency."""
+    return stats.approx_latency_percentiles(_processor(spark, base_dir))

@@ -2,7 +2,7 @@
 SELECT *,
     [CASE WHEN payment_id IS NULL THEN 'payment_id:missing' END,
      CASE WHEN amount IS NULL THEN 'amount:missing' END,
-     CASE WHEN amount <= 0 OR isnan(amount) THEN 'amount:not_positive' END] AS common_codes,
+     CASE WHEN amount <= 0 OR (lower(CAST(amount AS VARCHAR)) IN ('nan', '-nan')) THEN 'amount:not_positive' END] AS common_codes,
     [CASE WHEN currency IS NULL THEN 'currency:missing' END,
      CASE WHEN type = 'CRYPTO' AND NOT length(currency) BETWEEN 3 AND 10 THEN 'currency:length'
           WHEN type <> 'CRYPTO' AND length(currency) <> 3 THEN 'currency:length' END] AS currency_codes,

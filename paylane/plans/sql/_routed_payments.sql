@@ -1,7 +1,7 @@
 -- Every payment column plus its routing decision, by exact type, strict
 -- amount thresholds (absent and NaN count as 0) and upper-cased crypto currency.
 WITH p AS (
-    SELECT *, CASE WHEN amount IS NULL OR isnan(amount) THEN 0 ELSE amount END AS amt
+    SELECT *, CASE WHEN amount IS NULL OR (lower(CAST(amount AS VARCHAR)) IN ('nan', '-nan')) THEN 0 ELSE amount END AS amt
     FROM payments
 ), labelled AS (
     SELECT *,
