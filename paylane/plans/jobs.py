@@ -11,8 +11,9 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from paylane.operators import routing, stats, validation
+from paylane.operators import boxes, logs, routing, stats, validation
 from paylane.session import work_dir
 from paylane.sources import sinks, timings
 from paylane.sources.tables import read_table
@@ -294,3 +295,59 @@ def type_database_grid(spark: SparkSession, base_dir: str) -> DataFrame:
 def approx_latency_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per type: approximate p50, p95, p99 of total latency."""
     return stats.approx_latency_percentiles(_processor(spark, base_dir))
+
+
+# --- box plots ---------------------------------------------------------------
+
+def box_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rank quartiles, whiskers and mean of total latency per payment type."""
+    t = _processor(spark, base_dir).select("payment_type", F.col("total_ms").alias("value"))
+    return boxes.box_stats(t, ["payment_type"]).select("payment_type", *boxes.BOX_COLUMNS)
+
+
+def box_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Total-latency values outside the whiskers of their payment type."""
+    t = _processor(spark, base_dir).select("payment_type", F.col("total_ms").alias("value"))
+    return boxes.box_outliers(t, ["payment_type"])
+
+
+def box_by_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Box data: db by database, total by payment type, router by route."""
+    return boxes.box_by_dimension(_processor(spark, base_dir))
+
+
+def box_capped(spark: SparkSession, base_dir: str, cap: float = 100.0) -> DataFrame:
+    """Box data after hiding latencies above the cap."""
+    return boxes.box_capped(_harness(spark, base_dir), cap)
+
+
+# --- stage logs ----------------------------------------------------------------
+
+def _logs(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, base_dir, "routing_log"), read_table(spark, base_dir, "storage_log")
+
+
+def stage_durations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Durations in milliseconds of every routing and storage log line."""
+    return logs.stage_durations(*_logs(spark, base_dir))
+
+
+def join_stage_timings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each payment's routing and storage lines matched into one row."""
+    return logs.join_stage_timings(*_logs(spark, base_dir))
+
+
+def build_timings_from_logs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One latency row per payment that completed routing and storage."""
+    return logs.build_timings(*_logs(spark, base_dir))
+
+
+def run_summary(spark: SparkSession, base_dir: str, duration_s: float | None = None) -> DataFrame:
+    """Payments processed, failed, mean total latency and run duration."""
+    return logs.run_summary(*_logs(spark, base_dir), duration_s=duration_s)
+
+
+def compare_store_latency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per store and payment type: writes, failures, mean and p95 write time."""
+    routing_log, storage_log = _logs(spark, base_dir)
+    return logs.compare_store_latency(storage_log, routing_log)
