@@ -13,9 +13,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylane.operators import boxes, logs, routing, stats, validation
+from paylane.operators import boxes, logs, messages, routing, stats, validation
 from paylane.session import work_dir
-from paylane.sources import sinks, timings
+from paylane.sources import feed, sinks, timings, topics
 from paylane.sources.tables import read_table
 
 # Fixed run time used when a job is not given one, so repeated runs agree.
@@ -351,3 +351,58 @@ def compare_store_latency(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per store and payment type: writes, failures, mean and p95 write time."""
     routing_log, storage_log = _logs(spark, base_dir)
     return logs.compare_store_latency(storage_log, routing_log)
+
+
+# --- raw feed --------------------------------------------------------------------
+
+def _feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "payment_feed")
+
+
+def parse_payments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed flat payments read from the raw JSON feed, with unreadable fields listed."""
+    return feed.parse_payments(_feed(spark, base_dir))
+
+
+def normalize_created_at(spark: SparkSession, base_dir: str,
+                         run_time: dt.datetime = DEFAULT_RUN_TIME) -> DataFrame:
+    """Creation time of every JSON feed body as naive UTC, defaulting to the run time."""
+    return feed.normalize_created_at(_feed(spark, base_dir), run_time)
+
+
+# --- messages ----------------------------------------------------------------------
+
+ALL_TOPICS = ["normal-payments", "high-value-payments", "major-crypto-payments",
+              "alt-crypto-payments", "rtp-payments", "card-payments", "unknown-payments",
+              "error-payments"]
+
+
+def encode_messages(spark: SparkSession, base_dir: str,
+                    exclude: tuple[str, ...] = ()) -> DataFrame:
+    """Each payment as a keyed JSON message for its routed topic."""
+    return messages.encode_messages(_payments(spark, base_dir), exclude)
+
+
+def publish_messages(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish every routed payment to a folder per topic; return the messages read back."""
+    out = out_dir or work_dir(spark, "publish_messages")
+    topics.write_topic_folders(messages.outgoing_messages(_payments(spark, base_dir)), out,
+                               mode="overwrite")
+    return topics.read_topic_folders(spark, out)
+
+
+def read_messages(spark: SparkSession, base_dir: str,
+                  topic_names: list[str] | None = None) -> DataFrame:
+    """Decode the published messages of the chosen topics (all by default)."""
+    log = read_table(spark, base_dir, "topic_messages")
+    return messages.read_messages(log, topic_names or ALL_TOPICS)
+
+
+def dead_letters(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Dead letters of feed messages that fail routing, published on the error topic."""
+    out = out_dir or work_dir(spark, "dead_letters")
+    letters = messages.feed_dead_letters(_feed(spark, base_dir))
+    sinks.write_parquet(letters, f"{out}/letters")
+    written = spark.read.parquet(f"{out}/letters")
+    topics.write_topic_folders(written, f"{out}/topics", mode="overwrite")
+    return written.select("seq", "key", "topic", "cause", "value")
