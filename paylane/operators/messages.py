@@ -61,7 +61,7 @@ def dead_letter_json(payment: Column, error: Column) -> Column:
                     F.lit("}"))
 
 
-def _error_text(cause: Column) -> Column:
+def error_text(cause: Column) -> Column:
     expr = F.lit(None).cast("string")
     for c, text in routing.ERROR_TEXT.items():
         expr = F.when(cause == F.lit(c), F.lit(text)).otherwise(expr)
@@ -81,7 +81,7 @@ def outgoing_messages(payments: DataFrame, exclude: tuple[str, ...] = ()) -> Dat
     routed = routing.with_route(payments)
     value = payment_json(exclude)
     wrapped = F.when(F.col("route") == F.lit("error"),
-                     dead_letter_json(value, _error_text(F.col("route_cause")))).otherwise(value)
+                     dead_letter_json(value, error_text(F.col("route_cause")))).otherwise(value)
     return (routed.filter(F.col("topic").isNotNull())
             .select("seq", "topic", F.coalesce(F.col("payment_id"), F.lit("unknown")).alias("key"),
                     wrapped.alias("value")))
@@ -110,7 +110,7 @@ def feed_dead_letters(feed: DataFrame) -> DataFrame:
     return (p.withColumn("cause", cause)
             .filter(F.col("cause").isNotNull())
             .select("seq", key.alias("key"), F.lit(routing.ERROR_TOPIC).alias("topic"), "cause",
-                    dead_letter_json(original, _error_text(F.col("cause"))).alias("value")))
+                    dead_letter_json(original, error_text(F.col("cause"))).alias("value")))
 
 
 def _json_number(v: Column) -> Column:

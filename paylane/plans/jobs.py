@@ -13,7 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylane.operators import boxes, logs, messages, routing, stats, validation
+from paylane.operators import audit, boxes, logs, messages, routing, stats, stores, validation
+from paylane.plans import processing
 from paylane.session import work_dir
 from paylane.sources import feed, sinks, timings, topics
 from paylane.sources.tables import read_table
@@ -406,3 +407,118 @@ def dead_letters(spark: SparkSession, base_dir: str, out_dir: str | None = None)
     written = spark.read.parquet(f"{out}/letters")
     topics.write_topic_folders(written, f"{out}/topics", mode="overwrite")
     return written.select("seq", "key", "topic", "cause", "value")
+
+
+# --- stores -------------------------------------------------------------------------
+
+def _stores(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    return (read_table(spark, base_dir, "payment_rows"), read_table(spark, base_dir, "payment_docs"),
+            read_table(spark, base_dir, "kv_entries"))
+
+
+def store_dispatch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The store each payment's database label selects."""
+    return stores.store_dispatch(_payments(spark, base_dir))
+
+
+def insert_unique(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Primary-key insert outcome of every payment against the relational store's ids."""
+    rows = stores.insert_unique(_payments(spark, base_dir), read_table(spark, base_dir, "payment_rows"))
+    return rows.select("seq", "payment_id", "accepted", "reason")
+
+
+def upsert_latest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current value of every key of the key-value write log."""
+    return stores.upsert_latest(read_table(spark, base_dir, "kv_entries"))
+
+
+def store_relational(spark: SparkSession, base_dir: str, run_time: dt.datetime = DEFAULT_RUN_TIME,
+                     out_dir: str | None = None) -> DataFrame:
+    """Relational insert outcomes; accepted rows are appended to the store folder."""
+    out = out_dir or work_dir(spark, "store_relational")
+    result = stores.store_relational(_payments(spark, base_dir),
+                                     read_table(spark, base_dir, "payment_rows"), run_time)
+    sinks.write_parquet(result, f"{out}/outcomes")
+    written = spark.read.parquet(f"{out}/outcomes")
+    (written.filter("accepted").select(*stores.RELATIONAL_COLUMNS)
+     .write.mode("append").parquet(stores.StoreLayout(out).relational))
+    return written
+
+
+def store_documents(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Document insert outcomes; accepted documents are appended to the store folder."""
+    out = out_dir or work_dir(spark, "store_documents")
+    result = stores.store_documents(_payments(spark, base_dir), read_table(spark, base_dir, "payment_docs"))
+    sinks.write_parquet(result, f"{out}/outcomes")
+    written = spark.read.parquet(f"{out}/outcomes")
+    object_id = F.substring(F.sha2(F.concat_ws("|", "payment_id", F.col("seq").cast("string")), 256), 1, 24)
+    (written.filter("accepted").select("payment_id", "type", "doc", object_id.alias("object_id"))
+     .write.mode("append").parquet(stores.StoreLayout(out).documents))
+    return written
+
+
+def store_key_value(spark: SparkSession, base_dir: str, run_time: dt.datetime = DEFAULT_RUN_TIME,
+                    out_dir: str | None = None) -> DataFrame:
+    """Key-value store state after appending the batch's writes to the write log."""
+    out = out_dir or work_dir(spark, "store_key_value")
+    writes = stores.key_value_writes(_payments(spark, base_dir)).withColumn(
+        "written_at", F.lit(run_time).cast("timestamp"))
+    log_path = stores.StoreLayout(out).key_value
+    writes.write.mode("append").parquet(log_path)
+    appended = spark.read.parquet(log_path)
+    return stores.store_key_value(read_table(spark, base_dir, "kv_entries"), appended)
+
+
+def store_replicate(spark: SparkSession, base_dir: str, run_time: dt.datetime = DEFAULT_RUN_TIME,
+                    out_dir: str | None = None) -> DataFrame:
+    """New entries when every payment is written to all three stores, in one pass."""
+    out = out_dir or work_dir(spark, "store_replicate")
+    rows, docs, kv = _stores(spark, base_dir)
+    sinks.write_parquet(stores.replicate(_payments(spark, base_dir), rows, docs, kv, run_time),
+                        f"{out}/entries", partition_by=["store"])
+    return spark.read.parquet(f"{out}/entries").select("store", "payment_id", "seq")
+
+
+def store_reload(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Entries held per store before, and after emptying all three stores."""
+    out = out_dir or work_dir(spark, "store_reload")
+    before = stores.store_sizes(*_stores(spark, base_dir))
+    layout = stores.StoreLayout(f"{out}/stores")
+    processing.empty_stores(spark, layout)
+    after = stores.store_sizes(processing.read_store(spark, layout.relational, "payment_rows"),
+                               processing.read_store(spark, layout.documents, "payment_docs"),
+                               processing.read_store(spark, layout.key_value, "kv_entries"))
+    names = spark.createDataFrame([(s,) for s in (stores.RELATIONAL, stores.DOCUMENT, stores.KEY_VALUE)],
+                                  "store string")
+    return (names.join(before.withColumnRenamed("entries", "rows_before"), "store", "left")
+            .join(after.withColumnRenamed("entries", "rows_after"), "store", "left")
+            .select("store", F.coalesce("rows_before", F.lit(0)).cast("bigint").alias("rows_before"),
+                    F.coalesce("rows_after", F.lit(0)).cast("bigint").alias("rows_after")))
+
+
+# --- processing --------------------------------------------------------------------
+
+def process_payments(spark: SparkSession, base_dir: str, run_time: dt.datetime = DEFAULT_RUN_TIME,
+                     out_dir: str | None = None) -> DataFrame:
+    """Route, publish and store the payment batch; one outcome per input row."""
+    out = out_dir or work_dir(spark, "process_payments")
+    rows, docs, _ = _stores(spark, base_dir)
+    return processing.process_payments(spark, _payments(spark, base_dir), rows, docs, out, run_time)
+
+
+def full_refresh_load(spark: SparkSession, base_dir: str, run_time: dt.datetime = DEFAULT_RUN_TIME,
+                      out_dir: str | None = None) -> DataFrame:
+    """Empty the stores, then load the batch; the stores' new contents."""
+    out = out_dir or work_dir(spark, "full_refresh_load")
+    return processing.full_refresh_load(spark, _payments(spark, base_dir), out, run_time)
+
+
+def duplicate_payment_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ids submitted more than once, how often, whether copies differ, whether stored."""
+    return audit.duplicate_payment_report(_payments(spark, base_dir), *_stores(spark, base_dir))
+
+
+def reconcile_published_stored(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ids published but never stored, or stored but never published."""
+    return audit.reconcile_published_stored(read_table(spark, base_dir, "topic_messages"),
+                                            *_stores(spark, base_dir))
