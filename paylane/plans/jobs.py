@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylane.operators import audit, boxes, logs, messages, routing, stats, stores, validation
-from paylane.plans import processing
+from paylane.plans import ingest, processing, reports
 from paylane.session import work_dir
-from paylane.sources import feed, sinks, timings, topics
+from paylane.sources import exports, feed, generate, sinks, timings, topics
 from paylane.sources.tables import read_table
 
 # Fixed run time used when a job is not given one, so repeated runs agree.
@@ -522,3 +522,73 @@ def reconcile_published_stored(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ids published but never stored, or stored but never published."""
     return audit.reconcile_published_stored(read_table(spark, base_dir, "topic_messages"),
                                             *_stores(spark, base_dir))
+
+
+# --- feed ingest ------------------------------------------------------------------
+
+def ingest_payment_feed(spark: SparkSession, base_dir: str, run_time: dt.datetime = DEFAULT_RUN_TIME,
+                        out_dir: str | None = None) -> DataFrame:
+    """Parse, default and validate the feed; write valid payments and a quarantine."""
+    out = out_dir or work_dir(spark, "ingest_payment_feed")
+    return ingest.ingest_payment_feed(spark, _feed(spark, base_dir), out, run_time)
+
+
+# --- exports and reports -------------------------------------------------------------
+
+DEFAULT_STAMP = "20260309_000000"
+
+
+def export_timings_csv(spark: SparkSession, base_dir: str, stamp: str = DEFAULT_STAMP,
+                       out_dir: str | None = None) -> DataFrame:
+    """Processor timing rows written as CSV named by run stamp, read back."""
+    out = out_dir or work_dir(spark, "export_timings_csv")
+    path = exports.write_timings_csv(read_table(spark, base_dir, "processor_timings"), out, stamp)
+    return exports.read_timings_csv(spark, path)
+
+
+def export_stats_json(spark: SparkSession, base_dir: str, stamp: str = DEFAULT_STAMP,
+                      out_dir: str | None = None) -> DataFrame:
+    """Overall, per-type and per-store statistics written as one JSON document, read back."""
+    out = out_dir or work_dir(spark, "export_stats_json")
+    path = exports.write_stats_json(_processor(spark, base_dir), out, stamp)
+    return exports.read_stats_json(spark, path)
+
+
+def analyzer_save_results(spark: SparkSession, base_dir: str, stamp: str = DEFAULT_STAMP,
+                          out_dir: str | None = None) -> DataFrame:
+    """Save the timing CSV and the statistics document; list what was written."""
+    out = out_dir or work_dir(spark, "analyzer_save_results")
+    raw = read_table(spark, base_dir, "processor_timings")
+    csv_path = exports.write_timings_csv(raw, out, stamp)
+    json_path = exports.write_stats_json(timings.processor(raw), out, stamp)
+    csv_rows = exports.read_timings_csv(spark, csv_path).agg(F.count(F.lit(1)).alias("entries"))
+    stat_rows = exports.read_stats_json(spark, json_path).agg(F.count(F.lit(1)).alias("entries"))
+    return (csv_rows.select(F.lit("csv").alias("artifact"), F.lit(csv_path).alias("path"), "entries")
+            .unionByName(stat_rows.select(F.lit("stats_json").alias("artifact"),
+                                          F.lit(json_path).alias("path"), "entries")))
+
+
+def metrics_report(spark: SparkSession, base_dir: str, duration_s: float = 0.0) -> DataFrame:
+    """Run summary, per-type latency metrics and per-store persistence metrics."""
+    return reports.metrics_report(_harness(spark, base_dir), duration_s)
+
+
+def timing_report(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The full latency report as one long table, written partitioned by section."""
+    out = out_dir or work_dir(spark, "timing_report")
+    sinks.write_parquet(reports.timing_report(_harness(spark, base_dir)), out, partition_by=["section"])
+    return spark.read.parquet(out).select(*reports.REPORT_COLUMNS)
+
+
+# --- generators -----------------------------------------------------------------------
+
+def generate_payments(spark: SparkSession, base_dir: str, seed: int = 0,
+                      types: list[str] | None = None) -> DataFrame:
+    """One valid load-test payment per distinct payment seq."""
+    return generate.generate_payments(_payments(spark, base_dir).select("seq"), seed, types, "default")
+
+
+def generate_realistic_payments(spark: SparkSession, base_dir: str, seed: int = 0,
+                                types: list[str] | None = None) -> DataFrame:
+    """One valid payment per distinct payment seq with per-type amounts and metadata."""
+    return generate.generate_payments(_payments(spark, base_dir).select("seq"), seed, types, "realistic")
