@@ -62,27 +62,33 @@ def label_outcomes(payments: DataFrame, payment_rows: DataFrame, payment_docs: D
 
 
 def write_sinks(spark: SparkSession, outcome_path: str, topic_path: str,
-                layout: stores.StoreLayout, written_at: dt.datetime) -> None:
-    """Publish messages and append stored rows to the three stores."""
+                layout: stores.StoreLayout, written_at: dt.datetime, mode: str = "append",
+                suffix: str = "") -> None:
+    """Publish messages and write stored rows to the three stores.
+
+    ``suffix`` (for example ``/batch=3``) places each output in its own
+    sub-folder, which a micro-batch overwrites so that a replay is harmless.
+    """
     out = spark.read.parquet(outcome_path)
     topics.write_topic_folders(
         out.filter("published").select("topic", F.col("message_key").alias("key"),
-                                       F.col("message_value").alias("value")), topic_path)
+                                       F.col("message_value").alias("value")),
+        topic_path + suffix, mode=mode)
     stored = out.filter("stored")
     (stored.filter(F.col("store") == F.lit(stores.RELATIONAL))
      .select("payment_id", "type", F.col("stored_amount").alias("amount"), "currency",
              F.col("stored_status").alias("status"), F.col("stored_created_at").alias("created_at"),
              F.col("stored_metadata").alias("metadata"), F.col("stored_data").alias("data"))
-     .write.mode("append").parquet(layout.relational))
+     .write.mode(mode).parquet(layout.relational + suffix))
     object_id = F.substring(F.sha2(F.concat_ws("|", F.col("payment_id"), F.col("seq").cast("string")), 256), 1, 24)
     (stored.filter(F.col("store") == F.lit(stores.DOCUMENT))
      .select("payment_id", "type", F.col("document").alias("doc"), object_id.alias("object_id"))
-     .write.mode("append").parquet(layout.documents))
+     .write.mode(mode).parquet(layout.documents + suffix))
     (stored.filter((F.col("store") == F.lit(stores.KEY_VALUE)) & F.col("payment_id").isNotNull())
      .select(F.concat(F.lit(stores.KEY_PREFIX), F.col("payment_id")).alias("key"),
              F.col("document").alias("value"), "seq",
              F.lit(written_at).cast("timestamp").alias("written_at"))
-     .write.mode("append").parquet(layout.key_value))
+     .write.mode(mode).parquet(layout.key_value + suffix))
 
 
 def process_payments(spark: SparkSession, payments: DataFrame, payment_rows: DataFrame,
