@@ -92,3 +92,13 @@ def millis_between(start: Column, end: Column) -> Column:
 def sorted_codes(*codes: Column) -> Column:
     """Sorted distinct array of the non-null codes given."""
     return F.array_sort(F.array_distinct(F.array_compact(F.array(*codes))))
+
+
+def keep_where(cond: Column, *cols: Column) -> Column:
+    """A generator of the given columns for rows where ``cond`` holds, none otherwise.
+
+    ``df.select(keep_where(c, ...))`` is a filter that Catalyst does not push
+    below the projection computing ``cond``, so expensive inputs of the
+    condition (such as a parsed JSON document) are evaluated once per row.
+    """
+    return F.inline(F.array_compact(F.array(F.when(cond, F.struct(*cols)))))

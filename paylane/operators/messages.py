@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paylane.functions.columns import (UNIX_SECONDS_PATTERN, iso_text, parse_iso_utc,
+from paylane.functions.columns import (UNIX_SECONDS_PATTERN, iso_text, keep_where, parse_iso_utc,
                                        parse_unix_seconds)
 from paylane.operators import routing
 from paylane.schema import PAYMENT_TYPES, own_fields
@@ -107,10 +107,11 @@ def feed_dead_letters(feed: DataFrame) -> DataFrame:
     key = (F.when(~F.col("id_present"), F.lit("unknown"))
            .otherwise(F.coalesce(F.col("payment_id"), raw_id)))
     original = F.when(F.col("parsed"), F.trim(F.col("body"))).otherwise(json_string(F.col("body")))
-    return (p.withColumn("cause", cause)
-            .filter(F.col("cause").isNotNull())
-            .select("seq", key.alias("key"), F.lit(routing.ERROR_TOPIC).alias("topic"), "cause",
-                    dead_letter_json(original, error_text(F.col("cause"))).alias("value")))
+    staged = p.withColumn("cause", cause)
+    c = F.col("cause")
+    return staged.select(keep_where(
+        c.isNotNull(), F.col("seq"), key.alias("key"), F.lit(routing.ERROR_TOPIC).alias("topic"),
+        c.alias("cause"), dead_letter_json(original, error_text(c)).alias("value")))
 
 
 def _json_number(v: Column) -> Column:
