@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paylane.operators import ranks
 from paylane.sources.timings import MEASURE_COLUMNS
 
 WHISKER_IQR = 1.5
@@ -39,7 +40,18 @@ def _not_null(keys: list[str]) -> Column:
 
 
 def quartiles(values: DataFrame, keys: list[str], value: str = "value") -> DataFrame:
-    """Per group: n, mean and the rank quartiles of ``value`` (nulls skipped)."""
+    """Per group: n, mean and the rank quartiles of ``value`` (nulls skipped).
+
+    Large groups (see :func:`paylane.operators.stats.percentile_method`) take
+    the sort-based ranks instead of the in-memory ``percentile_disc``.
+    """
+    from paylane.operators.stats import percentile_method
+
+    if percentile_method(values, keys, [value]) == "sort":
+        base = (values.groupBy(*keys).agg(F.count(value).alias("n"), F.avg(value).alias("mean"))
+                .withColumn(ranks.GROUP, ranks.group_key(keys)))
+        found = ranks.rank_quartiles(values, keys, value).select(ranks.GROUP, "q1", "median", "q3")
+        return base.join(found, ranks.GROUP, "left").drop(ranks.GROUP)
     return values.groupBy(*keys).agg(
         F.count(value).alias("n"),
         F.avg(value).alias("mean"),

@@ -122,10 +122,9 @@ def compare_store_latency(storage_log: DataFrame, routing_log: DataFrame) -> Dat
         "payment_id", "payment_type")
     lines = storage_log.select("payment_id", "database", "started_at", "ended_at", "error").distinct()
     ok_ms = F.when(F.col("error").isNull(), millis_between(F.col("started_at"), F.col("ended_at")))
-    return (lines.join(types, "payment_id", "left")
-            .withColumn("ok_ms", ok_ms)
-            .groupBy("database", "payment_type")
-            .agg(F.count(F.lit(1)).alias("writes"),
-                 F.count_if(F.col("error").isNotNull()).alias("failed"),
-                 F.avg("ok_ms").alias("mean_ms"),
-                 F.percentile(F.col("ok_ms"), 0.95).alias("p95_ms")))
+    from paylane.operators.stats import grouped
+    timed = lines.join(types, "payment_id", "left").withColumn("ok_ms", ok_ms)
+    return grouped(timed, ["database", "payment_type"],
+                   [F.count(F.lit(1)).alias("writes"), F.count_if(F.col("error").isNotNull()).alias("failed"),
+                    F.avg("ok_ms").alias("mean_ms")],
+                   [("p95_ms", "ok_ms", 95.0)])

@@ -7,9 +7,13 @@ stacks the wide result into one row per group and measure.
 
 Percentiles are exact with linear interpolation at 0-based position
 ``(n-1)*p/100``, the NumPy and pandas default; ``std`` is the sample standard
-deviation.  Spark's exact ``percentile`` keeps the distinct values of a group
-in its aggregation buffer; :func:`paylane.operators.ranks.exact_percentiles`
-is the sort-based form for groups whose distinct values outgrow a task.
+deviation.  :func:`grouped` computes them one of two ways.  Spark's exact
+``percentile`` aggregate runs in the same pass as the other statistics but
+keeps a group's distinct values in one buffer; the sort-based method of
+:mod:`paylane.operators.ranks` never gathers a group.  With the session
+setting ``paylane.percentile.method`` at ``auto`` (the default), one cheap
+aggregation measures the largest group and the sort-based method is used when
+it holds more than ``paylane.percentile.maxGroupValues`` values.
 """
 
 from __future__ import annotations
@@ -18,8 +22,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paylane.functions.columns import round_half_even
+from paylane.operators import ranks
 from paylane.sources.timings import MEASURE_COLUMNS
 
+METHOD_CONF = "paylane.percentile.method"
+MAX_GROUP_CONF = "paylane.percentile.maxGroupValues"
+DEFAULT_MAX_GROUP_VALUES = 5_000_000
+
 STAT_FUNCTIONS = {
     "count": lambda c: F.count(c),
     "mean": F.avg,
@@ -48,17 +57,17 @@ def measure_stats(df: DataFrame, keys: list[str], measures: list[str],
     if drop_null_keys and keys:
         df = df.filter(_all_not_null(keys))
     aggs: list[Column] = []
+    pcts: list[tuple[str, str, float]] = []
     for m in measures:
         col = F.col(MEASURE_COLUMNS[m])
-        for s in stats:
-            if s == "count" and count_measure:
+        for stat in stats:
+            if stat == "count" and count_measure:
                 continue
-            aggs.append(STAT_FUNCTIONS[s](col).alias(f"{m}__{s}"))
-        if percentiles:
-            aggs.append(F.percentile(col, [p / 100.0 for p in percentiles.values()]).alias(f"{m}__pct"))
+            aggs.append(STAT_FUNCTIONS[stat](col).alias(f"{m}__{stat}"))
+        pcts += [(f"{m}__{name}", MEASURE_COLUMNS[m], p) for name, p in percentiles.items()]
     if count_measure and "count" in stats:
         aggs.append(F.count(F.col(MEASURE_COLUMNS[count_measure])).alias("__count"))
-    wide = df.groupBy(*keys).agg(*aggs)
+    wide = grouped(df, keys, aggs, pcts)
 
     names = order or (list(stats) + list(percentiles))
     rows = []
@@ -66,8 +75,8 @@ def measure_stats(df: DataFrame, keys: list[str], measures: list[str],
         fields = {}
         for s in stats:
             fields[s] = F.col("__count") if (s == "count" and count_measure) else F.col(f"{m}__{s}")
-        for i, name in enumerate(percentiles):
-            fields[name] = F.col(f"{m}__pct")[i]
+        for name in percentiles:
+            fields[name] = F.col(f"{m}__{name}")
         out = []
         for name in names:
             value = fields[name]
@@ -78,6 +87,48 @@ def measure_stats(df: DataFrame, keys: list[str], measures: list[str],
     return wide.select(*keys, F.inline(F.array(*rows)))
 
 
+def percentile_method(df: DataFrame, keys: list[str], values: list[str]) -> str:
+    """``aggregate`` or ``sort``: the session's choice, or by the largest group's size."""
+    spark = df.sparkSession
+    method = spark.conf.get(METHOD_CONF, "auto")
+    if method != "auto":
+        return method
+    limit = int(spark.conf.get(MAX_GROUP_CONF, str(DEFAULT_MAX_GROUP_VALUES)))
+    sizes = df.groupBy(*keys).agg(*[F.count(v).alias(f"n{i}") for i, v in enumerate(values)])
+    largest = sizes.agg(F.max(F.greatest(*[F.col(f"n{i}") for i in range(len(values))], F.lit(0)))).first()[0]
+    return "sort" if (largest or 0) > limit else "aggregate"
+
+
+def grouped(df: DataFrame, keys: list[str], aggs: list[Column],
+            percentiles: list[tuple[str, str, float]], method: str | None = None) -> DataFrame:
+    """Per group of ``keys``: the named aggregates and percentiles.
+
+    ``percentiles`` lists ``(output name, value column, rank 0..100)``.  Every
+    group present in ``df`` appears, with null percentiles when its values
+    are all null.
+    """
+    values = list(dict.fromkeys(col for _, col, _ in percentiles))
+    method = method or (percentile_method(df, keys, values) if values else "aggregate")
+    if method == "aggregate":
+        pct_aggs, picks = [], []
+        for col in values:
+            wanted = [(name, p) for name, c, p in percentiles if c == col]
+            pct_aggs.append(F.percentile(F.col(col), [p / 100.0 for _, p in wanted]).alias(f"__pct_{col}"))
+            picks += [F.col(f"__pct_{col}")[i].alias(name) for i, (name, _) in enumerate(wanted)]
+        out = df.groupBy(*keys).agg(*(aggs or [F.count(F.lit(1)).alias("__rows")]), *pct_aggs)
+        internal = {f"__pct_{c}" for c in values} | {"__rows"}
+        return out.select(*[c for c in out.columns if c not in internal], *picks)
+    if method != "sort":
+        raise ValueError(f"unknown percentile method {method!r}")
+    base = df.groupBy(*keys).agg(*(aggs or [F.count(F.lit(1)).alias("__rows")]))
+    base = base.withColumn(ranks.GROUP, ranks.group_key(keys))
+    for col in values:
+        wanted = {name: p for name, c, p in percentiles if c == col}
+        found = ranks.exact_percentiles(df, keys, col, wanted).select(ranks.GROUP, *wanted)
+        base = base.join(found, ranks.GROUP, "left")
+    return base.drop(ranks.GROUP, "__rows")
+
+
 def _all_not_null(keys: list[str]) -> Column:
     cond = F.col(keys[0]).isNotNull()
     for k in keys[1:]:
@@ -85,25 +136,19 @@ def _all_not_null(keys: list[str]) -> Column:
     return cond
 
 
-def _pct(col: str, p: float) -> Column:
-    return F.percentile(F.col(col), p / 100.0)
-
-
 # --- run metrics (harness layout) -------------------------------------------
 
 def metrics_by_type(t: DataFrame) -> DataFrame:
     """Per type (null its own group): count, means, and p50/p95/p99 of total."""
     zero = F.lit(0.0)
-    pct = F.percentile(F.col("total_ms"), [0.5, 0.95, 0.99])
-    agg = t.groupBy("payment_type").agg(
+    agg = grouped(t, ["payment_type"], [
         F.count(F.lit(1)).alias("count"),
         F.coalesce(F.avg("total_ms"), zero).alias("avg_total_ms"),
         F.coalesce(F.avg("db_ms"), zero).alias("avg_db_ms"),
-        F.coalesce(F.avg("router_ms"), zero).alias("avg_router_ms"),
-        pct.alias("pct"))
+        F.coalesce(F.avg("router_ms"), zero).alias("avg_router_ms")],
+        [("p50", "total_ms", 50.0), ("p95", "total_ms", 95.0), ("p99", "total_ms", 99.0)])
     return agg.select("payment_type", "count", "avg_total_ms", "avg_db_ms", "avg_router_ms",
-                      *[F.coalesce(F.col("pct")[i], zero).alias(n)
-                        for i, n in enumerate(["p50", "p95", "p99"])])
+                      *[F.coalesce(F.col(n), zero).alias(n) for n in ["p50", "p95", "p99"]])
 
 
 def metrics_by_database(t: DataFrame) -> DataFrame:
@@ -128,28 +173,22 @@ def percentiles_by(t: DataFrame, keys: list[str]) -> DataFrame:
 
 def overall_stats(t: DataFrame) -> DataFrame:
     """One row: rows, mean and p95 of total, mean db and router (null when none)."""
-    return t.agg(
-        F.count(F.lit(1)).alias("total_payments"),
-        F.avg("total_ms").alias("avg_total_ms"),
-        _pct("total_ms", 95).alias("p95_total_ms"),
-        F.avg("db_ms").alias("avg_db_ms"),
-        F.avg("router_ms").alias("avg_router_ms"))
+    out = grouped(t, [], [F.count(F.lit(1)).alias("total_payments"), F.avg("total_ms").alias("avg_total_ms"),
+                          F.avg("db_ms").alias("avg_db_ms"), F.avg("router_ms").alias("avg_router_ms")],
+                  [("p95_total_ms", "total_ms", 95.0)])
+    return out.select("total_payments", "avg_total_ms", "p95_total_ms", "avg_db_ms", "avg_router_ms")
 
 
 def total_latency_by_type(t: DataFrame) -> DataFrame:
     """Per type: rows, mean and p95 of total (null when none)."""
-    return t.groupBy("payment_type").agg(
-        F.count(F.lit(1)).alias("count"),
-        F.avg("total_ms").alias("avg_total_ms"),
-        _pct("total_ms", 95).alias("p95_total_ms"))
+    return grouped(t, ["payment_type"], [F.count(F.lit(1)).alias("count"), F.avg("total_ms").alias("avg_total_ms")],
+                   [("p95_total_ms", "total_ms", 95.0)])
 
 
 def persistence_latency_by_database(t: DataFrame) -> DataFrame:
     """Per database: rows, mean and p95 of db (null when none)."""
-    return t.groupBy("database").agg(
-        F.count(F.lit(1)).alias("count"),
-        F.avg("db_ms").alias("avg_db_ms"),
-        _pct("db_ms", 95).alias("p95_db_ms"))
+    return grouped(t, ["database"], [F.count(F.lit(1)).alias("count"), F.avg("db_ms").alias("avg_db_ms")],
+                   [("p95_db_ms", "db_ms", 95.0)])
 
 
 def dataset_overview(t: DataFrame) -> DataFrame:
@@ -205,10 +244,10 @@ def slow_share(t: DataFrame, cap: float = 100.0) -> DataFrame:
 def headline_stats(t: DataFrame) -> DataFrame:
     """Timed payments, mean and p95 of total (0 when none)."""
     zero = F.lit(0.0)
-    return t.agg(
-        F.count(F.lit(1)).alias("total_payments"),
-        F.coalesce(F.avg("total_ms"), zero).alias("avg_total_ms"),
-        F.coalesce(_pct("total_ms", 95), zero).alias("p95_total_ms"))
+    out = grouped(t, [], [F.count(F.lit(1)).alias("total_payments"),
+                          F.coalesce(F.avg("total_ms"), zero).alias("avg_total_ms")],
+                  [("p95_total_ms", "total_ms", 95.0)])
+    return out.select("total_payments", "avg_total_ms", F.coalesce("p95_total_ms", zero).alias("p95_total_ms"))
 
 
 def summary_by_type(t: DataFrame) -> DataFrame:
@@ -230,8 +269,8 @@ def exact_percentile(t: DataFrame, ps: list[float], measure: str = "total") -> D
         if not 0.0 <= p <= 100.0:
             raise ValueError(f"percentile rank {p} is outside 0..100")
     col = MEASURE_COLUMNS[measure]
-    wide = t.agg(F.percentile(F.col(col), [p / 100.0 for p in distinct]).alias("v"))
-    rows = [F.struct(F.lit(p).alias("p"), F.coalesce(F.col("v")[i], F.lit(0.0)).alias("value"))
+    wide = grouped(t, [], [], [(f"p{i}", col, p) for i, p in enumerate(distinct)])
+    rows = [F.struct(F.lit(p).alias("p"), F.coalesce(F.col(f"p{i}"), F.lit(0.0)).alias("value"))
             for i, p in enumerate(distinct)]
     return wide.select(F.inline(F.array(*rows)))
 
@@ -242,17 +281,14 @@ def route_grid(t: DataFrame) -> DataFrame:
     The share needs the grand total; it is taken with a window over the
     already aggregated rows (one per route), never over the input.
     """
-    per_route = t.groupBy("route").agg(
-        F.count(F.lit(1)).alias("count"),
-        F.avg("total_ms").alias("mean"),
-        F.percentile(F.col("total_ms"), [0.5, 0.95]).alias("pct"))
+    per_route = grouped(t, ["route"], [F.count(F.lit(1)).alias("count"), F.avg("total_ms").alias("mean")],
+                        [("median", "total_ms", 50.0), ("p95", "total_ms", 95.0)])
     everything = Window.partitionBy()
     ordered = Window.orderBy(F.col("route").asc_nulls_last())
     return per_route.select(
         "route",
         F.row_number().over(ordered).cast("int").alias("row_order"),
-        "count", "mean",
-        F.col("pct")[0].alias("median"), F.col("pct")[1].alias("p95"),
+        "count", "mean", "median", "p95",
         (F.col("count") * 100.0 / F.sum("count").over(everything)).alias("pct"))
 
 
@@ -261,9 +297,8 @@ DATABASE_ORDER = ("postgres", "mongodb", "redis")
 
 def type_database_grid(t: DataFrame) -> DataFrame:
     """Per (type, database) present: db mean, median, p95, in display order."""
-    cells = t.groupBy("payment_type", "database").agg(
-        F.avg("db_ms").alias("mean"),
-        F.percentile(F.col("db_ms"), [0.5, 0.95]).alias("pct"))
+    cells = grouped(t, ["payment_type", "database"], [F.avg("db_ms").alias("mean")],
+                    [("median", "db_ms", 50.0), ("p95", "db_ms", 95.0)])
     position = F.array_position(F.array(*[F.lit(d) for d in DATABASE_ORDER]), F.col("database"))
     rank = F.when(position > 0, position).otherwise(F.lit(len(DATABASE_ORDER) + 1))
     ordered = Window.orderBy(F.col("payment_type").asc_nulls_last(), rank,
@@ -271,7 +306,7 @@ def type_database_grid(t: DataFrame) -> DataFrame:
     return cells.select(
         "payment_type", "database",
         F.row_number().over(ordered).cast("int").alias("row_order"),
-        "mean", F.col("pct")[0].alias("median"), F.col("pct")[1].alias("p95"))
+        "mean", "median", "p95")
 
 
 def approx_latency_percentiles(t: DataFrame, accuracy: int = 10_000) -> DataFrame:
