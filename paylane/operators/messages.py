@@ -21,7 +21,7 @@ from paylane.functions.columns import (UNIX_SECONDS_PATTERN, iso_text, keep_wher
                                        parse_unix_seconds)
 from paylane.operators import routing
 from paylane.schema import PAYMENT_TYPES, own_fields
-from paylane.sources.feed import NONFINITE_MARK, NONFINITE_TOKEN, parse_feed
+from paylane.sources.feed import parse_feed
 
 COMMON_KEYS = ["payment_id", "type", "amount", "currency", "created_at", "status", "metadata",
                "database"]
@@ -115,45 +115,49 @@ def feed_dead_letters(feed: DataFrame) -> DataFrame:
 
 
 def _json_number(v: Column) -> Column:
+    """A JSON number, or numeric text, as a double; null otherwise."""
     kind = F.schema_of_variant(v)
     text = F.when(kind == "STRING", F.try_variant_get(v, "$", "string"))
     numeric = kind.rlike(r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$")
-    marked = text.startswith(NONFINITE_MARK)
+    numeric_text = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$|^\s*[+-]?(NaN|Infinity)\s*$"
     return (F.when(numeric, F.try_variant_get(v, "$", "double"))
-            .when(marked, F.substring(text, len(NONFINITE_MARK) + 1, 64).cast("double"))
-            .when(text.rlike(r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$|^\s*[+-]?(NaN|Infinity)\s*$"),
-                  F.trim(text).try_cast("double")))
+            .when(text.rlike(numeric_text), F.trim(text).try_cast("double")))
 
 
 def _json_text(v: Column) -> Column:
     return F.when(F.schema_of_variant(v) == "STRING", F.try_variant_get(v, "$", "string"))
 
 
+MESSAGE_FIELDS = ["payment_id", "type", "amount", "currency", "created_at"]
+
+
 def read_messages(messages: DataFrame, topics: list[str]) -> DataFrame:
-    """Decode published messages of the listed topics, dead letters included."""
+    """Decode published messages of the listed topics, dead letters included.
+
+    Each value is read once by ``from_json`` into variants of the payment
+    fields, plus the ``payment`` and ``error`` members of a dead letter.
+    """
     chosen = messages.filter(F.col("topic").isin(*topics))
-    value = F.col("value")
-    doc = F.coalesce(F.try_parse_json(value), F.try_parse_json(
-        F.regexp_replace(value, NONFINITE_TOKEN, f'$1"{NONFINITE_MARK}$2"')))
-    dead = F.col("topic") == F.lit(routing.ERROR_TOPIC)
-    staged = chosen.withColumn("__doc", doc).withColumn("dead_letter", dead)
-    payment = F.when(F.col("dead_letter"), F.variant_get(F.col("__doc"), "$.payment", "variant")) \
-        .otherwise(F.col("__doc"))
-    staged = staged.withColumn("__payment", payment)
-    p = F.col("__payment")
+    schema = ", ".join(f"`{n}` variant" for n in MESSAGE_FIELDS + ["payment", "error"])
+    staged = chosen.withColumn("__read", F.from_json(F.col("value"), schema)).withColumn(
+        "dead_letter", F.col("topic") == F.lit(routing.ERROR_TOPIC))
+    dead = F.col("dead_letter")
 
     def get(name: str) -> Column:
-        return F.variant_get(p, f"$.{name}", "variant")
+        return F.when(dead, F.variant_get(F.col("__read.payment"), f"$.{name}", "variant")) \
+            .otherwise(F.col(f"__read.{name}"))
 
-    created_text = _json_text(get("created_at"))
+    staged = staged.select("topic", "kafka_partition", "kafka_offset", "key", "dead_letter",
+                           *[get(n).alias(f"__v_{n}") for n in MESSAGE_FIELDS],
+                           F.when(dead, F.col("__read.error")).alias("__v_error"))
+    created_text = _json_text(F.col("__v_created_at"))
     created = F.coalesce(parse_iso_utc(created_text),
                          F.when(created_text.rlike(UNIX_SECONDS_PATTERN), parse_unix_seconds(created_text)))
-    error = F.when(F.col("dead_letter"), _json_text(F.variant_get(F.col("__doc"), "$.error", "variant")))
     return staged.select(
         "topic", "kafka_partition", "kafka_offset", "key", "dead_letter",
-        _json_text(get("payment_id")).alias("payment_id"),
-        _json_text(get("type")).alias("type"),
-        _json_number(get("amount")).alias("amount"),
-        _json_text(get("currency")).alias("currency"),
+        _json_text(F.col("__v_payment_id")).alias("payment_id"),
+        _json_text(F.col("__v_type")).alias("type"),
+        _json_number(F.col("__v_amount")).alias("amount"),
+        _json_text(F.col("__v_currency")).alias("currency"),
         created.alias("created_at"),
-        error.alias("error"))
+        F.when(dead, _json_text(F.col("__v_error"))).alias("error"))

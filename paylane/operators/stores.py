@@ -8,9 +8,9 @@
   wins.
 
 Key rules are set operations, not per-row lookups.  "First write wins" takes
-the winner of each key with one aggregation, ``min(struct(seq, row))``, whose
-partial aggregation runs before the shuffle, so a key that holds a large
-share of the rows costs one partial row per task.  The rows are then labelled
+the winner of each key with one hash aggregation, the minimum of ``(seq, row)``
+packed into one decimal, whose partial aggregation runs before the shuffle, so
+a key that holds a large share of the rows costs one partial row per task.  The rows are then labelled
 by one join on the key; adaptive execution splits that join's skewed
 partitions.  "Last write wins" is a ``max(struct(...))`` per key over the
 write log.
@@ -84,29 +84,36 @@ def first_write_wins(rows: DataFrame, stored_keys: DataFrame | None, keys: list[
                      order: str = "seq", candidate: Column | None = None) -> DataFrame:
     """Label each row ``winner`` and ``held`` for a first-write-wins key.
 
-    ``rows`` must carry :data:`ROW_ID`.  Among rows where ``candidate`` holds
-    (all rows by default) and no key column is null, the row with the lowest
-    ``(order, row id)`` per key wins; ``held`` marks keys already present in
-    ``stored_keys``.  Adds boolean columns ``winner`` and ``held``.
+    ``rows`` must carry :data:`ROW_ID` and be deterministic (a scan, or a
+    written table), since they are read twice.  Among rows where
+    ``candidate`` holds (all rows by default) and no key column is null, the
+    row with the lowest ``(order, row id)`` per key wins; ``held`` marks keys
+    already present in ``stored_keys``.  Adds boolean columns ``winner`` and
+    ``held``.
+
+    ``(order, row id)`` is packed into one ``decimal(38,0)``,
+    ``order * 10^19 + row id`` (row ids are below 2^63), which orders like the
+    pair, so the winner is a plain ``min`` that hash aggregation computes.
     """
     cand = F.lit(True) if candidate is None else candidate
     for k in keys:
         cand = cand & F.col(k).isNotNull()
-    flagged = rows.withColumn("__cand", cand)
+    packed = F.expr(f"CAST(CAST(`{order}` AS DECIMAL(38,0)) * CAST('10000000000000000000' AS DECIMAL(38,0))"
+                    f" + CAST(`{ROW_ID}` AS DECIMAL(38,0)) AS DECIMAL(38,0))")
+    flagged = rows.withColumn("__cand", cand).withColumn("__order", packed)
     winners = (flagged.filter(F.col("__cand"))
                .groupBy(*keys)
-               .agg(F.min(F.struct(F.col(order).alias("o"), F.col(ROW_ID).alias("r"))).alias("__w")))
+               .agg(F.min("__order").alias("__w")))
     if stored_keys is not None:
         held = stored_keys.select(*keys).distinct().withColumn("__held", F.lit(True))
         winners = winners.join(held, keys, "left")
     else:
         winners = winners.withColumn("__held", F.lit(False))
     joined = flagged.join(winners, keys, "left")
-    is_winner = (F.col("__cand") & (F.col(order) == F.col("__w.o"))
-                 & (F.col(ROW_ID) == F.col("__w.r")))
+    is_winner = F.col("__cand") & (F.col("__order") == F.col("__w"))
     return (joined.withColumn("winner", F.coalesce(is_winner, F.lit(False)))
             .withColumn("held", F.coalesce(F.col("__held"), F.lit(False)))
-            .drop("__w", "__held", "__cand"))
+            .drop("__w", "__held", "__cand", "__order"))
 
 
 def insert_unique(rows: DataFrame, stored_ids: DataFrame, id_col: str = "payment_id") -> DataFrame:
@@ -237,10 +244,12 @@ def replicate(payments: DataFrame, payment_rows: DataFrame, payment_docs: DataFr
         F.struct(F.lit(RELATIONAL).alias("store"), F.col("fits").alias("ok")),
         F.struct(F.lit(DOCUMENT).alias("store"), F.lit(True).alias("ok")),
         F.struct(F.lit(KEY_VALUE).alias("store"), F.lit(True).alias("ok")))))
-    rank = F.when(F.col("store") == F.lit(KEY_VALUE), -F.col("seq")).otherwise(F.col("seq"))
+    last_wins = F.col("store") == F.lit(KEY_VALUE)
+    rank = F.when(last_wins, -F.col("seq")).otherwise(F.col("seq"))
     winners = (fan.filter("ok").groupBy("store", "payment_id")
-               .agg(F.min(F.struct(rank.alias("rank"), F.col("seq").alias("seq"))).alias("w"))
-               .select("store", "payment_id", "w.seq"))
+               .agg(F.min(rank).alias("rank"))
+               .select("store", "payment_id",
+                       F.when(last_wins, -F.col("rank")).otherwise(F.col("rank")).alias("seq")))
     held = (payment_rows.select(F.lit(RELATIONAL).alias("store"), "payment_id")
             .unionByName(payment_docs.select(F.lit(DOCUMENT).alias("store"), "payment_id")))
     return winners.join(held, ["store", "payment_id"], "left_anti")

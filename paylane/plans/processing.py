@@ -34,7 +34,7 @@ def label_outcomes(payments: DataFrame, payment_rows: DataFrame, payment_docs: D
     stores: ids already held there, or taken by an earlier row of the batch in
     the same store, are refused.  The key-value store takes every write.
     """
-    routed = routing.with_route(payments)
+    routed = routing.with_route(payments).withColumn("published", F.col("topic").isNotNull())
     store = F.when(F.col("route") != F.lit("error"), stores.store_of(F.col("database")))
     rows = stores.relational_values(routed.withColumn("store", store), run_time)
     relational = F.col("store") == F.lit(stores.RELATIONAL)
@@ -47,18 +47,21 @@ def label_outcomes(payments: DataFrame, payment_rows: DataFrame, payment_docs: D
                     F.lit(None).cast("string"))
              .when(relational & ~F.col("fits"), F.lit("constraint"))
              .when(F.col("held") | ~F.col("winner"), F.lit("duplicate")))
-    value = messages.payment_json(exclude)
+    document = F.col("document")
+    value = document if not exclude else messages.payment_json(exclude)
     message = F.when(F.col("route") == F.lit("error"),
                      messages.dead_letter_json(value, messages.error_text(F.col("route_cause")))
                      ).otherwise(value)
-    return labelled.withColumns({
+    staged = labelled.withColumns({
         "store_error": error,
-        "stored": F.col("store").isNotNull() & error.isNull(),
-        "published": F.col("topic").isNotNull(),
-        "message_key": F.coalesce(F.col("payment_id"), F.lit("unknown")),
-        "message_value": message,
         "document": messages.payment_json(),
     })
+    return staged.select(
+        *OUTCOME_COLUMNS[:6], "store", (F.col("store").isNotNull() & F.col("store_error").isNull()).alias("stored"),
+        "store_error", "type", "currency",
+        "stored_amount", "stored_status", "stored_created_at", "stored_metadata", "stored_data",
+        F.coalesce(F.col("payment_id"), F.lit("unknown")).alias("message_key"),
+        message.alias("message_value"), "document")
 
 
 def write_sinks(spark: SparkSession, outcome_path: str, topic_path: str,
