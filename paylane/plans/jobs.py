@@ -13,7 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylane.operators import audit, boxes, logs, messages, routing, stats, stores, validation
+from paylane.operators import (audit, boxes, logs, messages, monitoring, routing, stats, stores,
+                               validation)
 from paylane.plans import ingest, processing, reports
 from paylane.session import work_dir
 from paylane.sources import exports, feed, generate, sinks, timings, topics
@@ -592,3 +593,20 @@ def generate_realistic_payments(spark: SparkSession, base_dir: str, seed: int =
                                 types: list[str] | None = None) -> DataFrame:
     """One valid payment per distinct payment seq with per-type amounts and metadata."""
     return generate.generate_payments(_payments(spark, base_dir).select("seq"), seed, types, "realistic")
+
+
+# --- monitoring ------------------------------------------------------------------------
+
+def feed_lateness(spark: SparkSession, base_dir: str, late_after_s: float = 3600.0) -> DataFrame:
+    """Per feed source: how long after creation messages arrive, and how many are late."""
+    return monitoring.feed_lateness(_feed(spark, base_dir), late_after_s)
+
+
+def hot_accounts(spark: SparkSession, base_dir: str, top: int = 10) -> DataFrame:
+    """The accounts holding the largest share of payments."""
+    return monitoring.hot_accounts(_payments(spark, base_dir), top)
+
+
+def hourly_route_volume(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Payments and money per route in hourly windows of creation time."""
+    return monitoring.windowed_route_volume(_payments(spark, base_dir), "1 hour")

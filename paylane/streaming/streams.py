@@ -18,7 +18,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylane.operators import messages, routing, stores
+from paylane.operators import messages, monitoring, routing, stores
 from paylane.plans import ingest as ingest_plan
 from paylane.plans import processing
 from paylane.sources import feed, timings
@@ -180,3 +180,28 @@ def stream_payments(spark: SparkSession, payments: DataFrame, payment_rows: Data
 def key_value_state(spark: SparkSession, out_dir: str) -> DataFrame:
     """Current key-value store of a processed stream: the last write of each key."""
     return stores.upsert_latest(spark.read.parquet(stores.StoreLayout(f"{out_dir}/stores").key_value))
+
+
+def stream_hourly_route_volume(spark: SparkSession, payments: DataFrame, out_dir: str, checkpoint: str,
+                               watermark: str = "2 days") -> DataFrame:
+    """Hourly route volume over a payment stream, in event time with a watermark.
+
+    Each trigger appends the windows it updated to a log under
+    ``batch=<id>``; the current table is the last update of each window and
+    route.  Windows older than the watermark are closed: their state is
+    dropped, and rows older than the previous trigger's watermark are not
+    counted.
+    """
+    volume = monitoring.windowed_route_volume(payments, "1 hour", watermark)
+    log = f"{out_dir}/updates"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("update_batch", F.lit(batch_id)).write.mode("overwrite").parquet(f"{log}/batch={batch_id}")
+    run_until_done(volume.writeStream.outputMode("update").foreachBatch(handle), checkpoint)
+    if not _exists(spark, log):
+        return spark.createDataFrame([], "window_start timestamp, window_end timestamp, route string, "
+                                         "payments bigint, amount double")
+    updates = spark.read.parquet(log)
+    last = F.max(F.struct("update_batch", "payments", "amount")).alias("u")
+    return (updates.groupBy("window_start", "window_end", "route").agg(last)
+            .select("window_start", "window_end", "route", "u.payments", "u.amount"))
