@@ -1,15 +1,18 @@
 """Feed ingest: raw JSON messages to a typed payments table and a quarantine.
 
-The checked feed is written once as a staging table in the job's folder; the
-valid table (typed payment columns) and the quarantine (raw body and error
-codes) are then split from it, so every feed row is parsed once and lands in
-exactly one output even if a task is retried.
+The checked feed is persisted (memory, then disk) while the valid table
+(typed payment columns) and the quarantine (raw body and error codes) are
+written from it, so every feed row is parsed once.  Blocks lost with an
+executor are recomputed from the feed scan, which is deterministic, and each
+output is written with overwrite, so a retried write lands every row in
+exactly one output.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,20 +24,22 @@ QUARANTINE_COLUMNS = ["seq", "received_at", "source", "body", "errors", "payment
                       "amount", "currency", "created_at"]
 
 
-def split_checked(spark: SparkSession, checked_path: str, valid_path: str, quarantine_path: str,
-                  mode: str = "overwrite") -> None:
-    """Write the valid and quarantine tables from a staged checked feed."""
-    checked = spark.read.parquet(checked_path)
-    checked.filter("valid").select(*PAYMENT_COLUMNS).write.mode(mode).parquet(valid_path)
-    checked.filter(~F.col("valid")).select(*QUARANTINE_COLUMNS).write.mode(mode).parquet(quarantine_path)
+def write_checked(feed_rows: DataFrame, run_time: dt.datetime, valid_path: str,
+                  quarantine_path: str) -> None:
+    """Parse and check a feed batch once; write the valid and quarantine tables."""
+    checked = feed.ingest(feed_rows, run_time).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        checked.filter("valid").select(*PAYMENT_COLUMNS).write.mode("overwrite").parquet(valid_path)
+        (checked.filter(~F.col("valid")).select(*QUARANTINE_COLUMNS)
+         .write.mode("overwrite").parquet(quarantine_path))
+    finally:
+        checked.unpersist()
 
 
 def ingest_payment_feed(spark: SparkSession, feed_rows: DataFrame, out_dir: str,
                         run_time: dt.datetime) -> DataFrame:
     """Ingest a feed batch under ``out_dir``; one result row per feed row."""
-    checked_path = f"{out_dir}/checked"
-    feed.ingest(feed_rows, run_time).write.mode("overwrite").parquet(checked_path)
-    split_checked(spark, checked_path, f"{out_dir}/valid", f"{out_dir}/quarantine")
+    write_checked(feed_rows, run_time, f"{out_dir}/valid", f"{out_dir}/quarantine")
     valid = spark.read.parquet(f"{out_dir}/valid").select(
         "seq", "payment_id", "type", "amount", "currency", "created_at",
         F.array().cast("array<string>").alias("errors"), F.lit(True).alias("valid"))

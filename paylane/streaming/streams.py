@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from paylane.operators import messages, monitoring, routing, stores
 from paylane.plans import ingest as ingest_plan
 from paylane.plans import processing
-from paylane.sources import feed, timings
+from paylane.sources import timings
 from paylane.sources.tables import TABLE_SCHEMAS, table_path
 
 
@@ -103,9 +103,7 @@ def stream_ingest_feed(spark: SparkSession, feed_rows: DataFrame, out_dir: str,
                        run_time: dt.datetime) -> DataFrame:
     """Parse and validate each feed batch into the valid and quarantine tables."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        checked = f"{out_dir}/checked/batch={batch_id}"
-        feed.ingest(batch, run_time).write.mode("overwrite").parquet(checked)
-        ingest_plan.split_checked(spark, checked, f"{out_dir}/valid/batch={batch_id}",
+        ingest_plan.write_checked(batch, run_time, f"{out_dir}/valid/batch={batch_id}",
                                   f"{out_dir}/quarantine/batch={batch_id}")
     run_until_done(feed_rows.writeStream.foreachBatch(handle), checkpoint)
     valid = spark.read.parquet(f"{out_dir}/valid").select(
