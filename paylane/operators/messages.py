@@ -31,15 +31,29 @@ JSON_OPTIONS = {"ignoreNullFields": "false"}
 def _field(name: str) -> Column:
     if name == "created_at":
         return iso_text(F.col("created_at")).alias(name)
-    if name == "metadata":
-        return F.try_parse_json(F.col("metadata")).alias(name)
     return F.col(name).alias(name)
 
 
+def metadata_object() -> Column:
+    """The row's metadata text when it is a JSON object, else null."""
+    m = F.col("metadata")
+    return F.when(F.ltrim(m).startswith("{") & F.try_parse_json(m).isNotNull(), F.trim(m))
+
+
 def payment_json(exclude: tuple[str, ...] = ()) -> Column:
-    """The payment of each row as JSON text with the fields of its own type."""
+    """The payment of each row as JSON text with the fields of its own type.
+
+    ``metadata`` is already JSON object text; it is checked once and spliced
+    in as the first member instead of being parsed and written again.
+    """
+    meta = F.coalesce(metadata_object(), F.lit("null"))
+
     def doc(names: list[str]) -> Column:
-        return F.to_json(F.struct(*[_field(n) for n in names if n not in exclude]), JSON_OPTIONS)
+        kept = [n for n in names if n not in exclude]
+        body = F.to_json(F.struct(*[_field(n) for n in kept if n != "metadata"]), JSON_OPTIONS)
+        if "metadata" not in kept:
+            return body
+        return F.concat(F.lit('{"metadata":'), meta, F.lit(","), F.substring(body, 2, 1 << 30))
     t = F.col("type")
     expr = None
     for ptype in PAYMENT_TYPES:
