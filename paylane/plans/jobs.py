@@ -610,3 +610,13 @@ def hot_accounts(spark: SparkSession, base_dir: str, top: int = 10) -> DataFrame
 def hourly_route_volume(spark: SparkSession, base_dir: str) -> DataFrame:
     """Payments and money per route in hourly windows of creation time."""
     return monitoring.windowed_route_volume(_payments(spark, base_dir), "1 hour")
+
+
+def p95_by_type(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per payment type: rows, mean and 95th percentile of total latency (the per-type stats section)."""
+    return total_latency_by_type(spark, base_dir)
+
+
+def p95_by_database(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per database: rows, mean and 95th percentile of persistence latency (the per-store stats section)."""
+    return persistence_latency_by_database(spark, base_dir)
