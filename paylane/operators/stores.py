@@ -156,7 +156,7 @@ def relational_values(payments: DataFrame, run_time: dt.datetime, scale: int = 2
             & (F.length(status) <= STATUS_MAX)
             & rounded.isNotNull() & (F.abs(rounded) < F.lit(AMOUNT_BOUND)))
     return payments.withColumns({
-        "stored_amount": F.when(fits, rounded.cast(f"decimal(20,{scale})")),
+        "stored_amount": rounded.try_cast(f"decimal(20,{scale})"),
         "stored_status": status,
         "stored_created_at": F.coalesce(F.col("created_at"), F.lit(run_time).cast("timestamp_ntz")),
         "stored_metadata": F.coalesce(F.col("metadata"), F.lit("{}")),

@@ -21,3 +21,23 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
 def empty_like(df: DataFrame) -> DataFrame:
     """An empty frame with the schema of ``df`` (no job runs to make it)."""
     return df.sparkSession.createDataFrame([], df.schema)
+
+
+def write_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None,
+               mode: str = "append", partitions: int | None = None) -> None:
+    """Append a frame to a relational table over JDBC.
+
+    ``partitions`` bounds the number of concurrent connections (one per
+    partition writing).  The table's primary key still applies on the
+    database side; the key rules of :mod:`paylane.operators.stores` decide
+    which rows are sent.
+    """
+    out = df.coalesce(partitions) if partitions else df
+    out.write.mode(mode).jdbc(url, table, properties=properties or {})
+
+
+def truncate_jdbc(spark, url: str, table: str, schema: DataFrame,
+                  properties: dict[str, str] | None = None) -> None:
+    """Empty a JDBC table and keep its definition (a full-refresh load's first step)."""
+    (spark.createDataFrame([], schema.schema).write.mode("overwrite")
+     .option("truncate", "true").jdbc(url, table, properties=properties or {}))

@@ -33,3 +33,23 @@ def test_grouped_stats_aggregate_before_the_shuffle(spark, sf001):
     t = processor(read_table(spark, sf001, "processor_timings"))
     text = plan(stats.stats_by(t, ["payment_type", "database"]))
     assert "partial_" in text
+
+
+def test_key_rules_use_hash_aggregation(spark, sf001):
+    from paylane.operators import stores
+    p = read_table(spark, sf001, "payments")
+    text = plan(stores.insert_unique(p, read_table(spark, sf001, "payment_rows")))
+    assert "HashAggregate" in text and "SortAggregate" not in text
+
+
+def test_no_job_plans_a_cartesian_product_or_python(spark, sf001):
+    from paylane.plans import jobs
+    lazy = ["route_volume_summary", "validate_payments", "parse_payments", "encode_messages",
+            "read_messages", "insert_unique", "upsert_latest", "duplicate_payment_report",
+            "reconcile_published_stored", "build_timings_from_logs", "run_summary", "compare_store_latency",
+            "stats_by_type_route_db", "percentiles_by_type_route_db", "box_by_dimension", "route_grid",
+            "metrics_report", "hot_accounts", "hourly_route_volume", "generate_payments", "dead_letters"]
+    for name in lazy:
+        text = plan(getattr(jobs, name)(spark, sf001))
+        for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
+            assert bad not in text, (name, bad)
