@@ -13,10 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paylane.functions.columns import millis_between
+from paylane.functions.columns import millis_between, parse_iso_utc
 from paylane.operators import routing
 from paylane.operators.stats import grouped
-from paylane.sources.feed import normalize_created_at
 
 
 def feed_lateness(feed: DataFrame, late_after_s: float = 3600.0) -> DataFrame:
@@ -39,12 +38,12 @@ def feed_lateness(feed: DataFrame, late_after_s: float = 3600.0) -> DataFrame:
 
 
 def _created(feed: DataFrame) -> DataFrame:
-    """Feed rows with the ISO creation time of their body (null when unreadable)."""
-    import datetime as dt
-
-    times = normalize_created_at(feed, dt.datetime(1970, 1, 1))
-    times = times.select("seq", F.when(~F.col("defaulted"), F.col("created_at")).alias("created_at"))
-    return feed.select("seq", "source", "received_at").join(times, "seq", "left")
+    """Feed rows with the ISO creation time of their body (null when unreadable), in one pass."""
+    read = F.from_json(F.col("body"), "created_at variant")
+    v = read.getField("created_at")
+    text = F.when(F.schema_of_variant(v) == "STRING", F.try_variant_get(v, "$", "string"))
+    created = F.when(F.ltrim(F.col("body")).startswith("{"), parse_iso_utc(text))
+    return feed.select("seq", "source", "received_at", created.alias("created_at"))
 
 
 def hot_accounts(payments: DataFrame, top: int = 10) -> DataFrame:

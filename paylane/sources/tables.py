@@ -48,8 +48,19 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def ensure_utc(spark: SparkSession) -> None:
+    """Pin the session time zone to UTC.
+
+    Creation times are naive UTC wall times and instants are converted to
+    them, so every job assumes a UTC session; the table readers set it.
+    """
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one named table from ``base_dir`` with its explicit schema."""
+    """Read one named table from ``base_dir`` with its explicit schema (in a UTC session)."""
+    ensure_utc(spark)
     reader = spark.read
     schema = TABLE_SCHEMAS.get(name)
     if schema is not None:

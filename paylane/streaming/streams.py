@@ -22,12 +22,13 @@ from paylane.operators import messages, monitoring, routing, stores
 from paylane.plans import ingest as ingest_plan
 from paylane.plans import processing
 from paylane.sources import timings
-from paylane.sources.tables import TABLE_SCHEMAS, table_path
+from paylane.sources.tables import TABLE_SCHEMAS, ensure_utc, table_path
 
 
 def read_stream(spark: SparkSession, base_dir: str, name: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """A file stream over one table with its explicit schema."""
+    """A file stream over one table with its explicit schema (in a UTC session)."""
+    ensure_utc(spark)
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

@@ -53,3 +53,28 @@ def test_no_job_plans_a_cartesian_product_or_python(spark, sf001):
         text = plan(getattr(jobs, name)(spark, sf001))
         for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
             assert bad not in text, (name, bad)
+
+
+def test_key_rules_do_not_depend_on_partitioning(spark, sf001):
+    from paylane.operators import stores
+    p = read_table(spark, sf001, "payments")
+    stored = read_table(spark, sf001, "payment_rows")
+    results = []
+    for parts in (1, 7):
+        shuffled = p.repartition(parts, "seq")
+        rows = stores.insert_unique(shuffled, stored).select("seq", "payment_id", "accepted", "reason").collect()
+        results.append(sorted(tuple(r) for r in rows))
+    assert results[0] == results[1]
+
+
+def test_routing_and_validation_do_not_depend_on_partitioning(spark, sf001):
+    p = read_table(spark, sf001, "payments")
+    run = dt.datetime(2026, 3, 9)
+    outputs = []
+    for parts in (1, 5):
+        q = p.repartition(parts)
+        routed = sorted(tuple(r) for r in routing.route_payments(q).collect())
+        checked = sorted((r.seq, r.payment_id, tuple(r.errors)) for r in
+                         validation.validate_payments(validation.apply_defaults(q, run)).collect())
+        outputs.append((routed, checked))
+    assert outputs[0] == outputs[1]
