@@ -16,6 +16,7 @@ import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql import functions as F
 
 from paylane.operators import messages, monitoring, routing, stores
@@ -128,26 +129,54 @@ def stream_dead_letters(spark: SparkSession, feed_rows: DataFrame, out_dir: str,
     return spark.read.parquet(f"{out_dir}/letters").select("seq", "key", "topic", "cause", "value")
 
 
+DECISION_SCHEMA = "payment_id string, seq bigint, accepted boolean, reason string"
+
+
+def _admit_once(key, batches, state):
+    """Admission of one payment id within a micro-batch, remembering admitted ids.
+
+    The lowest seq of a new id is admitted (one of identical copies); every
+    other row, and every row of an id admitted before or already stored, is
+    refused.  The state holds one flag per admitted id and never expires.
+    """
+    import pandas as pd
+
+    rows = pd.concat(list(batches), ignore_index=True)
+    stored = bool(rows["held"].fillna(False).any())
+    rows["accepted"] = False
+    if state.exists or stored:
+        rows["reason"] = "stored" if stored else "duplicate"
+    else:
+        winner = rows["seq"].idxmin()
+        rows.loc[winner, "accepted"] = True
+        rows["reason"] = "duplicate"
+        rows.loc[winner, "reason"] = None
+        state.update((True,))
+    yield rows[["payment_id", "seq", "accepted", "reason"]]
+
+
 def stream_insert_unique(spark: SparkSession, payments: DataFrame, stored_ids: DataFrame,
                          out_dir: str, checkpoint: str) -> DataFrame:
     """Admit each new payment id once across all batches and the stored ids.
 
-    Within a batch the lowest seq of an id wins; ids admitted by earlier
-    batches or already stored are refused, without expiry.
+    A keyed stateful operator keeps one flag per admitted id in the
+    checkpointed state store, so each micro-batch only looks up its own ids;
+    already stored ids come from a stream-static join.  Decisions (admitted
+    rows and rejects with their reason) go to a file sink, whose commit log
+    makes restarts and replayed batches write nothing twice.
     """
-    admitted_path, rejects_path = f"{out_dir}/admitted", f"{out_dir}/rejects"
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        held = stored_ids.select("payment_id")
-        earlier = earlier_batches(spark, admitted_path, batch_id)
-        if earlier is not None:
-            held = held.unionByName(earlier.select("payment_id"))
-        labelled = stores.insert_unique(batch, held)
-        _overwrite(labelled.filter("accepted").select("payment_id", "seq"), admitted_path, batch_id)
-        _overwrite(labelled.filter(~F.col("accepted")).select("seq", "payment_id", "reason"),
-                   rejects_path, batch_id)
-    run_until_done(payments.writeStream.foreachBatch(handle), checkpoint)
-    return spark.read.parquet(admitted_path).select("payment_id", "seq")
+    held = stored_ids.select("payment_id").distinct().withColumn("held", F.lit(True))
+    keyed = payments.filter(F.col("payment_id").isNotNull()).select("payment_id", "seq")
+    decided = (keyed.join(held, "payment_id", "left")
+               .groupBy("payment_id")
+               .applyInPandasWithState(_admit_once, DECISION_SCHEMA, "admitted boolean", "append",
+                                       GroupStateTimeout.NoTimeout))
+    no_id = payments.filter(F.col("payment_id").isNull()).select(
+        "payment_id", "seq", F.lit(False).alias("accepted"), F.lit("null").alias("reason"))
+    decisions = f"{out_dir}/decisions"
+    writer = decided.unionByName(no_id).writeStream.format("parquet").option("path", decisions)
+    run_until_done(writer, checkpoint)
+    return (spark.read.parquet(decisions).filter("accepted").select("payment_id", "seq"))
 
 
 def stream_payments(spark: SparkSession, payments: DataFrame, payment_rows: DataFrame,

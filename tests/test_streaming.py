@@ -112,6 +112,34 @@ def test_insert_unique_stream_admits_each_id_once(spark, sf001, tmp_path):
     held = {r.payment_id for r in stored.collect()}
     expected = {r.payment_id for r in read_table(spark, sf001, "payments").collect()} - held - {None}
     assert set(ids) == expected
+    decisions = spark.read.parquet(f"{out}/decisions")
+    assert decisions.count() == read_table(spark, sf001, "payments").count()
+    assert {r.reason for r in decisions.filter("NOT accepted").collect()} <= {"stored", "duplicate", "null"}
+
+
+def test_insert_unique_stream_remembers_ids_without_expiry(spark, tmp_path):
+    schema = TABLE_SCHEMAS["payments"]
+    names = schema.fieldNames()
+
+    def write(rows, i):
+        data = []
+        for pid, seq in rows:
+            r = {n: None for n in names}
+            r.update({"payment_id": pid, "seq": seq})
+            data.append(tuple(r[n] for n in names))
+        path = str(tmp_path / "in" / f"part-{i}.parquet")
+        spark.createDataFrame(data, schema).coalesce(1).write.parquet(str(tmp_path / f"tmp{i}"))
+        src = glob.glob(str(tmp_path / f"tmp{i}" / "part-*.parquet"))[0]
+        os.makedirs(str(tmp_path / "in"), exist_ok=True)
+        shutil.copy(src, path)
+        os.utime(path, (1_000_000 + i, 1_000_000 + i))
+
+    write([("A", 5), ("A", 3), ("B", 9)], 0)
+    write([("A", 1), ("C", 2), ("S", 4)], 1)
+    stored = spark.createDataFrame([("S",)], "payment_id string")
+    got = streams.stream_insert_unique(spark, stream_of(spark, str(tmp_path / "in"), "payments"), stored,
+                                       str(tmp_path / "out"), str(tmp_path / "ck")).collect()
+    assert sorted(tuple(r) for r in got) == [("A", 3), ("B", 9), ("C", 2)]
 
 
 def test_payment_stream_matches_batch_and_survives_replay(spark, sf001, tmp_path):
