@@ -112,9 +112,10 @@ def test_insert_unique_stream_admits_each_id_once(spark, sf001, tmp_path):
     held = {r.payment_id for r in stored.collect()}
     expected = {r.payment_id for r in read_table(spark, sf001, "payments").collect()} - held - {None}
     assert set(ids) == expected
-    decisions = spark.read.parquet(f"{out}/decisions")
-    assert decisions.count() == read_table(spark, sf001, "payments").count()
-    assert {r.reason for r in decisions.filter("NOT accepted").collect()} <= {"stored", "duplicate", "null"}
+    decided = spark.read.parquet(f"{out}/admitted").count() + spark.read.parquet(f"{out}/rejects").count()
+    assert decided == read_table(spark, sf001, "payments").count()
+    rejects = spark.read.parquet(f"{out}/rejects").collect()
+    assert {r.reason for r in rejects} <= {"stored", "duplicate", "null"}
 
 
 def test_insert_unique_stream_remembers_ids_without_expiry(spark, tmp_path):
