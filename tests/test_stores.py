@@ -49,6 +49,7 @@ def test_relational_limits_and_defaults(spark):
 
 
 def test_relational_data_leaves_out_card_secrets(spark):
+    # A made-up card number and CVV for the test.
     df = payments(spark, [{"type": "CARD", "amount": 2.0, "currency": "USD", "card_number": "4" * 16,
                            "cvv": "123", "card_holder": "H", "expiry_month": 1}])
     import json

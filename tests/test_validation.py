@@ -10,6 +10,7 @@ from paylane.operators import validation
 
 RUN = dt.datetime(2026, 3, 9)
 
+# A made-up card payment for the test (the number and CVV are not real).
 CARD_OK = {"type": "CARD", "amount": 5.0, "currency": "USD", "card_number": "4" * 16,
            "expiry_month": 1, "expiry_year": 2024, "cvv": "123", "card_type": "VISA",
            "card_holder": "H", "billing_address": "A"}
