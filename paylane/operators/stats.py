@@ -18,6 +18,8 @@ it holds more than ``paylane.percentile.maxGroupValues`` values.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -99,6 +101,25 @@ def percentile_method(df: DataFrame, keys: list[str], values: list[str]) -> str:
     return "sort" if (largest or 0) > limit else "aggregate"
 
 
+@contextmanager
+def one_method_for(df: DataFrame, values: list[str]):
+    """Decide the percentile method once for every table built from ``df`` inside the block.
+
+    The whole table's non-null counts bound every group's, so one check
+    (ungrouped) covers all groupings of the same input.
+    """
+    spark = df.sparkSession
+    previous = spark.conf.get(METHOD_CONF, None)
+    spark.conf.set(METHOD_CONF, percentile_method(df, [], values))
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(METHOD_CONF)
+        else:
+            spark.conf.set(METHOD_CONF, previous)
+
+
 def grouped(df: DataFrame, keys: list[str], aggs: list[Column],
             percentiles: list[tuple[str, str, float]], method: str | None = None) -> DataFrame:
     """Per group of ``keys``: the named aggregates and percentiles.
