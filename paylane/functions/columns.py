@@ -27,11 +27,6 @@ def round_half_even(c: Column | str, digits: int = 2) -> Column:
     return F.rint(F.rint(c * F.lit(1e8)) / F.lit(10.0 ** (8 - digits))) / F.lit(10.0 ** digits)
 
 
-def round6(c: Column | str) -> Column:
-    """Round to 6 decimals, half to even, to hide float noise in unrounded stats."""
-    return round_half_even(c, 6)
-
-
 def money(c: Column | str, scale: int = 2, precision: int = 20) -> Column:
     """A double amount as a decimal, rounded half up from its shortest text.
 

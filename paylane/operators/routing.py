@@ -62,8 +62,6 @@ ROUTE_TOPICS = {
 }
 ROUTE_STATUS = {"rejected-rtp": "rejected", "unknown": "unknown", "error": "error"}
 
-ROUTE_FIELDS = ["route", "topic", "route_status", "reason"]
-
 
 @dataclass(frozen=True)
 class RouteRule:

@@ -39,7 +39,6 @@ STAT_FUNCTIONS = {
     "max": F.max,
 }
 # Named percentiles: output column -> percentile rank in 0..100.
-MEDIAN = {"median": 50.0}
 SIX_PERCENTILES = {"p25": 25.0, "p50": 50.0, "p75": 75.0, "p90": 90.0, "p95": 95.0, "p99": 99.0}
 
 

@@ -141,10 +141,6 @@ def empty_stores(spark: SparkSession, layout: stores.StoreLayout) -> None:
         spark.createDataFrame([], TABLE_SCHEMAS[name]).write.mode("overwrite").parquet(path)
 
 
-def empty_table(spark: SparkSession, name: str) -> DataFrame:
-    return spark.createDataFrame([], TABLE_SCHEMAS[name])
-
-
 def read_store(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
 

@@ -144,7 +144,8 @@ def _ordered_type_columns() -> list[tuple[str, T.DataType]]:
 # Table order of the type-specific columns (shared names appear once).
 PAYMENT_TYPES_IN_TABLE_ORDER = ("SWIFT", "ACH", "WIRE", "SEPA", "RTP", "CRYPTO", "CARD")
 TYPE_COLUMNS = _ordered_type_columns()
-# RTP's settlement_method is shared with SWIFT and sits after message_type.
+# Shared names (routing_number, account_number, settlement_method) appear once, at
+# their first owner's position.
 TYPE_COLUMN_NAMES = [n for n, _ in TYPE_COLUMNS]
 
 PAYMENT_FIELDS = COMMON_FIELDS + TYPE_COLUMNS

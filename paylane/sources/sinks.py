@@ -18,11 +18,6 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     writer.parquet(path)
 
 
-def empty_like(df: DataFrame) -> DataFrame:
-    """An empty frame with the schema of ``df`` (no job runs to make it)."""
-    return df.sparkSession.createDataFrame([], df.schema)
-
-
 def write_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None,
                mode: str = "append", partitions: int | None = None) -> None:
     """Append a frame to a relational table over JDBC.

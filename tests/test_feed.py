@@ -11,7 +11,7 @@ import pytest
 
 from paylane.functions.columns import ISO_DATETIME_PATTERN
 from paylane.plans import jobs
-from paylane.schema import NULLABLE_FIELDS, PAYMENT_FIELDS, PAYMENT_TYPES, own_fields
+from paylane.schema import PAYMENT_FIELDS, PAYMENT_TYPES, own_fields
 from paylane.sources import feed
 from paylane.sources.tables import TABLE_SCHEMAS, read_table
 from pyspark.sql import types as T
