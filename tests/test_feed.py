@@ -182,6 +182,7 @@ def test_ingest_codes(spark):
     assert "message_type:null" not in got[6].errors and got[6].created_at == dt.datetime(2026, 3, 2)
     assert {"payment_id:type", "status:null", "created_at:format"} <= set(got[7].errors)
     assert got[8].errors == ["body:json"] and not got[8].valid
+    assert got[8].created_at is None and got[8].status is None and got[8].payment_id is None
     assert "type:unknown" in got[9].errors and "created_at:format" in got[9].errors
     assert got[10].created_at == dt.datetime(2026, 3, 2, 10, 11, 12, 500000)
     for r in got.values():
