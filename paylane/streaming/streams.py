@@ -15,6 +15,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -128,26 +129,71 @@ def stream_dead_letters(spark: SparkSession, feed_rows: DataFrame, out_dir: str,
     return spark.read.parquet(f"{out_dir}/letters").select("seq", "key", "topic", "cause", "value")
 
 
+CANDIDATE_SCHEMA = "payment_id string, seq bigint"
+
+
 def stream_insert_unique(spark: SparkSession, payments: DataFrame, stored_ids: DataFrame,
                          out_dir: str, checkpoint: str) -> DataFrame:
     """Admit each new payment id once across all batches and the stored ids.
 
-    Within a batch the lowest seq of an id wins; ids admitted by earlier
-    batches or already stored are refused, without expiry.
+    Two chained streams, both in the JVM:
+
+    1. Each micro-batch keeps one candidate per id, its lowest seq (the
+       first-write rule within the batch), under ``candidates/batch=<id>``;
+       the batch's other rows go to ``rejects/batch=<id>`` (duplicates, or
+       null ids).  Both are written with overwrite, so a replay is harmless.
+    2. A file stream over the candidates drops ids already stored (a
+       stream-static anti-join) and keeps, per id, the candidate of the
+       earliest batch, ``min(struct(batch, seq))``, in a streaming
+       aggregation whose state store remembers every admitted id without
+       expiry.  Each trigger appends the ids it touched to an update log; the
+       admitted table is the last update of each id.
+
+    Work per batch is proportional to the batch, not to the stream's history.
+    Candidates refused by the second stage are listed under ``refused`` once
+    the streams have consumed all input.
     """
-    admitted_path, rejects_path = f"{out_dir}/admitted", f"{out_dir}/rejects"
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        held = stored_ids.select("payment_id")
-        earlier = earlier_batches(spark, admitted_path, batch_id)
-        if earlier is not None:
-            held = held.unionByName(earlier.select("payment_id"))
-        labelled = stores.insert_unique(batch, held)
-        _overwrite(labelled.filter("accepted").select("payment_id", "seq"), admitted_path, batch_id)
-        _overwrite(labelled.filter(~F.col("accepted")).select("seq", "payment_id", "reason"),
-                   rejects_path, batch_id)
-    run_until_done(payments.writeStream.foreachBatch(handle), checkpoint)
-    return spark.read.parquet(admitted_path).select("payment_id", "seq")
+    candidates, rejects = f"{out_dir}/candidates", f"{out_dir}/rejects"
+
+    def reduce_batch(batch: DataFrame, batch_id: int) -> None:
+        labelled = stores.first_write_wins(stores.with_row_id(batch.select("payment_id", "seq")),
+                                           None, ["payment_id"]).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            (labelled.filter("winner").select("payment_id", "seq")
+             .write.mode("overwrite").parquet(f"{candidates}/batch={batch_id}"))
+            reason = F.when(F.col("payment_id").isNull(), F.lit("null")).otherwise(F.lit("duplicate"))
+            (labelled.filter(~F.col("winner")).select("seq", "payment_id", reason.alias("reason"))
+             .write.mode("overwrite").parquet(f"{rejects}/batch={batch_id}"))
+        finally:
+            labelled.unpersist()
+    run_until_done(payments.writeStream.foreachBatch(reduce_batch), f"{checkpoint}/batches")
+
+    updates = f"{out_dir}/admitted_updates"
+    if not _exists(spark, candidates):
+        return spark.createDataFrame([], CANDIDATE_SCHEMA)
+    held = stored_ids.select("payment_id").distinct()
+    fresh = (spark.readStream.schema(f"{CANDIDATE_SCHEMA}, batch bigint").parquet(candidates)
+             .join(held, "payment_id", "left_anti"))
+    earliest = fresh.groupBy("payment_id").agg(F.min(F.struct("batch", "seq")).alias("first"))
+
+    def save(changed: DataFrame, trigger: int) -> None:
+        (changed.select("payment_id", "first.batch", "first.seq", F.lit(trigger).cast("bigint").alias("trigger"))
+         .write.mode("overwrite").parquet(f"{updates}/trigger={trigger}"))
+    run_until_done(earliest.writeStream.outputMode("update").foreachBatch(save), f"{checkpoint}/admitted")
+
+    log = spark.read.schema("payment_id string, batch bigint, seq bigint, trigger bigint").parquet(updates)
+    kept = (log.groupBy("payment_id").agg(F.max(F.struct("trigger", "batch", "seq")).alias("last"))
+            .select("payment_id", "last.batch", "last.seq"))
+    kept.write.mode("overwrite").parquet(f"{out_dir}/admitted")
+    kept = spark.read.parquet(f"{out_dir}/admitted")
+    refused = (spark.read.schema(f"{CANDIDATE_SCHEMA}, batch bigint").parquet(candidates)
+               .join(kept.select("payment_id", "batch", F.lit(True).alias("__kept")), ["payment_id", "batch"], "left")
+               .filter(F.col("__kept").isNull())
+               .join(held.withColumn("__held", F.lit(True)), "payment_id", "left")
+               .select("seq", "payment_id",
+                       F.when(F.col("__held"), F.lit("stored")).otherwise(F.lit("duplicate")).alias("reason")))
+    refused.write.mode("overwrite").parquet(f"{out_dir}/refused")
+    return kept.select("payment_id", "seq")
 
 
 def stream_payments(spark: SparkSession, payments: DataFrame, payment_rows: DataFrame,

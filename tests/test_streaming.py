@@ -103,7 +103,7 @@ def test_insert_unique_stream_admits_each_id_once(spark, sf001, tmp_path):
     stored = read_table(spark, sf001, "payment_rows")
     feed_in(files, folder, 2)
     streams.stream_insert_unique(spark, stream_of(spark, folder, "payments"), stored, out, ck)
-    drop_last_commit(ck)
+    drop_last_commit(f"{ck}/batches")
     feed_in(files, folder, 4)
     got = streams.stream_insert_unique(spark, stream_of(spark, folder, "payments"), stored, out, ck).collect()
     ids = [r.payment_id for r in got]
@@ -111,9 +111,9 @@ def test_insert_unique_stream_admits_each_id_once(spark, sf001, tmp_path):
     held = {r.payment_id for r in stored.collect()}
     expected = {r.payment_id for r in read_table(spark, sf001, "payments").collect()} - held - {None}
     assert set(ids) == expected
-    decided = spark.read.parquet(f"{out}/admitted").count() + spark.read.parquet(f"{out}/rejects").count()
+    decided = sum(spark.read.parquet(f"{out}/{part}").count() for part in ("admitted", "rejects", "refused"))
     assert decided == read_table(spark, sf001, "payments").count()
-    rejects = spark.read.parquet(f"{out}/rejects").collect()
+    rejects = spark.read.parquet(f"{out}/rejects").collect() + spark.read.parquet(f"{out}/refused").collect()
     assert {r.reason for r in rejects} <= {"stored", "duplicate", "null"}
 
 
