@@ -39,11 +39,14 @@ def feed_lateness(feed: DataFrame, late_after_s: float = 3600.0) -> DataFrame:
 
 def _created(feed: DataFrame) -> DataFrame:
     """Feed rows with the ISO creation time of their body (null when unreadable), in one pass."""
-    read = F.from_json(F.col("body"), "created_at variant")
-    v = read.getField("created_at")
+    read = F.from_json(F.col("body"), "created_at variant, __corrupt string",
+                       {"columnNameOfCorruptRecord": "__corrupt"})
+    staged = feed.select("seq", "source", "received_at", "body", read.alias("__read"))
+    ok = (F.ltrim(F.col("body")).startswith("{") & F.col("__read").isNotNull()
+          & F.col("__read.__corrupt").isNull())
+    v = F.col("__read.created_at")
     text = F.when(F.schema_of_variant(v) == "STRING", F.try_variant_get(v, "$", "string"))
-    created = F.when(F.ltrim(F.col("body")).startswith("{"), parse_iso_utc(text))
-    return feed.select("seq", "source", "received_at", created.alias("created_at"))
+    return staged.select("seq", "source", "received_at", F.when(ok, parse_iso_utc(text)).alias("created_at"))
 
 
 def hot_accounts(payments: DataFrame, top: int = 10) -> DataFrame:
