@@ -70,3 +70,18 @@ def test_auto_method_uses_the_group_size(spark, skewed):
     finally:
         spark.conf.unset(stats.MAX_GROUP_CONF)
     assert stats.percentile_method(skewed, ["g"], ["v"]) == "aggregate"
+
+
+def test_report_decision_restores_the_session_setting(spark, skewed):
+    t = skewed.select(F.col("g").alias("payment_type"), F.col("v").alias("total_ms"))
+    spark.conf.unset(stats.METHOD_CONF)
+    with stats.one_method_for(t, ["total_ms"]):
+        assert spark.conf.get(stats.METHOD_CONF) == "aggregate"
+    assert spark.conf.get(stats.METHOD_CONF, None) is None
+    spark.conf.set(stats.METHOD_CONF, "sort")
+    try:
+        with stats.one_method_for(t, ["total_ms"]):
+            assert spark.conf.get(stats.METHOD_CONF) == "sort"
+        assert spark.conf.get(stats.METHOD_CONF) == "sort"
+    finally:
+        spark.conf.unset(stats.METHOD_CONF)
