@@ -8,11 +8,10 @@ mode and no checkpoint folder is set.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that every paylane session wants: UTC wall time, adaptive
 # execution with skew handling, and Arrow for the few pandas hand-offs.
@@ -58,12 +57,43 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run of a named job under the shared folder."""
+    """The path of a fresh folder for one run of a named job under the shared folder.
+
+    Spark's writers create the folder on the file system the path belongs to.
+    """
     base = checkpoint_dir(spark)
-    path = f"{base.rstrip('/')}/paylane-runs/{name}/{uuid.uuid4().hex}"
-    if path.startswith("file:"):
-        local = path[len("file:"):]
-        os.makedirs(local, exist_ok=True)
-    elif "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    return f"{base.rstrip('/')}/paylane-runs/{name}/{uuid.uuid4().hex}"
+
+
+class Staging:
+    """Intermediate Parquet tables of one run, in a folder of its own under the shared folder.
+
+    Writing a table and reading it back cuts its lineage, so a lost executor costs one stage and
+    not the whole job, and gives Spark the table's true size for choosing joins. ``drop`` removes
+    tables that later steps no longer read.
+    """
+
+    def __init__(self, spark: SparkSession, name: str) -> None:
+        self.spark = spark
+        self.path = work_dir(spark, name)
+        self._made: set[str] = set()
+
+    def table(self, name: str, df: DataFrame) -> DataFrame:
+        """Write ``df`` under a new name and return it as read from there."""
+        if name in self._made:
+            raise ValueError(f"table {name} was already staged")
+        df.write.parquet(f"{self.path}/{name}")
+        self._made.add(name)
+        return self.spark.read.schema(df.schema).parquet(f"{self.path}/{name}")
+
+    def drop(self, *names: str) -> None:
+        """Delete tables that this run staged."""
+        for name in names:
+            self._made.remove(name)
+            delete_path(self.spark, f"{self.path}/{name}")
+
+
+def delete_path(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder through the file system that holds it."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
