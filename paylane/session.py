@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -65,6 +67,19 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/paylane-runs/{name}/{uuid.uuid4().hex}"
 
 
+@contextmanager
+def settings(spark: SparkSession, conf: dict[str, str]) -> Iterator[None]:
+    """Hold SQL settings while a plan is made and run, then restore the session's own."""
+    before = {key: spark.conf.get(key, None) for key in conf}
+    for key, value in conf.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
 class Staging:
     """Intermediate Parquet tables of one run, in a folder of its own under the shared folder.
 
