@@ -12,17 +12,23 @@ from pyspark.sql import functions as F
 
 from paylane.llm.components import connected_components
 from paylane.llm.words import common, shingles
-from paylane.session import Staging
+from paylane.session import Staging, settings
 
-#: A sketch keeps one byte of each of BANDS * ROWS minima. Two documents of similarity 0.85 share
-#: no band with a probability below 3 in a million; at 0.5, one pair in seven becomes a candidate.
-BANDS, ROWS = 40, 8
+#: A sketch keeps one byte of each of MINIMA minima, the first BANDS * ROWS of them in bands. Two
+#: documents of similarity 0.85 share no band with a probability below 3 in a million; at 0.5, one
+#: pair in seven becomes a candidate. All minima serve to verify candidates.
+BANDS, ROWS, MINIMA = 40, 8, 480
 #: Candidates whose sketches agree less than the threshold minus this margin are refuted unread.
 #: It is over five standard deviations of the estimate.
-MARGIN = 0.11
+MARGIN = 0.09
 #: Expected documents of one bucket that are compared with one another in one task.
 BLOCK = 256
 
+#: Let Spark filter a join's large side by a Bloom filter (of eight megabytes at most) at any size.
+_FILTER_TEXTS = {"spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
+                 "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0",
+                 "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "1g"}
+
 
 def near_duplicate_groups(spark: SparkSession, docs: DataFrame, percent: int = 80, width: int = 5,
                           id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -59,8 +65,11 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, percent: int = 8
     hubs = banded.groupBy("band", "key").agg(F.min("id").alias("hub"), F.max("id").alias("last"),
                                              F.count("*").alias("size")).where("hub <> last").drop("last")
     buckets = staging.table("buckets", banded.join(hubs, ["band", "key"]))
-    # Whole texts of the documents that share a bucket; the rest is never read again.
-    texts = staging.table("texts", docs.join(buckets.select("id").distinct(), "id", "left_semi"))
+    # Whole texts of the documents that share a bucket. A Bloom filter of their ids keeps most
+    # other texts out of the join's shuffle.
+    shared = staging.table("shared", buckets.select("id").distinct())
+    with settings(spark, _FILTER_TEXTS):
+        texts = staging.table("texts", docs.join(shared.where("id is not null and id > -9223372036854775808"), "id", "left_semi"))
 
     tried = staging.table("tried", _alike(
         buckets.where("id <> hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct(),
@@ -73,7 +82,7 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, percent: int = 8
     more = staging.table("more", _confirmed(apart, texts, percent, width))
     joined = groups.select(F.col("component").alias("a"), F.col("node").alias("b"))
     groups = connected_components(staging, joined.union(more), "all")
-    staging.drop("copies", "distinct", "buckets", "texts", "tried", "links", "apart", "more")
+    staging.drop("copies", "distinct", "buckets", "shared", "texts", "tried", "links", "apart", "more")
 
     component = F.coalesce("component", "id")
     return sketches.select("id", "n_shingles").join(groups, F.col("id") == F.col("node"), "left").select(
@@ -85,8 +94,8 @@ def _sketch(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Record
     import xxhash
 
     draw = np.random.default_rng(20)
-    a = draw.integers(0, 2**32, (BANDS * ROWS, 1), np.uint32) | np.uint32(1)
-    b = draw.integers(0, 2**32, (BANDS * ROWS, 1), np.uint32)
+    a = draw.integers(0, 2**32, (MINIMA, 1), np.uint32) | np.uint32(1)
+    b = draw.integers(0, 2**32, (MINIMA, 1), np.uint32)
     for batch in batches:
         rows = []
         for text in batch["text"]:
@@ -105,7 +114,7 @@ def _sketch(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Record
 
 def _least_agreement(percent: int) -> int:
     """Equal bytes of two sketches below which the pair's similarity is surely under the threshold."""
-    return int((percent / 100 - MARGIN) * BANDS * ROWS)
+    return int((percent / 100 - MARGIN) * MINIMA)
 
 
 def _alike(pairs: DataFrame, distinct: DataFrame, percent: int) -> DataFrame:
@@ -116,7 +125,7 @@ def _alike(pairs: DataFrame, distinct: DataFrame, percent: int) -> DataFrame:
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            one, two = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint8).reshape(-1, BANDS * ROWS)
+            one, two = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint8).reshape(-1, MINIMA)
                         for c in ("sketch_a", "sketch_b"))
             yield batch.select(["a", "b"]).filter(pa.array((one == two).sum(axis=1) >= _least_agreement(percent)))
 
@@ -146,6 +155,8 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int, width: int) ->
 
 def _apart(buckets: DataFrame, groups: DataFrame, distinct: DataFrame, percent: int) -> DataFrame:
     """Pairs of alike sketches that share a bucket but no component yet."""
+    least = _least_agreement(percent)
+
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             a, b = [], []
@@ -158,7 +169,7 @@ def _apart(buckets: DataFrame, groups: DataFrame, distinct: DataFrame, percent:
                     open_ = (parts != parts[i]) & ((ids > ids[i]) if sides.min() == sides.max() else (sides != sides[i]))
                     open_ &= 100 * np.minimum(sizes, sizes[i]) >= percent * np.maximum(sizes, sizes[i])
                     at = np.flatnonzero(open_)
-                    at = at[(bytes_[at] == bytes_[i]).sum(axis=1) >= _least_agreement(percent)]
+                    at = at[(bytes_[at] == bytes_[i]).sum(axis=1) >= least]
                     a.append(np.minimum(ids[at], ids[i]))
                     b.append(np.maximum(ids[at], ids[i]))
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x or [[]]).astype(np.int64)) for x in (a, b)], ["a", "b"])
