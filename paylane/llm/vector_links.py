@@ -85,8 +85,8 @@ def _centres(unit: DataFrame) -> np.ndarray:
     sample = [r.v for r in unit.select("v").sample(min(1.0, SAMPLE / max(total, 1)), seed=1).collect()]
     if not sample:
         return np.empty((0, 0))
-    lengths = [len(v) for v in sample]
-    points = np.array([v for v in sample if len(v) == max(lengths, key=lengths.count)])
+    length = int(np.bincount([len(v) for v in sample]).argmax())
+    points = np.array([v for v in sample if len(v) == length])
     most = min(REGIONS, max(1, total // (4 * BLOCK)))
     chosen = [0]
     away = np.linalg.norm(points - points[0], axis=1)
