@@ -10,6 +10,23 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def json_object(body: Column | str, fields: str) -> Column:
+    """The text as an array of a struct of ``fields`` and an empty one, if it may be one JSON object.
+
+    The body is read inside an array that ends with an empty object, so text after the body, or a
+    second object, changes the array's size or makes it unreadable. :func:`is_json_object` tells.
+    """
+    c = F.col(body) if isinstance(body, str) else body
+    return F.from_json(F.concat(F.lit("["), c, F.lit("\n,{}]")), f"array<struct<{fields}>>", {"allowSingleQuotes": "false"})
+
+
+def is_json_object(body: Column | str, read: Column | str) -> Column:
+    """Whether a text is exactly one JSON object, given what :func:`json_object` read from it."""
+    c = F.col(body) if isinstance(body, str) else body
+    r = F.col(read) if isinstance(read, str) else read
+    return F.coalesce(c.rlike(r"^[ \t\r\n]*\{") & (F.size(r) == 2) & r[0].isNotNull(), F.lit(False))
+
+
 def nan_to_null(c: Column | str) -> Column:
     """NaN becomes null; every other value, null included, is unchanged."""
     c = F.col(c) if isinstance(c, str) else c

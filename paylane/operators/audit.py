@@ -18,7 +18,7 @@ from paylane.schema import PAYMENT_COLUMNS
 def _stored_ids(payment_rows: DataFrame, payment_docs: DataFrame, kv_log: DataFrame) -> DataFrame:
     """``(payment_id, store)`` for every id a store holds."""
     key = F.col("key")
-    kv_id = F.when(key.startswith(KEY_PREFIX), F.substring(key, len(KEY_PREFIX) + 1, 1 << 30)).otherwise(key)
+    kv_id = F.when(key.startswith(KEY_PREFIX), key.substr(F.lit(len(KEY_PREFIX) + 1), F.length(key)))
     return (payment_rows.select("payment_id", F.lit("postgres").alias("store"))
             .unionByName(payment_docs.select("payment_id", F.lit("mongodb").alias("store")))
             .unionByName(kv_log.select(kv_id.alias("payment_id"), F.lit("redis").alias("store"))))

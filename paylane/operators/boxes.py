@@ -1,8 +1,7 @@
 """Box-plot statistics: rank quartiles, whiskers and outliers per group.
 
 Over a group's sorted non-null values ``v[0..n-1]`` the quartiles are the
-values at 0-based index ``floor(n*p)`` (not interpolated).  Spark's
-``percentile_disc(1 - p)`` over descending values lands exactly on that index.
+values at 0-based index ``floor(n*p)`` (not interpolated).
 Whiskers are the outermost values within 1.5 IQR of the quartiles
 (inclusive); outliers lie strictly outside them, which is the same as lying
 strictly outside the fences ``q1 - 1.5*IQR`` and ``q3 + 1.5*IQR``.  An empty
@@ -27,11 +26,6 @@ WHISKER_IQR = 1.5
 BOX_COLUMNS = ["n", "q1", "median", "q3", "lower_whisker", "upper_whisker", "mean"]
 
 
-def _rank_value(value: str, p: float) -> Column:
-    """The value at 0-based index floor(n*p) of the ascending sorted values."""
-    return F.expr(f"percentile_disc({1.0 - p}) WITHIN GROUP (ORDER BY {value} DESC)")
-
-
 def _not_null(keys: list[str]) -> Column:
     cond = F.lit(True)
     for k in keys:
@@ -40,24 +34,10 @@ def _not_null(keys: list[str]) -> Column:
 
 
 def quartiles(values: DataFrame, keys: list[str], value: str = "value") -> DataFrame:
-    """Per group: n, mean and the rank quartiles of ``value`` (nulls skipped).
-
-    Large groups (see :func:`paylane.operators.stats.percentile_method`) take
-    the sort-based ranks instead of the in-memory ``percentile_disc``.
-    """
-    from paylane.operators.stats import percentile_method
-
-    if percentile_method(values, keys, [value]) == "sort":
-        base = (values.groupBy(*keys).agg(F.count(value).alias("n"), F.avg(value).alias("mean"))
-                .withColumn(ranks.GROUP, ranks.group_key(keys)))
-        found = ranks.rank_quartiles(values, keys, value).select(ranks.GROUP, "q1", "median", "q3")
-        return base.join(found, ranks.GROUP, "left").drop(ranks.GROUP)
-    return values.groupBy(*keys).agg(
-        F.count(value).alias("n"),
-        F.avg(value).alias("mean"),
-        _rank_value(value, 0.25).alias("q1"),
-        _rank_value(value, 0.5).alias("median"),
-        _rank_value(value, 0.75).alias("q3"))
+    """Per group: n, mean and the rank quartiles of ``value`` (nulls skipped)."""
+    base = (values.groupBy(*keys).agg(F.count(value).alias("n"), F.avg(value).alias("mean"))
+            .withColumn(ranks.GROUP, ranks.group_key(keys)))
+    return base.join(ranks.rank_quartiles(values, keys, value), ranks.GROUP, "left").drop(ranks.GROUP)
 
 
 def fences(quarts: DataFrame, keys: list[str]) -> DataFrame:

@@ -53,7 +53,7 @@ def payment_json(exclude: tuple[str, ...] = ()) -> Column:
         body = F.to_json(F.struct(*[_field(n) for n in kept if n != "metadata"]), JSON_OPTIONS)
         if "metadata" not in kept:
             return body
-        return F.concat(F.lit('{"metadata":'), meta, F.lit(","), F.substring(body, 2, 1 << 30))
+        return F.concat(F.lit('{"metadata":'), meta, F.lit(","), body.substr(F.lit(2), F.length(body)))
     t = F.col("type")
     expr = None
     for ptype in PAYMENT_TYPES:
@@ -145,13 +145,13 @@ def _json_text(v: Column) -> Column:
 MESSAGE_FIELDS = ["payment_id", "type", "amount", "currency", "created_at"]
 
 
-def read_messages(messages: DataFrame, topics: list[str]) -> DataFrame:
-    """Decode published messages of the listed topics, dead letters included.
+def read_messages(messages: DataFrame, topics: list[str] | None = None) -> DataFrame:
+    """Decode published messages of the listed topics (all by default), dead letters included.
 
     Each value is read once by ``from_json`` into variants of the payment
     fields, plus the ``payment`` and ``error`` members of a dead letter.
     """
-    chosen = messages.filter(F.col("topic").isin(*topics))
+    chosen = messages.filter(F.col("topic").isin(*topics)) if topics else messages
     schema = ", ".join(f"`{n}` variant" for n in MESSAGE_FIELDS + ["payment", "error"])
     staged = chosen.withColumn("__read", F.from_json(F.col("value"), schema)).withColumn(
         "dead_letter", F.col("topic") == F.lit(routing.ERROR_TOPIC))

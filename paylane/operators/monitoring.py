@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paylane.functions.columns import millis_between, parse_iso_utc
+from paylane.functions.columns import is_json_object, json_object, millis_between, parse_iso_utc
 from paylane.operators import routing
 from paylane.operators.stats import grouped
 
@@ -39,12 +39,9 @@ def feed_lateness(feed: DataFrame, late_after_s: float = 3600.0) -> DataFrame:
 
 def _created(feed: DataFrame) -> DataFrame:
     """Feed rows with the ISO creation time of their body (null when unreadable), in one pass."""
-    read = F.from_json(F.col("body"), "created_at variant, __corrupt string",
-                       {"columnNameOfCorruptRecord": "__corrupt"})
-    staged = feed.select("seq", "source", "received_at", "body", read.alias("__read"))
-    ok = (F.ltrim(F.col("body")).startswith("{") & F.col("__read").isNotNull()
-          & F.col("__read.__corrupt").isNull())
-    v = F.col("__read.created_at")
+    staged = feed.select("seq", "source", "received_at", "body", json_object("body", "created_at: variant").alias("__read"))
+    ok = is_json_object("body", "__read")
+    v = F.col("__read")[0]["created_at"]
     text = F.when(F.schema_of_variant(v) == "STRING", F.try_variant_get(v, "$", "string"))
     return staged.select("seq", "source", "received_at", F.when(ok, parse_iso_utc(text)).alias("created_at"))
 
@@ -75,17 +72,10 @@ def hot_accounts(payments: DataFrame, top: int = 10) -> DataFrame:
                          (F.col("payments") * 100.0 / F.col("all_payments")).alias("share_pct"), "amount")
 
 
-def windowed_route_volume(payments: DataFrame, window: str = "1 hour",
-                          watermark: str | None = None) -> DataFrame:
-    """Payments and money per route in event-time windows of ``created_at``.
-
-    With ``watermark`` (for streams) state of windows older than the
-    watermark is dropped and rows arriving later than it are not counted.
-    """
+def windowed_route_volume(payments: DataFrame, window: str = "1 hour") -> DataFrame:
+    """Payments and money per route in event-time windows of ``created_at``."""
     routed = routing.with_route(payments).withColumn("event_time", F.col("created_at").cast("timestamp"))
     routed = routed.filter(F.col("event_time").isNotNull())
-    if watermark:
-        routed = routed.withWatermark("event_time", watermark)
     return (routed.groupBy(F.window("event_time", window).alias("w"), "route")
             .agg(F.count(F.lit(1)).alias("payments"),
                  F.sum(F.when(~F.isnan("amount"), F.col("amount"))).alias("amount"))

@@ -1,25 +1,17 @@
-"""Exact order statistics for groups of any size: values at given ranks.
-
-Spark's exact ``percentile`` aggregate keeps the distinct values of a group in
-one buffer, so a group holding a large share of a very large table ends up in
-one task.  This module finds the values at chosen 0-based ranks without ever
-gathering a group:
-
-1. Range-partition the values by ``(group keys, value, tiebreak)`` and sort
-   within partitions.  Range boundaries come from a sample, so a hot group is
-   spread over many partitions; the tiebreak (a hash of the row) splits even a
-   run of identical values.  Rows get a position id in sorted order.
-2. The sorted table is checkpointed, cutting the lineage so every later use
-   sees the same layout.
-3. Per (partition, group), count the rows and note the first position.  Each
-   partition covers a contiguous stretch of the sort order, so this table has
-   at most ``partitions + groups`` rows.  A running sum over it gives each
-   block's first rank in its group.
-4. Each wanted rank maps to (block, position) using only that small table; one
-   equi-join on the position id picks the rows from the checkpoint.
-
-Percentiles with linear interpolation take the values at ``floor`` and
-``ceil`` of ``(n-1)*p/100``; box quartiles take rank ``floor(n*p)``.
+"""Exact order statistics for groups of any size, in one way at every size.
+
+Spark's exact ``percentile`` aggregate keeps the distinct values of a group in one task. Here no
+task ever holds a group:
+
+1. Count the rows per (group, column, value). Equal values become one row, however many there are.
+2. Range-partition these counts by group, column and value, so a hot group spreads over many
+   partitions, and checkpoint them: every later step sees the same partitions.
+3. Sum the counts per partition and group. A running sum over this small table, and another inside
+   each partition, give the ranks that each value covers.
+4. One aggregation picks the values at the wanted ranks.
+
+Percentiles with linear interpolation take the values at ``floor`` and ``ceil`` of ``(n-1)*p/100``;
+box quartiles take rank ``floor(n*p)``.
 """
 
 from __future__ import annotations
@@ -29,7 +21,7 @@ from pyspark.sql import functions as F
 
 from paylane.session import checkpoint_dir
 
-PID, POS, TIE, GROUP = "__pid", "__pos", "__tie", "__group"
+GROUP, COLUMN, PART = "__group", "__column", "__part"
 
 
 def group_key(keys: list[str]) -> Column:
@@ -39,85 +31,58 @@ def group_key(keys: list[str]) -> Column:
     return F.to_json(F.struct(*[F.col(k) for k in keys]))
 
 
-def sorted_positions(df: DataFrame, keys: list[str], value: str,
-                     partitions: int | None = None) -> DataFrame:
-    """Non-null ``value`` rows range-partitioned and sorted, with partition and position ids."""
+def placed_counts(df: DataFrame, keys: list[str], columns: list[str], partitions: int | None = None) -> DataFrame:
+    """Rows per (group, column, value), range-partitioned, with the partition's number."""
     spark = df.sparkSession
     checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    data = (df.select(*keys, group_key(keys).alias(GROUP), F.col(value).alias("value"))
-            .filter(F.col("value").isNotNull()))
-    data = data.withColumn(TIE, F.xxhash64(F.col(GROUP), F.col("value"), F.monotonically_increasing_id()))
-    ordered = (data.repartitionByRange(n, F.col(GROUP), F.col("value"), F.col(TIE))
-               .sortWithinPartitions(F.col(GROUP), F.col("value"), F.col(TIE))
-               .withColumn(PID, F.spark_partition_id())
-               .withColumn(POS, F.monotonically_increasing_id())
-               .drop(TIE))
-    return ordered.checkpoint(eager=True)
-
-
-def group_blocks(ordered: DataFrame, keys: list[str]) -> DataFrame:
-    """Per (partition, group): rows, first position and first rank in the group."""
-    blocks = ordered.groupBy(PID, GROUP).agg(F.count(F.lit(1)).alias("rows"), F.min(POS).alias("first_pos"),
-                                             *[F.first(k).alias(k) for k in keys])
-    before = Window.partitionBy(GROUP).orderBy(PID).rowsBetween(Window.unboundedPreceding, -1)
-    return blocks.withColumn("first_rank", F.coalesce(F.sum("rows").over(before), F.lit(0)))
-
-
-def values_at_ranks(ordered: DataFrame, blocks: DataFrame, wanted: DataFrame,
-                    keys: list[str]) -> DataFrame:
-    """``wanted`` (keys, rank) rows with the value at that 0-based rank of the group."""
-    located = (wanted.join(blocks.drop(*keys), GROUP)
-               .filter((F.col("rank") >= F.col("first_rank"))
-                       & (F.col("rank") < F.col("first_rank") + F.col("rows")))
-               .select(GROUP, "rank", (F.col("first_pos") + F.col("rank") - F.col("first_rank")).alias(POS)))
-    picked = ordered.select(POS, "value").join(located, POS)
-    return picked.select(GROUP, "rank", "value")
-
-
-def group_sizes(blocks: DataFrame, keys: list[str]) -> DataFrame:
-    return blocks.groupBy(GROUP).agg(F.sum("rows").alias("n"), *[F.first(k).alias(k) for k in keys])
-
-
-def exact_percentiles(df: DataFrame, keys: list[str], value: str,
-                      percentiles: dict[str, float]) -> DataFrame:
-    """Per group: ``n`` and each named percentile (linear interpolation), null when empty.
-
-    Groups whose values are all null are absent.  The result carries the
-    internal group key column :data:`GROUP` for joining back.
+    values = df.select(group_key(keys).alias(GROUP), F.inline(F.array(*[
+        F.struct(F.lit(c).alias(COLUMN), F.col(c).cast("double").alias("value")) for c in columns])))
+    counts = values.where("value is not null").groupBy(GROUP, COLUMN, "value").agg(F.count("*").alias("rows"))
+    return counts.repartitionByRange(n, GROUP, COLUMN, "value").withColumn(PART, F.spark_partition_id()).checkpoint()
+
+
+def value_ranks(df: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
+    """Distinct values per group and column with the 0-based ranks ``low <= rank < high`` they cover.
+
+    ``n`` is the number of non-null values of the group's column.
+    """
+    placed = placed_counts(df, keys, columns)
+    whole = Window.partitionBy(GROUP, COLUMN)
+    before = whole.orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
+    parts = placed.groupBy(GROUP, COLUMN, PART).agg(F.sum("rows").alias("rows")).select(
+        GROUP, COLUMN, PART, F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("first"),
+        F.sum("rows").over(whole).alias("n"))
+    inside = Window.partitionBy(GROUP, COLUMN, PART).orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    high = F.col("first") + F.col("upto")
+    return placed.withColumn("upto", F.sum("rows").over(inside)).join(parts, [GROUP, COLUMN, PART]).select(
+        GROUP, COLUMN, "value", "n", (high - F.col("rows")).alias("low"), high.alias("high"))
+
+
+def _at(column: str, rank: Column) -> Column:
+    """The column's value at a rank, as an aggregate over :func:`value_ranks`."""
+    here = (F.col(COLUMN) == column) & (F.col("low") <= rank) & (rank < F.col("high"))
+    return F.max(F.when(here, F.col("value")))
+
+
+def exact_percentiles(df: DataFrame, keys: list[str], percentiles: list[tuple[str, str, float]]) -> DataFrame:
+    """Per group: each ``(name, column, rank 0..100)`` with linear interpolation, null when empty.
+
+    Groups whose values are all null are absent. Rows are keyed by :data:`GROUP`.
     """
-    ordered = sorted_positions(df, keys, value)
-    blocks = group_blocks(ordered, keys)
-    sizes = group_sizes(blocks, keys)
-    # One row per group and percentile: the two ranks to interpolate between.
-    per_p = sizes.select(GROUP, "n", F.inline(F.array(*[
-        F.struct(F.lit(name).alias("name"), F.lit(float(p)).alias("p")) for name, p in percentiles.items()])))
-    pos = (F.col("n") - 1) * F.col("p") / F.lit(100.0)
-    wanted_pct = per_p.select(GROUP, "name", "n", pos.alias("pos"),
-                                   F.floor(pos).cast("bigint").alias("lo"),
-                                   F.ceil(pos).cast("bigint").alias("hi"))
-    ranks = (wanted_pct.select(GROUP, F.col("lo").alias("rank"))
-             .unionByName(wanted_pct.select(GROUP, F.col("hi").alias("rank"))).distinct())
-    found = values_at_ranks(ordered, blocks, ranks, keys)
-    lo = found.select(GROUP, F.col("rank").alias("lo"), F.col("value").alias("v_lo"))
-    hi = found.select(GROUP, F.col("rank").alias("hi"), F.col("value").alias("v_hi"))
-    interpolated = (wanted_pct.join(lo, [GROUP, "lo"]).join(hi, [GROUP, "hi"])
-                    .select(GROUP, "name",
-                            (F.col("v_lo") + (F.col("v_hi") - F.col("v_lo")) * (F.col("pos") - F.col("lo")))
-                            .alias("v")))
-    return (interpolated.groupBy(GROUP).pivot("name", list(percentiles))
-            .agg(F.first("v")).join(sizes, GROUP))
+    found = value_ranks(df, keys, list(dict.fromkeys(c for _, c, _ in percentiles)))
+    out = []
+    for name, column, p in percentiles:
+        place = (F.col("n") - 1) * F.lit(p) / 100.0
+        low, high = _at(column, F.floor(place)), _at(column, F.ceil(place))
+        share = F.max(F.when(F.col(COLUMN) == column, place - F.floor(place)))
+        out.append((low + (high - low) * share).alias(name))
+    return found.groupBy(GROUP).agg(*out)
 
 
 def rank_quartiles(df: DataFrame, keys: list[str], value: str) -> DataFrame:
-    """Per group: n and the values at 0-based ranks floor(n/4), floor(n/2), floor(3n/4)."""
-    ordered = sorted_positions(df, keys, value)
-    blocks = group_blocks(ordered, keys)
-    sizes = group_sizes(blocks, keys)
-    cols: dict[str, Column] = {"q1": F.floor(F.col("n") / 4), "median": F.floor(F.col("n") / 2),
-                               "q3": F.floor(F.col("n") * 3 / 4)}
-    wanted = sizes.select(GROUP, F.inline(F.array(*[
-        F.struct(F.lit(name).alias("name"), c.cast("bigint").alias("rank")) for name, c in cols.items()])))
-    found = values_at_ranks(ordered, blocks, wanted.select(GROUP, "rank").distinct(), keys)
-    named = wanted.join(found, [GROUP, "rank"])
-    return named.groupBy(GROUP).pivot("name", list(cols)).agg(F.first("value")).join(sizes, GROUP)
+    """Per group: the values at 0-based ranks floor(n/4), floor(n/2) and floor(3n/4)."""
+    n = F.col("n")
+    return value_ranks(df, keys, [value]).groupBy(GROUP).agg(
+        _at(value, F.floor(n / 4)).alias("q1"), _at(value, F.floor(n / 2)).alias("median"),
+        _at(value, F.floor(n * 3 / 4)).alias("q3"))

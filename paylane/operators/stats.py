@@ -7,18 +7,12 @@ stacks the wide result into one row per group and measure.
 
 Percentiles are exact with linear interpolation at 0-based position
 ``(n-1)*p/100``, the NumPy and pandas default; ``std`` is the sample standard
-deviation.  :func:`grouped` computes them one of two ways.  Spark's exact
-``percentile`` aggregate runs in the same pass as the other statistics but
-keeps a group's distinct values in one buffer; the sort-based method of
-:mod:`paylane.operators.ranks` never gathers a group.  With the session
-setting ``paylane.percentile.method`` at ``auto`` (the default), one cheap
-aggregation measures the largest group and the sort-based method is used when
-it holds more than ``paylane.percentile.maxGroupValues`` values.
+deviation.  :mod:`paylane.operators.ranks` finds percentiles without gathering
+a group in one task.
 """
 
 from __future__ import annotations
 
-from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,9 +21,6 @@ from paylane.functions.columns import round_half_even
 from paylane.operators import ranks
 from paylane.sources.timings import MEASURE_COLUMNS
 
-METHOD_CONF = "paylane.percentile.method"
-MAX_GROUP_CONF = "paylane.percentile.maxGroupValues"
-DEFAULT_MAX_GROUP_VALUES = 5_000_000
 
 STAT_FUNCTIONS = {
     "count": lambda c: F.count(c),
@@ -88,64 +79,18 @@ def measure_stats(df: DataFrame, keys: list[str], measures: list[str],
     return wide.select(*keys, F.inline(F.array(*rows)))
 
 
-def percentile_method(df: DataFrame, keys: list[str], values: list[str]) -> str:
-    """``aggregate`` or ``sort``: the session's choice, or by the largest group's size."""
-    spark = df.sparkSession
-    method = spark.conf.get(METHOD_CONF, "auto")
-    if method != "auto":
-        return method
-    limit = int(spark.conf.get(MAX_GROUP_CONF, str(DEFAULT_MAX_GROUP_VALUES)))
-    sizes = df.groupBy(*keys).agg(*[F.count(v).alias(f"n{i}") for i, v in enumerate(values)])
-    largest = sizes.agg(F.max(F.greatest(*[F.col(f"n{i}") for i in range(len(values))], F.lit(0)))).first()[0]
-    return "sort" if (largest or 0) > limit else "aggregate"
-
-
-@contextmanager
-def one_method_for(df: DataFrame, values: list[str]):
-    """Decide the percentile method once for every table built from ``df`` inside the block.
-
-    The whole table's non-null counts bound every group's, so one check
-    (ungrouped) covers all groupings of the same input.
-    """
-    spark = df.sparkSession
-    previous = spark.conf.get(METHOD_CONF, None)
-    spark.conf.set(METHOD_CONF, percentile_method(df, [], values))
-    try:
-        yield
-    finally:
-        if previous is None:
-            spark.conf.unset(METHOD_CONF)
-        else:
-            spark.conf.set(METHOD_CONF, previous)
-
-
 def grouped(df: DataFrame, keys: list[str], aggs: list[Column],
-            percentiles: list[tuple[str, str, float]], method: str | None = None) -> DataFrame:
+            percentiles: list[tuple[str, str, float]]) -> DataFrame:
     """Per group of ``keys``: the named aggregates and percentiles.
 
     ``percentiles`` lists ``(output name, value column, rank 0..100)``.  Every
     group present in ``df`` appears, with null percentiles when its values
     are all null.
     """
-    values = list(dict.fromkeys(col for _, col, _ in percentiles))
-    method = method or (percentile_method(df, keys, values) if values else "aggregate")
-    if method == "aggregate":
-        pct_aggs, picks = [], []
-        for col in values:
-            wanted = [(name, p) for name, c, p in percentiles if c == col]
-            pct_aggs.append(F.percentile(F.col(col), [p / 100.0 for _, p in wanted]).alias(f"__pct_{col}"))
-            picks += [F.col(f"__pct_{col}")[i].alias(name) for i, (name, _) in enumerate(wanted)]
-        out = df.groupBy(*keys).agg(*(aggs or [F.count(F.lit(1)).alias("__rows")]), *pct_aggs)
-        internal = {f"__pct_{c}" for c in values} | {"__rows"}
-        return out.select(*[c for c in out.columns if c not in internal], *picks)
-    if method != "sort":
-        raise ValueError(f"unknown percentile method {method!r}")
     base = df.groupBy(*keys).agg(*(aggs or [F.count(F.lit(1)).alias("__rows")]))
-    base = base.withColumn(ranks.GROUP, ranks.group_key(keys))
-    for col in values:
-        wanted = {name: p for name, c, p in percentiles if c == col}
-        found = ranks.exact_percentiles(df, keys, col, wanted).select(ranks.GROUP, *wanted)
-        base = base.join(found, ranks.GROUP, "left")
+    if percentiles:
+        found = ranks.exact_percentiles(df, keys, percentiles)
+        base = base.withColumn(ranks.GROUP, ranks.group_key(keys)).join(found, ranks.GROUP, "left")
     return base.drop(ranks.GROUP, "__rows")
 
 

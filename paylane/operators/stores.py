@@ -200,6 +200,12 @@ def upsert_latest(log: DataFrame) -> DataFrame:
     return log.groupBy("key").agg(last).select("key", "w.value", "w.seq", "w.written_at")
 
 
+def last_position(kv_log: DataFrame | None) -> int:
+    """The highest position of a key-value log, -1 if it is empty."""
+    last = None if kv_log is None else kv_log.agg(F.max("seq")).first()[0]
+    return -1 if last is None else last
+
+
 def key_value_writes(payments: DataFrame) -> DataFrame:
     """New key-value writes: ``(key, value, seq)`` of payments routed to the store."""
     chosen = payments.filter((F.col("database") == F.lit(KEY_VALUE)) & F.col("payment_id").isNotNull())
@@ -217,6 +223,11 @@ def store_key_value(kv_log: DataFrame, writes: DataFrame) -> DataFrame:
             .select("key", "w.value", "w.source", "w.seq"))
 
 
+#: What the stores keep of a payment, besides its id.
+STORED_COLUMNS = ["type", "currency", "stored_amount", "stored_status", "stored_created_at", "stored_metadata",
+                  "stored_data", "document"]
+
+
 # --- whole stores ------------------------------------------------------------------
 
 def store_sizes(payment_rows: DataFrame, payment_docs: DataFrame, kv_log: DataFrame) -> DataFrame:
@@ -231,25 +242,21 @@ def store_sizes(payment_rows: DataFrame, payment_docs: DataFrame, kv_log: DataFr
 
 
 def replicate(payments: DataFrame, payment_rows: DataFrame, payment_docs: DataFrame,
-              kv_log: DataFrame, run_time: dt.datetime) -> DataFrame:
-    """New entries when every payment is written to all three stores.
+              run_time: dt.datetime) -> DataFrame:
+    """New entries, with all stored values, when every payment is written to all three stores.
 
-    One pass: each payment becomes one candidate per store, one aggregation
-    picks each (store, id)'s winner (lowest seq for the relational and
-    document stores, highest for key-value) and one anti-join drops ids the
-    first-write stores already hold.
+    One aggregation per payment id picks the row that each store keeps: the first that fits the
+    relational store, the first document and the last key-value write. One anti-join drops ids the
+    first two hold already.
     """
-    rows = relational_values(payments.filter(F.col("payment_id").isNotNull()), run_time)
-    fan = rows.select("payment_id", "seq", F.inline(F.array(
-        F.struct(F.lit(RELATIONAL).alias("store"), F.col("fits").alias("ok")),
-        F.struct(F.lit(DOCUMENT).alias("store"), F.lit(True).alias("ok")),
-        F.struct(F.lit(KEY_VALUE).alias("store"), F.lit(True).alias("ok")))))
-    last_wins = F.col("store") == F.lit(KEY_VALUE)
-    rank = F.when(last_wins, -F.col("seq")).otherwise(F.col("seq"))
-    winners = (fan.filter("ok").groupBy("store", "payment_id")
-               .agg(F.min(rank).alias("rank"))
-               .select("store", "payment_id",
-                       F.when(last_wins, -F.col("rank")).otherwise(F.col("rank")).alias("seq")))
+    rows = relational_values(payments.filter(F.col("payment_id").isNotNull()), run_time).withColumn(
+        "document", payment_json())
+    entry = F.struct("seq", *STORED_COLUMNS)
+    picked = rows.groupBy("payment_id").agg(
+        F.min(F.when(F.col("fits"), entry)).alias(RELATIONAL), F.min(entry).alias(DOCUMENT), F.max(entry).alias(KEY_VALUE))
+    winners = picked.select("payment_id", F.inline(F.array(*[
+        F.struct(F.lit(s).alias("store"), F.col(s).alias("entry")) for s in (RELATIONAL, DOCUMENT, KEY_VALUE)]))).where(
+        "entry is not null").select("store", "payment_id", "entry.*")
     held = (payment_rows.select(F.lit(RELATIONAL).alias("store"), "payment_id")
             .unionByName(payment_docs.select(F.lit(DOCUMENT).alias("store"), "payment_id")))
     return winners.join(held, ["store", "payment_id"], "left_anti")

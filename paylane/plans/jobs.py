@@ -374,11 +374,6 @@ def normalize_created_at(spark: SparkSession, base_dir: str,
 
 # --- messages ----------------------------------------------------------------------
 
-ALL_TOPICS = ["normal-payments", "high-value-payments", "major-crypto-payments",
-              "alt-crypto-payments", "rtp-payments", "card-payments", "unknown-payments",
-              "error-payments"]
-
-
 def encode_messages(spark: SparkSession, base_dir: str,
                     exclude: tuple[str, ...] = ()) -> DataFrame:
     """Each payment as a keyed JSON message for its routed topic."""
@@ -397,7 +392,7 @@ def read_messages(spark: SparkSession, base_dir: str,
                   topic_names: list[str] | None = None) -> DataFrame:
     """Decode the published messages of the chosen topics (all by default)."""
     log = read_table(spark, base_dir, "topic_messages")
-    return messages.read_messages(log, topic_names or ALL_TOPICS)
+    return messages.read_messages(log, topic_names)
 
 
 def dead_letters(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -462,22 +457,25 @@ def store_key_value(spark: SparkSession, base_dir: str, run_time: dt.datetime =
                     out_dir: str | None = None) -> DataFrame:
     """Key-value store state after appending the batch's writes to the write log."""
     out = out_dir or work_dir(spark, "store_key_value")
-    writes = stores.key_value_writes(_payments(spark, base_dir)).withColumn(
-        "written_at", F.lit(run_time).cast("timestamp"))
+    log = read_table(spark, base_dir, "kv_entries")
+    first = stores.last_position(log) + 1
+    writes = stores.key_value_writes(_payments(spark, base_dir)).withColumns({
+        "seq": F.col("seq") + first, "written_at": F.lit(run_time).cast("timestamp")})
     log_path = stores.StoreLayout(out).key_value
     writes.write.mode("append").parquet(log_path)
-    appended = spark.read.parquet(log_path)
-    return stores.store_key_value(read_table(spark, base_dir, "kv_entries"), appended)
+    return stores.store_key_value(log, spark.read.parquet(log_path).withColumn("seq", F.col("seq") - first))
 
 
 def store_replicate(spark: SparkSession, base_dir: str, run_time: dt.datetime = DEFAULT_RUN_TIME,
                     out_dir: str | None = None) -> DataFrame:
-    """New entries when every payment is written to all three stores, in one pass."""
+    """New entries when every payment is written to all three stores, in one pass over the batch."""
     out = out_dir or work_dir(spark, "store_replicate")
     rows, docs, kv = _stores(spark, base_dir)
-    sinks.write_parquet(stores.replicate(_payments(spark, base_dir), rows, docs, kv, run_time),
+    sinks.write_parquet(stores.replicate(_payments(spark, base_dir), rows, docs, run_time),
                         f"{out}/entries", partition_by=["store"])
-    return spark.read.parquet(f"{out}/entries").select("store", "payment_id", "seq")
+    entries = spark.read.parquet(f"{out}/entries")
+    processing.write_stores(entries, stores.StoreLayout(f"{out}/stores"), run_time, kv_after=stores.last_position(kv))
+    return entries.select("store", "payment_id", "seq")
 
 
 def store_reload(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -503,8 +501,8 @@ def process_payments(spark: SparkSession, base_dir: str, run_time: dt.datetime =
                      out_dir: str | None = None) -> DataFrame:
     """Route, publish and store the payment batch; one outcome per input row."""
     out = out_dir or work_dir(spark, "process_payments")
-    rows, docs, _ = _stores(spark, base_dir)
-    return processing.process_payments(spark, _payments(spark, base_dir), rows, docs, out, run_time)
+    rows, docs, kv = _stores(spark, base_dir)
+    return processing.process_payments(spark, _payments(spark, base_dir), rows, docs, out, run_time, kv_log=kv)
 
 
 def full_refresh_load(spark: SparkSession, base_dir: str, run_time: dt.datetime = DEFAULT_RUN_TIME,

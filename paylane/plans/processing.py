@@ -91,7 +91,7 @@ def label_outcomes(payments: DataFrame, payment_rows: DataFrame, payment_docs: D
 
 def write_sinks(spark: SparkSession, outcome_path: str, topic_path: str,
                 layout: stores.StoreLayout, written_at: dt.datetime, mode: str = "append",
-                suffix: str = "") -> None:
+                suffix: str = "", kv_after: int = -1) -> None:
     """Publish messages and write stored rows to the three stores.
 
     ``suffix`` (for example ``/batch=3``) places each output in its own
@@ -102,7 +102,16 @@ def write_sinks(spark: SparkSession, outcome_path: str, topic_path: str,
         out.filter("published").select("topic", F.col("message_key").alias("key"),
                                        F.col("message_value").alias("value")),
         topic_path + suffix, mode=mode)
-    stored = out.filter("stored")
+    write_stores(out.filter("stored"), layout, written_at, mode, suffix, kv_after)
+
+
+def write_stores(stored: DataFrame, layout: stores.StoreLayout, written_at: dt.datetime, mode: str = "append",
+                 suffix: str = "", kv_after: int = -1) -> None:
+    """Write accepted rows to the store that each names.
+
+    Key-value writes take positions after ``kv_after``, in the order of their seq, so that the log's
+    last write of a key is the newest.
+    """
     (stored.filter(F.col("store") == F.lit(stores.RELATIONAL))
      .select("payment_id", "type", F.col("stored_amount").alias("amount"), "currency",
              F.col("stored_status").alias("status"), F.col("stored_created_at").alias("created_at"),
@@ -114,23 +123,23 @@ def write_sinks(spark: SparkSession, outcome_path: str, topic_path: str,
      .write.mode(mode).parquet(layout.documents + suffix))
     (stored.filter((F.col("store") == F.lit(stores.KEY_VALUE)) & F.col("payment_id").isNotNull())
      .select(F.concat(F.lit(stores.KEY_PREFIX), F.col("payment_id")).alias("key"),
-             F.col("document").alias("value"), "seq",
+             F.col("document").alias("value"), (F.col("seq") + (kv_after + 1)).alias("seq"),
              F.lit(written_at).cast("timestamp").alias("written_at"))
      .write.mode(mode).parquet(layout.key_value + suffix))
 
 
 def process_payments(spark: SparkSession, payments: DataFrame, payment_rows: DataFrame,
                      payment_docs: DataFrame, out_dir: str, run_time: dt.datetime,
-                     layout: stores.StoreLayout | None = None) -> DataFrame:
+                     layout: stores.StoreLayout | None = None, kv_log: DataFrame | None = None) -> DataFrame:
     """Route, publish and store a batch; return one outcome row per input row.
 
     Writes ``outcomes``, ``topics`` and the store folders under ``out_dir``
-    (or ``layout``).
+    (or ``layout``). Key-value writes take positions after those of ``kv_log``.
     """
     layout = layout or stores.StoreLayout(f"{out_dir}/stores")
     outcome_path = f"{out_dir}/outcomes"
     label_outcomes(payments, payment_rows, payment_docs, run_time).write.mode("overwrite").parquet(outcome_path)
-    write_sinks(spark, outcome_path, f"{out_dir}/topics", layout, run_time)
+    write_sinks(spark, outcome_path, f"{out_dir}/topics", layout, run_time, kv_after=stores.last_position(kv_log))
     return spark.read.parquet(outcome_path).select(*OUTCOME_COLUMNS)
 
 

@@ -40,11 +40,6 @@ def run_metrics(t: DataFrame, duration_s: float) -> DataFrame:
 
 def metrics_report(t: DataFrame, duration_s: float = 0.0) -> DataFrame:
     """Run summary, per-type latency metrics and per-store persistence metrics."""
-    with stats.one_method_for(t, ["total_ms"]):
-        return _metrics_report(t, duration_s)
-
-
-def _metrics_report(t: DataFrame, duration_s: float) -> DataFrame:
     return (to_long(run_metrics(t, duration_s), "summary", None,
                     ["total_payments", "errors", "avg_total_ms", "total_duration_s"])
             .unionByName(to_long(stats.metrics_by_type(t), "metrics_by_type", "payment_type",
@@ -55,11 +50,6 @@ def _metrics_report(t: DataFrame, duration_s: float) -> DataFrame:
 
 def timing_report(t: DataFrame, cap: float = 100.0) -> DataFrame:
     """Distributions, slow shares, summaries and box data of a harness timing table."""
-    with stats.one_method_for(t, ["db_ms", "router_ms", "total_ms"]):
-        return _timing_report(t, cap)
-
-
-def _timing_report(t: DataFrame, cap: float) -> DataFrame:
     dist = ["count", "mean", "median", "std", "min", "max", "p95"]
     summ = ["count", "mean", "median", "p95"]
     box = boxes.BOX_COLUMNS

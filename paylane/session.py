@@ -108,6 +108,19 @@ class Staging:
             delete_path(self.spark, f"{self.path}/{name}")
 
 
+def write_single_json(row: DataFrame, path: str) -> str:
+    """Write a DataFrame of one row as one new JSON file at ``path``."""
+    spark, parts = row.sparkSession, f"{path}.parts-{uuid.uuid4().hex}"
+    row.coalesce(1).write.json(parts)
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    files = hadoop.Path(parts).getFileSystem(spark._jsc.hadoopConfiguration())
+    part = next(f.getPath() for f in files.listStatus(hadoop.Path(parts)) if f.getPath().getName().startswith("part-"))
+    if not files.rename(part, hadoop.Path(path)):
+        raise FileExistsError(path)
+    delete_path(spark, parts)
+    return path
+
+
 def delete_path(spark: SparkSession, path: str) -> None:
     """Delete a file or folder through the file system that holds it."""
     target = spark._jvm.org.apache.hadoop.fs.Path(path)

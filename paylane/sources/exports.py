@@ -1,10 +1,9 @@
 """Exports named by run stamp: timing rows as CSV, statistics as one JSON document.
 
-Spark writes a file as a folder of part files; the export folders carry the
-file names (``performance_data_<stamp>.csv``, ``performance_stats_<stamp>.json``)
-and any Spark or Hadoop reader opens them as one file.  Timing rows are
-written by all tasks in parallel; the statistics document is a single small
-row, so it is written by one task.
+Timing rows are written by all tasks in parallel, so ``performance_data_<stamp>.csv``
+is a folder of part files, which any Spark or Hadoop reader opens as one file.
+The statistics document is a single small row, and
+``performance_stats_<stamp>.json`` is one file.
 """
 
 from __future__ import annotations
@@ -17,6 +16,7 @@ from pyspark.sql import types as T
 
 from paylane.functions.columns import nan_to_null
 from paylane.operators import stats
+from paylane.session import write_single_json
 
 STAMP_FORMAT = "%Y%m%d_%H%M%S"
 TIMING_CSV_COLUMNS = ["payment_type", "router_type", "database", "db_persistence_time_ms",
@@ -35,7 +35,8 @@ def write_timings_csv(processor_rows: DataFrame, out_dir: str, stamp: str) -> st
     path = f"{out_dir.rstrip('/')}/performance_data_{stamp}.csv"
     rows = processor_rows.select(*[nan_to_null(F.col(c)).alias(c) if c.endswith("_ms") else F.col(c)
                                    for c in TIMING_CSV_COLUMNS])
-    rows.write.mode("overwrite").option("header", True).csv(path)
+    (rows.write.mode("overwrite").option("header", True).option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).csv(path))
     return path
 
 
@@ -84,8 +85,7 @@ def write_stats_json(t: DataFrame, out_dir: str, stamp: str) -> str:
         _stat_map("by_payment_type").alias("by_payment_type"),
         _stat_map("by_database").alias("by_database"),
         F.lit(stamp).alias("timestamp"))
-    doc.coalesce(1).write.mode("overwrite").json(path)
-    return path
+    return write_single_json(doc, path)
 
 
 STATS_DOC_SCHEMA = T.StructType([

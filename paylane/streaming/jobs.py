@@ -61,10 +61,11 @@ def stream_payments(spark: SparkSession, base_dir: str,
     out, ck = _dirs(spark, "stream_payments")
     return streams.stream_payments(spark, streams.read_stream(spark, base_dir, "payments"),
                                    read_table(spark, base_dir, "payment_rows"),
-                                   read_table(spark, base_dir, "payment_docs"), out, ck, run_time)
+                                   read_table(spark, base_dir, "payment_docs"), out, ck, run_time,
+                                   read_table(spark, base_dir, "kv_entries"))
 
 
 def stream_hourly_route_volume(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Hourly route volume in event time over the payment stream, with a two-day watermark."""
+    """Hourly route volume in event time over the payment stream."""
     out, ck = _dirs(spark, "stream_hourly_route_volume")
     return streams.stream_hourly_route_volume(spark, streams.read_stream(spark, base_dir, "payments"), out, ck)

@@ -68,12 +68,6 @@ def earlier_batches(spark: SparkSession, path: str, batch_id: int, schema=None)
     return df.filter(F.col("batch") < F.lit(batch_id))
 
 
-def _overwrite(df: DataFrame, path: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
-
-
-# --- aggregating streams --------------------------------------------------------------
-
 def stream_route_counts(spark: SparkSession, payments: DataFrame, out_dir: str, checkpoint: str) -> DataFrame:
     """Running payments per (route, topic); the result table is rewritten each trigger."""
     counts = (routing.with_route(payments).groupBy("route", "topic")
@@ -198,8 +192,13 @@ def stream_insert_unique(spark: SparkSession, payments: DataFrame, stored_ids: D
 
 def stream_payments(spark: SparkSession, payments: DataFrame, payment_rows: DataFrame,
                     payment_docs: DataFrame, out_dir: str, checkpoint: str,
-                    run_time: dt.datetime) -> DataFrame:
-    """Route, publish and store each batch with ids unique across batches and stores."""
+                    run_time: dt.datetime, kv_log: DataFrame | None = None) -> DataFrame:
+    """Route, publish and store each batch with ids unique across batches and stores.
+
+    Key-value writes take positions after those of ``kv_log``, in the order of their seq whatever
+    batch they arrive in.
+    """
+    kv_after = stores.last_position(kv_log)
     outcomes_path = f"{out_dir}/outcomes"
     layout = stores.StoreLayout(f"{out_dir}/stores")
 
@@ -217,7 +216,8 @@ def stream_payments(spark: SparkSession, payments: DataFrame, payment_rows: Data
         (processing.label_outcomes(batch, rows_held, docs_held, run_time)
          .write.mode("overwrite").parquet(path))
         processing.write_sinks(spark, path, f"{out_dir}/topics", layout, run_time,
-                               mode="overwrite", suffix=f"/batch={batch_id}")
+                               mode="overwrite", suffix=f"/batch={batch_id}",
+                               kv_after=kv_after)
     run_until_done(payments.writeStream.foreachBatch(handle), checkpoint)
     return spark.read.parquet(outcomes_path).select(*processing.OUTCOME_COLUMNS)
 
@@ -227,26 +227,20 @@ def key_value_state(spark: SparkSession, out_dir: str) -> DataFrame:
     return stores.upsert_latest(spark.read.parquet(stores.StoreLayout(f"{out_dir}/stores").key_value))
 
 
-def stream_hourly_route_volume(spark: SparkSession, payments: DataFrame, out_dir: str, checkpoint: str,
-                               watermark: str = "2 days") -> DataFrame:
-    """Hourly route volume over a payment stream, in event time with a watermark.
+def stream_hourly_route_volume(spark: SparkSession, payments: DataFrame, out_dir: str, checkpoint: str) -> DataFrame:
+    """Hourly route volume over a payment stream, in event time.
 
-    Each trigger appends the windows it updated to a log under
-    ``batch=<id>``; the current table is the last update of each window and
-    route.  Windows older than the watermark are closed: their state is
-    dropped, and rows older than the previous trigger's watermark are not
-    counted.
+    Each micro-batch writes its own payments and money per window and route to ``batch=<id>``, with
+    overwrite, so a replay is harmless. The current table is their sum. A payment counts however
+    late it arrives, and no state is kept between batches.
     """
-    volume = monitoring.windowed_route_volume(payments, "1 hour", watermark)
-    log = f"{out_dir}/updates"
+    log = f"{out_dir}/volumes"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("update_batch", F.lit(batch_id)).write.mode("overwrite").parquet(f"{log}/batch={batch_id}")
-    run_until_done(volume.writeStream.outputMode("update").foreachBatch(handle), checkpoint)
+        monitoring.windowed_route_volume(batch).write.mode("overwrite").parquet(f"{log}/batch={batch_id}")
+    run_until_done(payments.writeStream.foreachBatch(handle), checkpoint)
     if not _exists(spark, log):
         return spark.createDataFrame([], "window_start timestamp, window_end timestamp, route string, "
                                          "payments bigint, amount double")
-    updates = spark.read.parquet(log)
-    last = F.max(F.struct("update_batch", "payments", "amount")).alias("u")
-    return (updates.groupBy("window_start", "window_end", "route").agg(last)
-            .select("window_start", "window_end", "route", "u.payments", "u.amount"))
+    return (spark.read.parquet(log).groupBy("window_start", "window_end", "route")
+            .agg(F.sum("payments").alias("payments"), F.sum("amount").alias("amount")))

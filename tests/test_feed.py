@@ -130,7 +130,7 @@ def check_parse(spark, feed_rows):
         values, nulls, bad = expected
         assert row.parsed, seq
         codes = sorted({f"{n}:null" for n in nulls}
-                       | {f"{n}:{'format' if n == 'created_at' else 'type'}" for n in bad})
+                       | {f"{n}:type" for n in bad})
         assert row.bad_fields == codes, (seq, row.bad_fields, codes)
         for name in [n for n, _ in PAYMENT_FIELDS] + ["database"]:
             want = values.get(name)
@@ -227,3 +227,17 @@ def test_ingest_job_writes_each_row_once(spark, sf001, tmp_path):
     unparsable = quarantine.filter("array_contains(errors, 'body:json')").collect()
     raw = {r.seq: r.body for r in read_table(spark, sf001, "payment_feed").collect()}
     assert all(r.body == raw[r.seq] for r in unparsable)
+
+
+@pytest.mark.parametrize("body", ['{"a": 1} trailing', '{"a": 1} {"a": 2}', '{"a": 1}, {"a": 2}', "{'a': 1}", '{"a": 1}] x [{', '\n\t {"payment_id": "x"} \n',
+                                  "[{}]", "null", "5", '"{}"', "", "{", "{}", '{"a": 1}]', None])
+def test_only_whole_json_objects_count(spark, body):
+    def is_object(text):
+        try:
+            return isinstance(json.loads(text), dict)
+        except (TypeError, ValueError):
+            return False
+    rows = spark.createDataFrame([(1, dt.datetime(2026, 3, 2), "API", body)], "seq bigint, received_at timestamp, source string, body string")
+    assert feed.parse_payments(rows).first().parsed == is_object(body)
+    assert feed.normalize_created_at(rows, RUN).count() == int(is_object(body))
+    assert ("body:json" in feed.ingest(rows, RUN).first().errors) != is_object(body)

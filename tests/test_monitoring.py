@@ -1,10 +1,9 @@
-"""Monitoring reports: feed lateness by brute force, and watermarked windows."""
+"""Monitoring reports: feed lateness by brute force, and hourly windows of a stream."""
 
 from __future__ import annotations
 
 import datetime as dt
 import json
-import os
 
 from test_feed import iso
 
@@ -38,34 +37,13 @@ def test_feed_lateness_matches_brute_force(spark, sf001):
         assert abs(row.max_lateness_s - max(lags)) < 1e-6
 
 
-def test_watermark_drops_rows_later_than_it(spark, tmp_path):
-    schema = TABLE_SCHEMAS["payments"]
-    names = schema.fieldNames()
-
-    def batch(rows, name):
-        data = []
-        for i, (seq, created) in enumerate(rows):
-            r = {n: None for n in names}
-            r.update({"payment_id": f"P{seq}", "seq": seq, "type": "CARD", "amount": 1.0, "created_at": created})
-            data.append(tuple(r[n] for n in names))
-        spark.createDataFrame(data, schema).coalesce(1).write.parquet(str(tmp_path / "in" / name))
-
-    base = dt.datetime(2026, 3, 2, 10, 0, 0)
-    # Late rows are dropped against the watermark of the batch before, so the
-    # late row comes two batches after the one that moves the watermark.
-    batch([(1, base), (2, base + dt.timedelta(days=5))], "a")
-    batch([(4, base + dt.timedelta(days=5, minutes=1))], "b")
-    batch([(3, base + dt.timedelta(minutes=5))], "c")
+def test_hourly_stream_equals_the_batch_for_any_split(spark, sf0001, tmp_path):
+    payments = spark.read.schema(TABLE_SCHEMAS["payments"]).parquet(f"{sf0001}/payments.parquet")
     folder = str(tmp_path / "in")
-    files = sorted(os.path.join(d, f) for d, _, fs in os.walk(folder) for f in fs if f.endswith(".parquet"))
-    flat = str(tmp_path / "flat")
-    os.makedirs(flat)
-    for i, f in enumerate(files):
-        target = os.path.join(flat, f"part-{i}.parquet")
-        os.link(f, target)
-        os.utime(target, (1_000_000 + i, 1_000_000 + i))
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(flat)
-    got = {(r.window_start, r.route): r.payments for r in streams.stream_hourly_route_volume(
-        spark, stream, str(tmp_path / "out"), str(tmp_path / "ck"), watermark="1 day").collect()}
-    assert got[(base, "card")] == 1
-    assert got[(base + dt.timedelta(days=5), "card")] == 2
+    payments.repartition(6).write.parquet(folder)  # every file has payments of all days
+    stream = spark.readStream.schema(TABLE_SCHEMAS["payments"]).option("maxFilesPerTrigger", 1).parquet(folder)
+    got = streams.stream_hourly_route_volume(spark, stream, str(tmp_path / "out"), str(tmp_path / "ck")).collect()
+
+    def rows(found):
+        return sorted((r.window_start, r.route, r.payments, round(r.amount or 0, 2) if abs(r.amount or 0) < 1e12 else None) for r in found)
+    assert rows(got) == rows(monitoring.windowed_route_volume(payments).collect())

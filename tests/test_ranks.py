@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from paylane.operators import ranks, stats
+from paylane.operators import ranks
 
 
 @pytest.fixture(scope="module")
@@ -22,66 +22,33 @@ def skewed(spark):
 
 
 def test_exact_percentiles_match_numpy(spark, skewed):
-    got = {r.g: r for r in ranks.exact_percentiles(skewed, ["g"], "v",
-                                                   {"p0": 0.0, "p25": 25.0, "p95": 95.0, "p100": 100.0}).collect()}
+    wanted = {"p0": 0.0, "p25": 25.0, "p95": 95.0, "p100": 100.0}
+    both = skewed.withColumn("w", -F.col("v") / 3)
+    found = ranks.exact_percentiles(both, ["g"], [(f"{c}_{n}", c, p) for c in ("v", "w") for n, p in wanted.items()])
+    got = {r[ranks.GROUP]: r for r in found.collect()}
     values: dict = {}
-    for r in skewed.collect():
+    for r in both.withColumn("key", ranks.group_key(["g"])).collect():
         if r.v is not None:
-            values.setdefault(r.g, []).append(r.v)
+            values.setdefault(r.key, []).append((r.v, r.w))
     assert set(got) == set(values)
     for g, vals in values.items():
-        a = np.array(vals)
-        assert got[g].n == len(vals)
-        for name, p in (("p0", 0), ("p25", 25), ("p95", 95), ("p100", 100)):
-            assert got[g][name] == pytest.approx(float(np.percentile(a, p)), abs=1e-9)
+        for i, c in enumerate(("v", "w")):
+            for name, p in wanted.items():
+                assert got[g][f"{c}_{name}"] == pytest.approx(float(np.percentile([v[i] for v in vals], p)), abs=1e-9)
 
 
 def test_rank_quartiles_follow_the_box_rule(spark, skewed):
-    got = {r.g: r for r in ranks.rank_quartiles(skewed, ["g"], "v").collect()}
-    for g in got:
-        v = sorted(r.v for r in skewed.collect() if r.g == g and r.v is not None)
-        n = len(v)
+    got = {r[ranks.GROUP]: r for r in ranks.rank_quartiles(skewed, ["g"], "v").collect()}
+    values: dict = {}
+    for r in skewed.withColumn("key", ranks.group_key(["g"])).where("v is not null").collect():
+        values.setdefault(r.key, []).append(r.v)
+    assert set(got) == set(values)
+    for g, v in values.items():
+        v, n = sorted(v), len(v)
         assert (got[g].q1, got[g].median, got[g].q3) == (v[n // 4], v[n // 2], v[(3 * n) // 4])
 
 
-def test_hot_group_of_identical_values_is_spread(spark, skewed):
-    ordered = ranks.sorted_positions(skewed, ["g"], "v", partitions=12)
-    sizes = [r["count"] for r in ordered.groupBy(ranks.PID).count().collect()]
+def test_hot_group_is_spread_over_partitions(spark):
+    hot = spark.range(40000).select(F.lit("HOT").alias("g"), (F.col("id") * 7919 % 40000).cast("double").alias("v"))
+    sizes = [r["count"] for r in ranks.placed_counts(hot, ["g"], ["v"], partitions=12).groupBy(ranks.PART).count().collect()]
     assert len(sizes) == 12 and max(sizes) < 2 * (sum(sizes) / len(sizes))
-
-
-def test_methods_agree_on_grouped_stats(spark, skewed):
-    t = skewed.select(F.col("g").alias("payment_type"), F.col("v").alias("total_ms"),
-                      F.col("v").alias("db_ms"), F.col("v").alias("router_ms"))
-    rows = {}
-    for method in ("aggregate", "sort"):
-        spark.conf.set(stats.METHOD_CONF, method)
-        try:
-            rows[method] = sorted(tuple(r) for r in stats.summary_by_type(t).collect())
-        finally:
-            spark.conf.unset(stats.METHOD_CONF)
-    assert rows["aggregate"] == rows["sort"]
-
-
-def test_auto_method_uses_the_group_size(spark, skewed):
-    spark.conf.set(stats.MAX_GROUP_CONF, "100")
-    try:
-        assert stats.percentile_method(skewed, ["g"], ["v"]) == "sort"
-    finally:
-        spark.conf.unset(stats.MAX_GROUP_CONF)
-    assert stats.percentile_method(skewed, ["g"], ["v"]) == "aggregate"
-
-
-def test_report_decision_restores_the_session_setting(spark, skewed):
-    t = skewed.select(F.col("g").alias("payment_type"), F.col("v").alias("total_ms"))
-    spark.conf.unset(stats.METHOD_CONF)
-    with stats.one_method_for(t, ["total_ms"]):
-        assert spark.conf.get(stats.METHOD_CONF) == "aggregate"
-    assert spark.conf.get(stats.METHOD_CONF, None) is None
-    spark.conf.set(stats.METHOD_CONF, "sort")
-    try:
-        with stats.one_method_for(t, ["total_ms"]):
-            assert spark.conf.get(stats.METHOD_CONF) == "sort"
-        assert spark.conf.get(stats.METHOD_CONF) == "sort"
-    finally:
-        spark.conf.unset(stats.METHOD_CONF)

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 from test_routing import payments
 
 from paylane.operators import stores
-from paylane.plans import processing
+from paylane.plans import jobs, processing
+from paylane.sources import exports
 from paylane.sources.tables import TABLE_SCHEMAS
 
 RUN = dt.datetime(2026, 3, 9)
@@ -105,3 +107,48 @@ def test_process_two_loads_keep_ids_unique(spark, tmp_path):
     assert processing.read_store(spark, layout.relational, "payment_rows").count() == 2
     state = stores.upsert_latest(processing.read_store(spark, layout.key_value, "kv_entries")).collect()
     assert [(r.key, r.seq) for r in state] == [("payment:K", 5)]
+
+
+def test_key_value_log_resolves_to_the_returned_state(spark, sf0001, tmp_path):
+    state = {r.key: r.value for r in jobs.store_key_value(spark, sf0001, out_dir=str(tmp_path)).collect()}
+    columns = ["key", "value", "seq", "written_at"]
+    old = spark.read.parquet(f"{sf0001}/kv_entries.parquet").select(columns)
+    log = old.union(spark.read.parquet(stores.StoreLayout(str(tmp_path)).key_value).select(columns))
+    assert {r.key: r.value for r in stores.upsert_latest(log).collect()} == state
+
+
+def test_replication_writes_whole_payments_to_every_store(spark, sf0001, tmp_path):
+    new = {(r.store, r.payment_id): r.seq for r in jobs.store_replicate(spark, sf0001, out_dir=str(tmp_path)).collect()}
+    layout = stores.StoreLayout(f"{tmp_path}/stores")
+    given = {}
+    for r in spark.read.parquet(f"{sf0001}/payments.parquet").collect():
+        given[r.payment_id, r.seq] = r
+    held = {"postgres": {r.payment_id: (r.type, r.currency) for r in spark.read.parquet(layout.relational).collect()}}
+    for store, path, column in (("mongodb", layout.documents, "doc"), ("redis", layout.key_value, "value")):
+        parsed = [json.loads(r[column]) for r in spark.read.parquet(path).collect()]
+        held[store] = {p["payment_id"]: (p["type"], p["currency"]) for p in parsed}
+    assert {(s, i) for s, ids in held.items() for i in ids} == set(new)
+    for (store, i), seq in new.items():
+        assert held[store][i] == (given[i, seq].type, given[i, seq].currency)
+
+
+def test_documents_hold_the_first_write_of_each_id(spark, sf0001, tmp_path):
+    got = jobs.store_documents(spark, sf0001, out_dir=str(tmp_path)).collect()
+    stored = {r.payment_id for r in spark.read.parquet(f"{sf0001}/payment_docs.parquet").collect()}
+    first: dict = {}
+    for r in spark.read.parquet(f"{sf0001}/payments.parquet").where("database = 'mongodb'").collect():
+        first[r.payment_id] = min(r.seq, first.get(r.payment_id, r.seq))
+    accepted = {r.payment_id: r.seq for r in got if r.accepted}
+    assert accepted == {i: s for i, s in first.items() if i not in stored}
+    assert all(json.loads(r.doc)["payment_id"] == r.payment_id for r in got)
+
+
+def test_exports_keep_spaces_and_name_one_file(spark, tmp_path):
+    rows = spark.createDataFrame([("ach ", " card", "other", 1.0, None, 2.0)], exports.TIMING_CSV_SCHEMA)
+    path = exports.write_timings_csv(rows, str(tmp_path), "s")
+    assert exports.read_timings_csv(spark, path).collect() == rows.collect()
+    t = spark.createDataFrame([("ACH", "r", "postgres", 1.0, 2.0, 3.0)],
+                              "payment_type string, route string, database string, db_ms double, router_ms double, total_ms double")
+    document = exports.write_stats_json(t, str(tmp_path), "s")
+    with open(document, encoding="utf-8") as f:
+        assert json.load(f)["summary"]["total_payments"] == 1
