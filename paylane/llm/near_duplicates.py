@@ -160,16 +160,19 @@ def _apart(buckets: DataFrame, groups: DataFrame, distinct: DataFrame, percent:
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             a, b = [], []
-            for cell in batch["members"]:
+            for band, cell in zip(batch["band"].to_pylist(), batch["members"]):
                 rows = cell.as_py()
                 ids, parts, sizes, sides = (np.array([r[k] for r in rows]) for k in ("id", "part", "n", "side"))
                 bytes_ = np.frombuffer(b"".join(r["sketch"] for r in rows), np.uint8).reshape(len(rows), -1)
+                keys = bytes_[:, :BANDS * ROWS].reshape(len(rows), BANDS, ROWS)
                 for i in np.flatnonzero(sides == sides.min()):
                     # Within a block each pair once; between two blocks, rows of one side with the other's.
                     open_ = (parts != parts[i]) & ((ids > ids[i]) if sides.min() == sides.max() else (sides != sides[i]))
                     open_ &= 100 * np.minimum(sizes, sizes[i]) >= percent * np.maximum(sizes, sizes[i])
                     at = np.flatnonzero(open_)
                     at = at[(bytes_[at] == bytes_[i]).sum(axis=1) >= least]
+                    # A pair may share many buckets; the first of them reports it.
+                    at = at[(keys[at] == keys[i]).all(axis=2).argmax(axis=1) == band]
                     a.append(np.minimum(ids[at], ids[i]))
                     b.append(np.maximum(ids[at], ids[i]))
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x or [[]]).astype(np.int64)) for x in (a, b)], ["a", "b"])
@@ -185,4 +188,4 @@ def _apart(buckets: DataFrame, groups: DataFrame, distinct: DataFrame, percent:
         distinct.select("id", F.col("n_shingles").alias("n"), "sketch"), "id")
     return cells.groupBy("band", "key", F.least("side", "other").alias("i"), F.greatest("side", "other").alias("j")).agg(
         F.collect_list(F.struct("id", "part", "n", "side", "sketch")).alias("members")).select(
-        "members").mapInArrow(check, "a long, b long").distinct()
+        "band", "members").mapInArrow(check, "a long, b long")
