@@ -55,10 +55,12 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, percent: int = 8
     sketches = staging.table("sketches", docs.mapInArrow(
         lambda batches: _sketch(batches, width), "id long, n_shingles long, digest binary, sketch binary"))
     usable = sketches.where("id is not null and n_shingles > 0")
-    firsts = usable.groupBy("digest").agg(F.min("id").alias("first"))
-    copies = staging.table("copies", usable.select("id", "digest").join(firsts, "digest").select("id", "first"))
-    distinct = staging.table("distinct", usable.join(
-        firsts.withColumnRenamed("first", "id"), ["digest", "id"], "left_semi").select("id", "n_shingles", "sketch"))
+    # Only sets that several documents have; staged, a short list is broadcast and no large group meets in one task.
+    repeated = staging.table("repeated", usable.groupBy("digest").agg(
+        F.min("id").alias("first"), F.max("id").alias("last")).where("first <> last").drop("last"))
+    copies = usable.select("id", "digest").join(repeated, "digest").where("id <> first")
+    distinct = staging.table("distinct", usable.join(repeated, "digest", "left").where("first is null or id = first").select(
+        "id", "n_shingles", "sketch"))
 
     banded = distinct.select("id", F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1))).alias("band"), "sketch").select(
         "id", "band", F.expr(f"substring(sketch, band * {ROWS} + 1, {ROWS})").alias("key"))
@@ -75,14 +77,14 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, percent: int = 8
         buckets.where("id <> hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct(),
         distinct, percent))
     links = staging.table("links", _confirmed(tried, texts, percent, width))
-    equal = copies.where("id <> first").select(F.col("first").alias("a"), F.col("id").alias("b"))
+    equal = copies.select(F.col("first").alias("a"), F.col("id").alias("b"))
     groups = connected_components(staging, links.union(equal), "first")
 
     apart = staging.table("apart", _apart(buckets, groups, distinct, percent).join(tried, ["a", "b"], "left_anti"))
     more = staging.table("more", _confirmed(apart, texts, percent, width))
     joined = groups.select(F.col("component").alias("a"), F.col("node").alias("b"))
     groups = connected_components(staging, joined.union(more), "all")
-    staging.drop("copies", "distinct", "buckets", "shared", "texts", "tried", "links", "apart", "more")
+    staging.drop("repeated", "distinct", "buckets", "shared", "texts", "tried", "links", "apart", "more")
 
     component = F.coalesce("component", "id")
     return sketches.select("id", "n_shingles").join(groups, F.col("id") == F.col("node"), "left").select(
