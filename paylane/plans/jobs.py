@@ -479,20 +479,25 @@ def store_replicate(spark: SparkSession, base_dir: str, run_time: dt.datetime =
 
 
 def store_reload(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Entries held per store before, and after emptying all three stores."""
-    out = out_dir or work_dir(spark, "store_reload")
-    before = stores.store_sizes(*_stores(spark, base_dir))
-    layout = stores.StoreLayout(f"{out}/stores")
+    """Entries held per store before, and after emptying all three stores.
+
+    The given stores are read-only tables, so the job lays out its own copy, then counts and empties that.
+    """
+    layout = stores.StoreLayout(f"{out_dir or work_dir(spark, 'store_reload')}/stores")
+    parts = ((layout.relational, "payment_rows"), (layout.documents, "payment_docs"), (layout.key_value, "kv_entries"))
+    for held, (path, _) in zip(_stores(spark, base_dir), parts):
+        held.write.parquet(path)
+
+    def sizes() -> DataFrame:
+        return stores.store_sizes(*(processing.read_store(spark, path, name) for path, name in parts))
+
+    # At most one row per store, counted before its entries go.
+    before = {r.store: r.entries for r in sizes().collect()}
     processing.empty_stores(spark, layout)
-    after = stores.store_sizes(processing.read_store(spark, layout.relational, "payment_rows"),
-                               processing.read_store(spark, layout.documents, "payment_docs"),
-                               processing.read_store(spark, layout.key_value, "kv_entries"))
-    names = spark.createDataFrame([(s,) for s in (stores.RELATIONAL, stores.DOCUMENT, stores.KEY_VALUE)],
-                                  "store string")
-    return (names.join(before.withColumnRenamed("entries", "rows_before"), "store", "left")
-            .join(after.withColumnRenamed("entries", "rows_after"), "store", "left")
-            .select("store", F.coalesce("rows_before", F.lit(0)).cast("bigint").alias("rows_before"),
-                    F.coalesce("rows_after", F.lit(0)).cast("bigint").alias("rows_after")))
+    names = spark.createDataFrame([(s, before.get(s, 0)) for s in (stores.RELATIONAL, stores.DOCUMENT, stores.KEY_VALUE)],
+                                  "store string, rows_before bigint")
+    return names.join(sizes(), "store", "left").select(
+        "store", "rows_before", F.coalesce("entries", F.lit(0)).cast("bigint").alias("rows_after"))
 
 
 # --- processing --------------------------------------------------------------------

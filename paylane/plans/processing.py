@@ -26,47 +26,36 @@ OUTCOME_COLUMNS = ["seq", "payment_id", "route", "topic", "route_status", "publi
                    "stored", "store_error"]
 
 
-PREPARED_COLUMNS = ["seq", "payment_id", "route", "topic", "route_status", "published", "store", "fits",
-                    "candidate", "type", "currency", "stored_amount", "stored_status", "stored_created_at",
-                    "stored_metadata", "stored_data", "message_key", "message_value", "document"]
 
-
-def prepare_outcomes(payments: DataFrame, run_time: dt.datetime, exclude: tuple[str, ...] = ()) -> DataFrame:
-    """Everything about a payment's outcome that needs no other row.
-
-    Routing, the chosen store, the relational limits (``fits``), whether the
-    row competes for a first-write key (``candidate``), the stored values,
-    the message and the document.  Stateless, so it runs on streams too.
-    """
+def decide_routes(payments: DataFrame, run_time: dt.datetime) -> DataFrame:
+    """Payments with their routing, the chosen store and whether they compete for a first-write key (``candidate``)."""
     routed = routing.with_route(payments).withColumn("published", F.col("topic").isNotNull())
     store = F.when(F.col("route") != F.lit("error"), stores.store_of(F.col("database")))
     rows = stores.relational_values(routed.withColumn("store", store), run_time)
     relational = F.col("store") == F.lit(stores.RELATIONAL)
     candidate = F.coalesce((relational & F.col("fits")) | (F.col("store") == F.lit(stores.DOCUMENT)),
                            F.lit(False)) & F.col("payment_id").isNotNull()
-    document = messages.payment_json()
-    staged = rows.withColumns({"candidate": candidate, "document": document})
-    value = F.col("document") if not exclude else messages.payment_json(exclude)
-    message = F.when(F.col("route") == F.lit("error"),
-                     messages.dead_letter_json(value, messages.error_text(F.col("route_cause")))
-                     ).otherwise(value)
-    return staged.select(*PREPARED_COLUMNS[:-3],
-                         F.coalesce(F.col("payment_id"), F.lit("unknown")).alias("message_key"),
-                         message.alias("message_value"), "document")
+    return rows.select(*routed.columns, "store", candidate.alias("candidate"))
 
 
-def finish_outcomes(decided: DataFrame) -> DataFrame:
-    """Storage outcome from the first-write decision (``winner``, ``held``)."""
+def encode_outcomes(decided: DataFrame, run_time: dt.datetime, exclude: tuple[str, ...] = ()) -> DataFrame:
+    """Storage outcome from the first-write decision (``winner``, ``held``), with the message and stored values."""
     relational = F.col("store") == F.lit(stores.RELATIONAL)
     error = (F.when(F.col("store").isNull() | (F.col("store") == F.lit(stores.KEY_VALUE)),
                     F.lit(None).cast("string"))
              .when(relational & ~F.col("fits"), F.lit("constraint"))
              .when(F.col("held") | ~F.col("winner"), F.lit("duplicate")))
-    staged = decided.withColumn("store_error", error)
+    staged = stores.relational_values(decided, run_time).withColumns(
+        {"store_error": error, "document": messages.payment_json()})
+    value = F.col("document") if not exclude else messages.payment_json(exclude)
+    message = F.when(F.col("route") == F.lit("error"),
+                     messages.dead_letter_json(value, messages.error_text(F.col("route_cause")))
+                     ).otherwise(value)
     return staged.select(
         *OUTCOME_COLUMNS[:6], "store", (F.col("store").isNotNull() & F.col("store_error").isNull()).alias("stored"),
         "store_error", "type", "currency", "stored_amount", "stored_status", "stored_created_at",
-        "stored_metadata", "stored_data", "message_key", "message_value", "document")
+        "stored_metadata", "stored_data", F.coalesce(F.col("payment_id"), F.lit("unknown")).alias("message_key"),
+        message.alias("message_value"), "document")
 
 
 def held_keys(payment_rows: DataFrame, payment_docs: DataFrame) -> DataFrame:
@@ -82,11 +71,12 @@ def label_outcomes(payments: DataFrame, payment_rows: DataFrame, payment_docs: D
     Uniqueness is per (store, payment_id) over the relational and document
     stores: ids already held there, or taken by an earlier row of the batch in
     the same store, are refused.  The key-value store takes every write.
+    JSON is made after the key join, so its shuffle carries plain columns only.
     """
-    prepared = stores.with_row_id(prepare_outcomes(payments, run_time, exclude))
-    decided = stores.first_write_wins(prepared, held_keys(payment_rows, payment_docs),
+    decided = stores.first_write_wins(decide_routes(stores.with_row_id(payments), run_time),
+                                      held_keys(payment_rows, payment_docs),
                                       ["store", "payment_id"], candidate=F.col("candidate"))
-    return finish_outcomes(decided)
+    return encode_outcomes(decided, run_time, exclude)
 
 
 def write_sinks(spark: SparkSession, outcome_path: str, topic_path: str,

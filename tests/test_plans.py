@@ -78,3 +78,14 @@ def test_routing_and_validation_do_not_depend_on_partitioning(spark, sf001):
                          validation.validate_payments(validation.apply_defaults(q, run)).collect())
         outputs.append((routed, checked))
     assert outputs[0] == outputs[1]
+
+
+def test_payments_are_encoded_after_the_key_join(spark, sf001):
+    from paylane.plans import processing
+    from paylane.session import settings
+    p, rows, docs = (read_table(spark, sf001, t) for t in ("payments", "payment_rows", "payment_docs"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.debug.maxToStringFields": "1000"}):
+        text = plan(processing.label_outcomes(p, rows, docs, dt.datetime(2026, 3, 9)))
+    above, below = text.split("Join", 1)
+    for column in ("document#", "message_value#", "stored_data#"):
+        assert column in above and column not in below

@@ -152,3 +152,16 @@ def test_exports_keep_spaces_and_name_one_file(spark, tmp_path):
     document = exports.write_stats_json(t, str(tmp_path), "s")
     with open(document, encoding="utf-8") as f:
         assert json.load(f)["summary"]["total_payments"] == 1
+
+
+def test_reload_empties_the_stores_it_counted(spark, sf001, tmp_path):
+    from paylane.plans import jobs
+    from paylane.sources.tables import read_table
+    got = {r.store: (r.rows_before, r.rows_after) for r in jobs.store_reload(spark, sf001, str(tmp_path)).collect()}
+    assert got == {"postgres": (read_table(spark, sf001, "payment_rows").count(), 0),
+                   "mongodb": (read_table(spark, sf001, "payment_docs").count(), 0),
+                   "redis": (read_table(spark, sf001, "kv_entries").select("key").distinct().count(), 0)}
+    layout = stores.StoreLayout(str(tmp_path / "stores"))
+    for path, name in ((layout.relational, "payment_rows"), (layout.documents, "payment_docs"), (layout.key_value, "kv_entries")):
+        left = spark.read.parquet(path)
+        assert left.count() == 0 and left.columns == read_table(spark, sf001, name).columns
