@@ -9,9 +9,9 @@ group gives zeros.
 
 The work is two aggregations: quartiles, count and mean per group, then the
 whiskers as conditional minimum and maximum after joining the per-group
-fences back to the values.  The fence table has one row per group, so
-adaptive execution broadcasts it when its measured size is small and keeps a
-shuffle join (with skew splitting) when it is not.
+fences back to the values.  The fence table has one row per group and is
+counted first: up to ``BROADCAST_GROUPS`` rows it is broadcast and the values
+stay where they are; beyond that it is joined by a shuffle with skew splitting.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ from paylane.operators import ranks
 from paylane.sources.timings import MEASURE_COLUMNS
 
 WHISKER_IQR = 1.5
+#: Most groups whose fences are broadcast.
+BROADCAST_GROUPS = 100_000
 BOX_COLUMNS = ["n", "q1", "median", "q3", "lower_whisker", "upper_whisker", "mean"]
 
 
@@ -46,13 +48,18 @@ def fences(quarts: DataFrame, keys: list[str]) -> DataFrame:
                          (F.col("q3") + WHISKER_IQR * iqr).alias("high_fence"))
 
 
+def _fenced(values: DataFrame, quarts: DataFrame, keys: list[str]) -> DataFrame:
+    """Values with the fences of their group; ``quarts`` is a checkpointed table."""
+    limits = fences(quarts, keys)
+    return values.join(F.broadcast(limits) if quarts.count() <= BROADCAST_GROUPS else limits, keys)
+
+
 def box_stats(df: DataFrame, keys: list[str], value: str = "value") -> DataFrame:
     """Box statistics of ``value`` per group of ``keys`` (null keys dropped)."""
     values = df.filter(_not_null(keys)).select(*keys, value)
-    quarts = quartiles(values, keys, value)
+    quarts = quartiles(values, keys, value).checkpoint()
     v = F.col(value)
-    whiskers = (values.filter(v.isNotNull())
-                .join(fences(quarts, keys), keys)
+    whiskers = (_fenced(values.filter(v.isNotNull()), quarts, keys)
                 .groupBy(*keys)
                 .agg(F.min(F.when(v >= F.col("low_fence"), v)).alias("lower_whisker"),
                      F.max(F.when(v <= F.col("high_fence"), v)).alias("upper_whisker")))
@@ -72,7 +79,7 @@ def box_outliers(df: DataFrame, keys: list[str], value: str = "value") -> DataFr
     """
     values = df.filter(_not_null(keys)).select(*keys, value)
     v = F.col(value)
-    fenced = values.filter(v.isNotNull()).join(fences(quartiles(values, keys, value), keys), keys)
+    fenced = _fenced(values.filter(v.isNotNull()), quartiles(values, keys, value).checkpoint(), keys)
     side = F.when(v < F.col("low_fence"), F.lit("low")).when(v > F.col("high_fence"), F.lit("high"))
     return fenced.select(*keys, v.alias("value"), side.alias("side")).filter(F.col("side").isNotNull())
 

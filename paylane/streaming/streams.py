@@ -26,13 +26,15 @@ from paylane.sources import timings
 from paylane.sources.tables import TABLE_SCHEMAS, ensure_utc, table_path
 
 
+#: Files of one micro-batch, so that a backlog is worked off in batches of bounded size.
+FILES_PER_TRIGGER = 1_000
+
+
 def read_stream(spark: SparkSession, base_dir: str, name: str,
-                max_files_per_trigger: int | None = None) -> DataFrame:
+                max_files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """A file stream over one table with its explicit schema (in a UTC session)."""
     ensure_utc(spark)
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxFilesPerTrigger", max_files_per_trigger)
     path = table_path(base_dir, name)
     if _is_file(path):
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir)

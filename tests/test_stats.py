@@ -8,8 +8,10 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from paylane.operators import boxes, stats
+from paylane.session import settings as spark_settings
 
 
 def timings(spark, values, key="A"):
@@ -120,3 +122,20 @@ def test_approx_percentiles_within_rank_bound(spark, sf001):
             hi = min(n, math.ceil((p + 1) * n / 100))
             assert v[lo - 1] <= got <= v[hi - 1], (key, p, got)
         assert approx[key].n == n
+
+
+def test_box_fences_join_without_moving_values(spark):
+    df = spark.range(1000).select(F.when(F.col("id") % 3 > 0, "a").otherwise("b").alias("payment_type"),
+                                  F.when(F.col("id") == 7, 1e6).otherwise(F.col("id") % 10).cast("double").alias("value"))
+    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        out = boxes.box_outliers(df, ["payment_type"])
+        plan = out._jdf.queryExecution().executedPlan().toString()
+        assert [tuple(r) for r in out.collect()] == [("a", 1e6, "high")]
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
+def test_box_fences_of_many_groups_join_by_shuffle(spark, monkeypatch):
+    df = spark.range(1000).select((F.col("id") % 4).cast("string").alias("payment_type"), F.col("id").cast("double").alias("value"))
+    few = boxes.box_stats(df, ["payment_type"]).orderBy("payment_type").collect()
+    monkeypatch.setattr(boxes, "BROADCAST_GROUPS", 3)
+    assert boxes.box_stats(df, ["payment_type"]).orderBy("payment_type").collect() == few
