@@ -10,6 +10,8 @@ from paylane.session import Staging
 #: A sketch of 2**LG_K registers; its relative standard error is about 1.04 / sqrt(2**LG_K).
 LG_K = 10
 _ERROR = 1.04 / 2 ** (LG_K / 2)
+#: Lines of so many characters don't recur by chance, so fewer sites tell that they are boilerplate.
+LONG = 80
 #: Two texts agree on an end of their sorted word pairs if its SAMPLE hashes are the same: always for
 #: equal texts, for four pairs in five with one word in a hundred changed, hardly ever below a half in common.
 SAMPLE = 8
@@ -52,13 +54,14 @@ def _copied(found: DataFrame) -> DataFrame:
         F.col("agree") >= 2 * ALIKE * F.col("texts") * (F.col("texts") - 1)).select("h1", "h2")
 
 
-def remove_boilerplate(spark: SparkSession, docs: DataFrame, min_sites: int = 10,
+def remove_boilerplate(spark: SparkSession, docs: DataFrame, min_sites: int = 10, min_sites_long: int = 5,
                        id_col: str = "doc_id", text_col: str = "text", site_col: str = "source") -> DataFrame:
     """Remove lines that many distinct sites have around texts of their own from the texts of ``docs``.
 
     Returns all rows and columns of ``docs`` with the remaining text, and ``n_lines_removed``. Lines
     are equal if they are so without outer white space; lines without a word stay. A null site is no
-    site, a null text stays null. A line is spread if at least ``min_sites`` sites have it.
+    site, a null text stays null. A line is spread if at least ``min_sites`` sites have it, or
+    ``min_sites_long`` for a line of ``LONG`` characters.
 
     Each spread line is judged once, over all texts that hold it. If these are mostly copies of one
     another, it is part of a text that spread as a whole: it stays in every copy, edited ones
@@ -77,7 +80,7 @@ def remove_boilerplate(spark: SparkSession, docs: DataFrame, min_sites: int = 10
                         text.alias("text"), _ends(text).alias("ends"))
     lines = _lines(keyed)
     sites = F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(LG_K)))
-    wanted = F.lit(min_sites)
+    wanted = F.when(F.col("chars") >= LONG, min_sites_long).otherwise(min_sites)
     spread = staging.table("spread", lines.where("site is not null").groupBy("h1", "h2").agg(
         sites.alias("sites"), F.max("chars").alias("chars")).select("h1", "h2", "sites", wanted.alias("wanted")).where(
         F.col("sites") >= F.col("wanted") * (1 - 3 * _ERROR)).withColumn("sure", F.col("sites") > F.col("wanted") * (1 + 3 * _ERROR)))
