@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -14,10 +15,10 @@ from paylane.llm.components import connected_components
 from paylane.llm.words import common, shingles
 from paylane.session import Staging, settings
 
-#: A sketch keeps one byte of each of MINIMA minima, the first BANDS * ROWS of them in bands. Two
-#: documents of similarity 0.85 share no band with a probability below 3 in a million; at 0.5, one
-#: pair in seven becomes a candidate. All minima serve to verify candidates.
-BANDS, ROWS, MINIMA = 40, 8, 480
+#: A sketch keeps one byte of each of MINIMA minima, at most the first BANDED of them in bands. Two
+#: documents as similar as asked for share no band with a probability of at most MISS. All minima
+#: serve to verify candidates.
+MINIMA, BANDED, MISS = 480, 400, 3e-6
 #: Candidates whose sketches agree less than the threshold minus this margin are refuted unread.
 #: It is over five standard deviations of the estimate.
 MARGIN = 0.09
@@ -51,6 +52,7 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, percent: int = 8
     the first links leave apart, and no link between components is missed within a bucket.
     """
     staging = Staging(spark, "near_duplicates")
+    bands, rows = _banding(percent)
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     sketches = staging.table("sketches", docs.mapInArrow(
         lambda batches: _sketch(batches, width), "id long, n_shingles long, digest binary, sketch binary"))
@@ -62,8 +64,8 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, percent: int = 8
     distinct = staging.table("distinct", usable.join(repeated, "digest", "left").where("first is null or id = first").select(
         "id", "n_shingles", "sketch"))
 
-    banded = distinct.select("id", F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1))).alias("band"), "sketch").select(
-        "id", "band", F.expr(f"substring(sketch, band * {ROWS} + 1, {ROWS})").alias("key"))
+    banded = distinct.select("id", F.explode(F.sequence(F.lit(0), F.lit(bands - 1))).alias("band"), "sketch").select(
+        "id", "band", F.expr(f"substring(sketch, band * {rows} + 1, {rows})").alias("key"))
     hubs = banded.groupBy("band", "key").agg(F.min("id").alias("hub"), F.max("id").alias("last"),
                                              F.count("*").alias("size")).where("hub <> last").drop("last")
     buckets = staging.table("buckets", banded.join(hubs, ["band", "key"]))
@@ -92,6 +94,13 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, percent: int = 8
         F.coalesce(component == F.col("id"), F.lit(True)).alias("kept"))
 
 
+def _banding(percent: int) -> tuple[int, int]:
+    """Bands and rows per band for a similarity: the longest, most selective bands that miss few enough pairs."""
+    similarity = min(percent, 99) / 100
+    fits = [(math.ceil(math.log(MISS) / math.log1p(-similarity ** rows)), rows) for rows in range(1, 33)]
+    return max((f for f in fits if f[0] * f[1] <= BANDED), key=lambda f: f[1], default=(MINIMA, 1))
+
+
 def _sketch(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     import xxhash
 
@@ -158,6 +167,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int, width: int) ->
 def _apart(buckets: DataFrame, groups: DataFrame, distinct: DataFrame, percent: int) -> DataFrame:
     """Pairs of alike sketches that share a bucket but no component yet."""
     least = _least_agreement(percent)
+    bands, width = _banding(percent)
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -166,7 +176,7 @@ def _apart(buckets: DataFrame, groups: DataFrame, distinct: DataFrame, percent:
                 rows = cell.as_py()
                 ids, parts, sizes, sides = (np.array([r[k] for r in rows]) for k in ("id", "part", "n", "side"))
                 bytes_ = np.frombuffer(b"".join(r["sketch"] for r in rows), np.uint8).reshape(len(rows), -1)
-                keys = bytes_[:, :BANDS * ROWS].reshape(len(rows), BANDS, ROWS)
+                keys = bytes_[:, :bands * width].reshape(len(rows), bands, width)
                 for i in np.flatnonzero(sides == sides.min()):
                     # Within a block each pair once; between two blocks, rows of one side with the other's.
                     open_ = (parts != parts[i]) & ((ids > ids[i]) if sides.min() == sides.max() else (sides != sides[i]))
