@@ -27,10 +27,19 @@ def line_deduplication(spark: SparkSession, docs: DataFrame, base_dir: str) -> D
 
 
 def near_deduplication(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """One document of each group that shares at least 80 % of its word shingles."""
+    """One document of each group that shares at least 80 % of its word shingles.
+
+    Of rows that repeat an id and its text, and of equal texts without an id, one row stays.
+    """
+    staging = Staging(spark, "near_deduplication")
+    key = [F.col("doc_id"), F.xxhash64("text"), F.xxhash64(F.lit("text"), "text")]
+    # Few rows repeat, so only their texts are shuffled and compared.
+    repeated = staging.table("repeated", docs.groupBy(*(k.alias(f"k{i}") for i, k in enumerate(key))).count().where("count > 1"))
+    same = key[0].eqNullSafe(F.col("k0")) & (key[1] == F.col("k1")) & (key[2] == F.col("k2"))
+    docs = docs.join(repeated, same, "left_anti").union(docs.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"]))
     groups = near_duplicates.near_duplicate_groups(spark, docs, percent=80)
     # Staged, the ids that go have a known size, and a short list is broadcast instead of all texts shuffled.
-    gone = Staging(spark, "near_deduplication").table("gone", groups.where("not kept").select("doc_id"))
+    gone = staging.table("gone", groups.where("not kept").select("doc_id"))
     return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
 
 

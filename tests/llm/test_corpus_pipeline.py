@@ -23,3 +23,9 @@ def test_pipeline_packs_what_the_stages_keep(spark, sf0001):
     ids = {r.doc_id for r in packed.select("doc_id").distinct().collect()}
     given = {r.doc_id for r in spark.read.parquet(f"{sf0001}/documents.parquet").select("doc_id").collect()}
     assert ids and ids < given
+
+
+def test_repeated_rows_stay_once(spark, tmp_path):
+    rows = [(1, "one text", "en", "a", 8)] * 3 + [(1, "another text of it", "en", "a", 18)] + [(None, "no id", "en", "b", 5)] * 2
+    got = corpus_pipeline.near_deduplication(spark, spark.createDataFrame(rows, COLUMNS), str(tmp_path))
+    assert sorted(r.text for r in got.collect()) == ["another text of it", "no id", "one text"]
