@@ -11,7 +11,8 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paylane.llm import archives, line_dedup, mixing, near_duplicates, packing, quality, secrets, token_counts, url_filter, vector_links
+from paylane.llm import (archives, line_dedup, main_text, mixing, near_duplicates, packing, quality, secrets, token_counts, url_filter,
+                         vector_links)
 
 #: The date that archived pages carry; the page table has none.
 CRAWL_TIME = datetime(2026, 3, 2, tzinfo=timezone.utc)
@@ -78,3 +79,8 @@ def documents_without_boilerplate(spark: SparkSession, base_dir: str) -> DataFra
 def linked_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every embedding with its number of near-equal ones and their connected group."""
     return vector_links.link_vectors(spark, _table(spark, base_dir, "embeddings"))
+
+
+def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every page's main text without menus, adverts, comments and markup."""
+    return main_text.extract_main_text(_table(spark, base_dir, "pages")).select("page_id", "url", "text", "n_chars")
