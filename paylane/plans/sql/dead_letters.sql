@@ -9,7 +9,7 @@ WITH f AS (
 ), c AS (
     SELECT seq, body, d,
         CASE WHEN json_type(d -> 'type') = 'VARCHAR' THEN d ->> 'type' END AS t,
-        CASE WHEN json_type(d -> 'amount') IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'HUGEINT', 'BOOLEAN') THEN TRY_CAST(d ->> 'amount' AS DOUBLE)
+        CASE WHEN json_type(d -> 'amount') IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'HUGEINT') THEN TRY_CAST(d ->> 'amount' AS DOUBLE)
              WHEN json_type(d -> 'amount') = 'VARCHAR' AND (d ->> 'amount') IN ('NaN', '-NaN', 'Infinity', '-Infinity')
              THEN CAST(d ->> 'amount' AS DOUBLE) END AS amt
     FROM o
@@ -18,7 +18,7 @@ WITH f AS (
         CASE
             WHEN d IS NULL THEN 'body_json'
             WHEN t IN ('SWIFT', 'ACH', 'SEPA', 'WIRE', 'RTP') AND (d -> 'amount') IS NOT NULL
-                 AND NOT coalesce(json_type(d -> 'amount') IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'HUGEINT', 'BOOLEAN')
+                 AND NOT coalesce(json_type(d -> 'amount') IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'HUGEINT')
                                   OR (d ->> 'amount') IN ('NaN', '-NaN', 'Infinity', '-Infinity'), false)
                  THEN 'amount_invalid'
             WHEN t = 'CRYPTO' AND (d -> 'currency') IS NOT NULL AND json_type(d -> 'currency') <> 'VARCHAR'

@@ -44,7 +44,7 @@ WITH f AS (
         CASE WHEN coalesce(tt IN ('ACH'), false) THEN json_type(d -> 'sec_code') END AS k_sec_code,
         CASE WHEN coalesce(tt IN ('ACH'), false) THEN CASE WHEN json_type(d -> 'addenda_records') = 'ARRAY' AND coalesce(list_bool_and(list_transform(json_extract(d, '$.addenda_records[*]'), lambda e: json_type(e) IN ('VARCHAR', 'NULL'))), true) THEN list_transform(json_extract(d, '$.addenda_records[*]'), lambda e: e ->> '$') END END AS v_addenda_records,
         CASE WHEN coalesce(tt IN ('ACH'), false) THEN json_type(d -> 'addenda_records') END AS k_addenda_records,
-        CASE WHEN coalesce(tt IN ('ACH'), false) THEN CASE WHEN json_type(d -> 'batch_number') IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'HUGEINT') AND TRY_CAST((d ->> 'batch_number') AS DECIMAL(38,6)) = floor(TRY_CAST((d ->> 'batch_number') AS DECIMAL(38,6))) THEN TRY_CAST(TRY_CAST((d ->> 'batch_number') AS DECIMAL(38,6)) AS BIGINT) WHEN json_type(d -> 'batch_number') = 'VARCHAR' AND regexp_matches((d ->> 'batch_number'), '^\s*[+-]?\d+\s*$') THEN TRY_CAST(trim((d ->> 'batch_number')) AS BIGINT) END END AS v_batch_number,
+        CASE WHEN coalesce(tt IN ('ACH'), false) THEN CASE WHEN json_type(d -> 'batch_number') IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'HUGEINT') AND TRY_CAST((d ->> 'batch_number') AS DOUBLE) = floor(TRY_CAST((d ->> 'batch_number') AS DOUBLE)) THEN TRY_CAST(TRY_CAST((d ->> 'batch_number') AS DECIMAL(38,6)) AS BIGINT) WHEN json_type(d -> 'batch_number') = 'VARCHAR' AND regexp_matches((d ->> 'batch_number'), '^\s*[+-]?\d+\s*$') THEN TRY_CAST(trim((d ->> 'batch_number')) AS BIGINT) END END AS v_batch_number,
         CASE WHEN coalesce(tt IN ('ACH'), false) THEN json_type(d -> 'batch_number') END AS k_batch_number,
         CASE WHEN coalesce(tt IN ('ACH'), false) THEN CASE WHEN json_type(d -> 'company_entry_description') = 'VARCHAR' AND NOT starts_with((d ->> 'company_entry_description'), '__nf__') THEN (d ->> 'company_entry_description') END END AS v_company_entry_description,
         CASE WHEN coalesce(tt IN ('ACH'), false) THEN json_type(d -> 'company_entry_description') END AS k_company_entry_description,
@@ -80,13 +80,13 @@ WITH f AS (
         CASE WHEN coalesce(tt IN ('CRYPTO'), false) THEN json_type(d -> 'wallet_address') END AS k_wallet_address,
         CASE WHEN coalesce(tt IN ('CRYPTO'), false) THEN CASE WHEN json_type(d -> 'gas_fee') IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'HUGEINT') THEN TRY_CAST((d ->> 'gas_fee') AS DOUBLE) WHEN json_type(d -> 'gas_fee') = 'VARCHAR' AND starts_with((d ->> 'gas_fee'), '__nf__') THEN TRY_CAST(substr((d ->> 'gas_fee'), 7) AS DOUBLE) WHEN json_type(d -> 'gas_fee') = 'VARCHAR' AND (regexp_matches((d ->> 'gas_fee'), '^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$') OR regexp_matches((d ->> 'gas_fee'), '^\s*[+-]?(NaN|nan|Infinity|inf|infinity)\s*$')) THEN TRY_CAST(trim((d ->> 'gas_fee')) AS DOUBLE) END END AS v_gas_fee,
         CASE WHEN coalesce(tt IN ('CRYPTO'), false) THEN json_type(d -> 'gas_fee') END AS k_gas_fee,
-        CASE WHEN coalesce(tt IN ('CRYPTO'), false) THEN CASE WHEN json_type(d -> 'confirmation_blocks') IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'HUGEINT') AND TRY_CAST((d ->> 'confirmation_blocks') AS DECIMAL(38,6)) = floor(TRY_CAST((d ->> 'confirmation_blocks') AS DECIMAL(38,6))) THEN TRY_CAST(TRY_CAST((d ->> 'confirmation_blocks') AS DECIMAL(38,6)) AS BIGINT) WHEN json_type(d -> 'confirmation_blocks') = 'VARCHAR' AND regexp_matches((d ->> 'confirmation_blocks'), '^\s*[+-]?\d+\s*$') THEN TRY_CAST(trim((d ->> 'confirmation_blocks')) AS BIGINT) END END AS v_confirmation_blocks,
+        CASE WHEN coalesce(tt IN ('CRYPTO'), false) THEN CASE WHEN json_type(d -> 'confirmation_blocks') IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'HUGEINT') AND TRY_CAST((d ->> 'confirmation_blocks') AS DOUBLE) = floor(TRY_CAST((d ->> 'confirmation_blocks') AS DOUBLE)) THEN TRY_CAST(TRY_CAST((d ->> 'confirmation_blocks') AS DECIMAL(38,6)) AS BIGINT) WHEN json_type(d -> 'confirmation_blocks') = 'VARCHAR' AND regexp_matches((d ->> 'confirmation_blocks'), '^\s*[+-]?\d+\s*$') THEN TRY_CAST(trim((d ->> 'confirmation_blocks')) AS BIGINT) END END AS v_confirmation_blocks,
         CASE WHEN coalesce(tt IN ('CRYPTO'), false) THEN json_type(d -> 'confirmation_blocks') END AS k_confirmation_blocks,
         CASE WHEN coalesce(tt IN ('CARD'), false) THEN CASE WHEN json_type(d -> 'card_number') = 'VARCHAR' AND NOT starts_with((d ->> 'card_number'), '__nf__') THEN (d ->> 'card_number') END END AS v_card_number,
         CASE WHEN coalesce(tt IN ('CARD'), false) THEN json_type(d -> 'card_number') END AS k_card_number,
-        CASE WHEN coalesce(tt IN ('CARD'), false) THEN CASE WHEN json_type(d -> 'expiry_month') IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'HUGEINT') AND TRY_CAST((d ->> 'expiry_month') AS DECIMAL(38,6)) = floor(TRY_CAST((d ->> 'expiry_month') AS DECIMAL(38,6))) THEN TRY_CAST(TRY_CAST((d ->> 'expiry_month') AS DECIMAL(38,6)) AS BIGINT) WHEN json_type(d -> 'expiry_month') = 'VARCHAR' AND regexp_matches((d ->> 'expiry_month'), '^\s*[+-]?\d+\s*$') THEN TRY_CAST(trim((d ->> 'expiry_month')) AS BIGINT) END END AS v_expiry_month,
+        CASE WHEN coalesce(tt IN ('CARD'), false) THEN CASE WHEN json_type(d -> 'expiry_month') IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'HUGEINT') AND TRY_CAST((d ->> 'expiry_month') AS DOUBLE) = floor(TRY_CAST((d ->> 'expiry_month') AS DOUBLE)) THEN TRY_CAST(TRY_CAST((d ->> 'expiry_month') AS DECIMAL(38,6)) AS BIGINT) WHEN json_type(d -> 'expiry_month') = 'VARCHAR' AND regexp_matches((d ->> 'expiry_month'), '^\s*[+-]?\d+\s*$') THEN TRY_CAST(trim((d ->> 'expiry_month')) AS BIGINT) END END AS v_expiry_month,
         CASE WHEN coalesce(tt IN ('CARD'), false) THEN json_type(d -> 'expiry_month') END AS k_expiry_month,
-        CASE WHEN coalesce(tt IN ('CARD'), false) THEN CASE WHEN json_type(d -> 'expiry_year') IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'HUGEINT') AND TRY_CAST((d ->> 'expiry_year') AS DECIMAL(38,6)) = floor(TRY_CAST((d ->> 'expiry_year') AS DECIMAL(38,6))) THEN TRY_CAST(TRY_CAST((d ->> 'expiry_year') AS DECIMAL(38,6)) AS BIGINT) WHEN json_type(d -> 'expiry_year') = 'VARCHAR' AND regexp_matches((d ->> 'expiry_year'), '^\s*[+-]?\d+\s*$') THEN TRY_CAST(trim((d ->> 'expiry_year')) AS BIGINT) END END AS v_expiry_year,
+        CASE WHEN coalesce(tt IN ('CARD'), false) THEN CASE WHEN json_type(d -> 'expiry_year') IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'HUGEINT') AND TRY_CAST((d ->> 'expiry_year') AS DOUBLE) = floor(TRY_CAST((d ->> 'expiry_year') AS DOUBLE)) THEN TRY_CAST(TRY_CAST((d ->> 'expiry_year') AS DECIMAL(38,6)) AS BIGINT) WHEN json_type(d -> 'expiry_year') = 'VARCHAR' AND regexp_matches((d ->> 'expiry_year'), '^\s*[+-]?\d+\s*$') THEN TRY_CAST(trim((d ->> 'expiry_year')) AS BIGINT) END END AS v_expiry_year,
         CASE WHEN coalesce(tt IN ('CARD'), false) THEN json_type(d -> 'expiry_year') END AS k_expiry_year,
         CASE WHEN coalesce(tt IN ('CARD'), false) THEN CASE WHEN json_type(d -> 'cvv') = 'VARCHAR' AND NOT starts_with((d ->> 'cvv'), '__nf__') THEN (d ->> 'cvv') END END AS v_cvv,
         CASE WHEN coalesce(tt IN ('CARD'), false) THEN json_type(d -> 'cvv') END AS k_cvv,

@@ -108,10 +108,10 @@ class Staging:
             delete_path(self.spark, f"{self.path}/{name}")
 
 
-def write_single_json(row: DataFrame, path: str) -> str:
-    """Write a DataFrame of one row as one new JSON file at ``path``."""
-    spark, parts = row.sparkSession, f"{path}.parts-{uuid.uuid4().hex}"
-    row.coalesce(1).write.json(parts)
+def write_single_file(rows: DataFrame, path: str, file_format: str, **options: str) -> str:
+    """Write a DataFrame as one new file at ``path``; its rows stream through a single writer."""
+    spark, parts = rows.sparkSession, f"{path}.parts-{uuid.uuid4().hex}"
+    rows.coalesce(1).write.format(file_format).options(**options).save(parts)
     hadoop = spark._jvm.org.apache.hadoop.fs
     files = hadoop.Path(parts).getFileSystem(spark._jsc.hadoopConfiguration())
     part = next(f.getPath() for f in files.listStatus(hadoop.Path(parts)) if f.getPath().getName().startswith("part-"))

@@ -1,9 +1,7 @@
 """Exports named by run stamp: timing rows as CSV, statistics as one JSON document.
 
-Timing rows are written by all tasks in parallel, so ``performance_data_<stamp>.csv``
-is a folder of part files, which any Spark or Hadoop reader opens as one file.
-The statistics document is a single small row, and
-``performance_stats_<stamp>.json`` is one file.
+Both ``performance_data_<stamp>.csv`` and ``performance_stats_<stamp>.json`` are single files, for
+tools that read no folders. One task writes each, row by row.
 """
 
 from __future__ import annotations
@@ -16,7 +14,7 @@ from pyspark.sql import types as T
 
 from paylane.functions.columns import nan_to_null
 from paylane.operators import stats
-from paylane.session import write_single_json
+from paylane.session import write_single_file
 
 STAMP_FORMAT = "%Y%m%d_%H%M%S"
 TIMING_CSV_COLUMNS = ["payment_type", "router_type", "database", "db_persistence_time_ms",
@@ -31,17 +29,21 @@ def run_stamp(when: dt.datetime | None = None) -> str:
 
 
 def write_timings_csv(processor_rows: DataFrame, out_dir: str, stamp: str) -> str:
-    """Write processor timing rows as CSV with a header; NaN and null as empty fields."""
+    """Write processor timing rows as one CSV file with a header; NaN and null as empty fields.
+
+    Empty text is quoted, so it isn't taken for null.
+    """
     path = f"{out_dir.rstrip('/')}/performance_data_{stamp}.csv"
     rows = processor_rows.select(*[nan_to_null(F.col(c)).alias(c) if c.endswith("_ms") else F.col(c)
                                    for c in TIMING_CSV_COLUMNS])
-    (rows.write.mode("overwrite").option("header", True).option("ignoreLeadingWhiteSpace", False)
-     .option("ignoreTrailingWhiteSpace", False).csv(path))
-    return path
+    return write_single_file(rows, path, "csv", header="true", escape='"', emptyValue='""',
+                             ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
 
 
 def read_timings_csv(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(TIMING_CSV_SCHEMA).option("header", True).csv(path)
+    # Fields without quotes and text become this value, and then null; quoted empty ones stay.
+    missing = "\x00"
+    return spark.read.schema(TIMING_CSV_SCHEMA).options(header="true", multiLine="true", escape='"', nullValue=missing).csv(path)
 
 
 # Statistic names of each section of the statistics document.
@@ -85,7 +87,7 @@ def write_stats_json(t: DataFrame, out_dir: str, stamp: str) -> str:
         _stat_map("by_payment_type").alias("by_payment_type"),
         _stat_map("by_database").alias("by_database"),
         F.lit(stamp).alias("timestamp"))
-    return write_single_json(doc, path)
+    return write_single_file(doc, path, "json")
 
 
 STATS_DOC_SCHEMA = T.StructType([

@@ -241,3 +241,17 @@ def test_only_whole_json_objects_count(spark, body):
     assert feed.parse_payments(rows).first().parsed == is_object(body)
     assert feed.normalize_created_at(rows, RUN).count() == int(is_object(body))
     assert ("body:json" in feed.ingest(rows, RUN).first().errors) != is_object(body)
+
+
+def test_integers_refuse_every_fraction(spark):
+    numbers = {"12.0000001": None, "12.0": 12, "12": 12, "9007199254740993": 9007199254740993, "1e2": 100, "1e300": None, "true": None}
+    bodies = [(i, f'{{"type": "ACH", "batch_number": {n}}}') for i, n in enumerate(numbers)]
+    rows = sorted(feed.parse_payments(spark.createDataFrame(bodies, "seq long, body string")).collect())
+    assert [r.batch_number for r in rows] == list(numbers.values())
+    assert [r.bad_fields for r in rows] == [[] if v is not None else ["batch_number:type"] for v in numbers.values()]
+
+
+def test_a_boolean_amount_fails_routing(spark):
+    bodies = [(i, f'{{"payment_id": "p", "type": "{t}", "amount": {a}}}') for i, (t, a) in enumerate([("ACH", "true"), ("ACH", "1"), ("CARD", "true")])]
+    from paylane.operators.messages import feed_dead_letters
+    assert [(r.seq, r.cause) for r in feed_dead_letters(spark.createDataFrame(bodies, "seq long, body string")).collect()] == [(0, "amount_invalid")]

@@ -59,7 +59,7 @@ def test_published_messages_read_back(spark, sf001, tmp_path):
     assert published.count() == routed.filter("topic IS NOT NULL").count()
     log = published.withColumn("kafka_partition", published.key.isNull().cast("int")).withColumn(
         "kafka_offset", published.key.isNull().cast("bigint"))
-    decoded = messages.read_messages(log, jobs.ALL_TOPICS)
+    decoded = messages.read_messages(log)
     assert decoded.filter("payment_id IS NULL AND NOT dead_letter").count() == 0
 
 

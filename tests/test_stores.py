@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
 
 from test_routing import payments
 
@@ -144,9 +145,11 @@ def test_documents_hold_the_first_write_of_each_id(spark, sf0001, tmp_path):
 
 
 def test_exports_keep_spaces_and_name_one_file(spark, tmp_path):
-    rows = spark.createDataFrame([("ach ", " card", "other", 1.0, None, 2.0)], exports.TIMING_CSV_SCHEMA)
-    path = exports.write_timings_csv(rows, str(tmp_path), "s")
-    assert exports.read_timings_csv(spark, path).collect() == rows.collect()
+    rows = spark.createDataFrame([("ach ", " card", "other", 1.0, None, 2.0), ("", None, 'a "b", \\"c', None, 0.1, 1e-300),
+                                  ("two\nlines", "and\r\nmore", "\\", 1.5, 2.5, None)], exports.TIMING_CSV_SCHEMA)
+    path = exports.write_timings_csv(rows.repartition(3), str(tmp_path), "s")
+    assert os.path.isfile(path)
+    assert sorted(exports.read_timings_csv(spark, path).collect(), key=str) == sorted(rows.collect(), key=str)
     t = spark.createDataFrame([("ACH", "r", "postgres", 1.0, 2.0, 3.0)],
                               "payment_type string, route string, database string, db_ms double, router_ms double, total_ms double")
     document = exports.write_stats_json(t, str(tmp_path), "s")
