@@ -72,16 +72,21 @@ def box_stats(df: DataFrame, keys: list[str], value: str = "value") -> DataFrame
           for c in ["q1", "median", "q3", "lower_whisker", "upper_whisker", "mean"]])
 
 
+def outlier_rows(df: DataFrame, keys: list[str], value: str = "value") -> DataFrame:
+    """Every row whose value lies strictly outside its group's whiskers, with its ``side``."""
+    rows = df.filter(_not_null(keys))
+    v = F.col(value)
+    fenced = _fenced(rows.filter(v.isNotNull()), quartiles(rows, keys, value).checkpoint(), keys)
+    side = F.when(v < F.col("low_fence"), F.lit("low")).when(v > F.col("high_fence"), F.lit("high"))
+    return fenced.select(*df.columns, side.alias("side")).filter(F.col("side").isNotNull())
+
+
 def box_outliers(df: DataFrame, keys: list[str], value: str = "value") -> DataFrame:
     """Every value strictly outside its group's whiskers, with its side.
 
     Duplicates are kept: one output row per qualifying input row.
     """
-    values = df.filter(_not_null(keys)).select(*keys, value)
-    v = F.col(value)
-    fenced = _fenced(values.filter(v.isNotNull()), quartiles(values, keys, value).checkpoint(), keys)
-    side = F.when(v < F.col("low_fence"), F.lit("low")).when(v > F.col("high_fence"), F.lit("high"))
-    return fenced.select(*keys, v.alias("value"), side.alias("side")).filter(F.col("side").isNotNull())
+    return outlier_rows(df.select(*keys, value), keys, value).withColumnRenamed(value, "value")
 
 
 def stack_measures(t: DataFrame, plan: list[tuple[str, str]]) -> DataFrame:

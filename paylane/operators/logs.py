@@ -128,3 +128,51 @@ def compare_store_latency(storage_log: DataFrame, routing_log: DataFrame) -> Dat
                    [F.count(F.lit(1)).alias("writes"), F.count_if(F.col("error").isNotNull()).alias("failed"),
                     F.avg("ok_ms").alias("mean_ms")],
                    [("p95_ms", "ok_ms", 95.0)])
+
+
+def hourly_totals(routing_log: DataFrame, storage_log: DataFrame) -> DataFrame:
+    """Total latency of each completed payment with the hour in which its routing started.
+
+    Of a payment's lines in one log, the one that starts first counts; of those, the one that ends first.
+    """
+    r = earliest_line(qualifying_routing(routing_log), ["started_at", "ended_at"])
+    s = earliest_line(qualifying_storage(storage_log), ["started_at", "ended_at"]).select(
+        "payment_id", F.col("started_at").alias("stored_from"), F.col("ended_at").alias("stored_at"))
+    total = millis_between(F.col("started_at"), F.col("ended_at")) + millis_between(F.col("stored_from"), F.col("stored_at"))
+    return r.join(s, "payment_id").select(F.date_trunc("hour", "started_at").alias("hour"), total.alias("total_ms"))
+
+
+def latency_trend(routing_log: DataFrame, storage_log: DataFrame) -> DataFrame:
+    """Per hour: payments completed, mean and exact 95th percentile of their total latency, and failed lines."""
+    from paylane.operators.stats import grouped
+    completed = grouped(hourly_totals(routing_log, storage_log), ["hour"],
+                        [F.count(F.lit(1)).alias("payments"), F.avg("total_ms").alias("avg_total_ms")], [("p95_total_ms", "total_ms", 95.0)])
+    failed = (routing_log.where(F.col("route_status") == "error").distinct().select("started_at")
+              .unionByName(storage_log.where(F.col("error").isNotNull()).distinct().select("started_at"))
+              .groupBy(F.date_trunc("hour", "started_at").alias("hour")).agg(F.count(F.lit(1)).alias("failures")))
+    return completed.join(failed, "hour", "full").select(
+        "hour", F.coalesce("payments", F.lit(0)).alias("payments"), "avg_total_ms", "p95_total_ms", F.coalesce("failures", F.lit(0)).alias("failures"))
+
+
+def latency_sketches(totals: DataFrame) -> DataFrame:
+    """Per hour, a small sketch of total latency; see :func:`sketched_percentiles`."""
+    return totals.groupBy("hour").agg(F.expr("kll_sketch_agg_double(total_ms)").alias("sketch"))
+
+
+def sketched_percentiles(sketches: DataFrame, ranks: list[float]) -> DataFrame:
+    """Approximate percentiles over any number of hours from their sketches, without reading the latencies again."""
+    wanted = ", ".join(f"double({r / 100})" for r in ranks)
+    return sketches.agg(F.expr("kll_merge_agg_double(sketch)").alias("sketch")).select(
+        F.expr(f"kll_sketch_get_quantile_double(sketch, array({wanted}))").alias("percentiles"))
+
+
+def store_write_outliers(storage_log: DataFrame) -> DataFrame:
+    """Successful writes outside the box-plot whiskers of their store, with their side.
+
+    Write times are compared in microseconds, so none moves over a limit by rounding.
+    """
+    from paylane.operators.boxes import outlier_rows
+    lines = storage_log.where(F.col("error").isNull()).select("payment_id", "database", "started_at", "ended_at").distinct()
+    micros = F.timestamp_diff("MICROSECOND", F.col("started_at"), F.col("ended_at")).cast("double")
+    return outlier_rows(lines.withColumn("micros", micros), ["database"], "micros").select(
+        "payment_id", "database", "started_at", "ended_at", (F.col("micros") / 1000).alias("write_ms"), "side")

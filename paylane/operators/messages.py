@@ -101,27 +101,31 @@ def outgoing_messages(payments: DataFrame, exclude: tuple[str, ...] = ()) -> Dat
                     wrapped.alias("value")))
 
 
-def feed_dead_letters(feed: DataFrame) -> DataFrame:
-    """Dead letters for raw feed messages that fail routing, one per failing row.
+def feed_cause() -> Column:
+    """Why a parsed feed row fails routing, or null.
 
     Causes, in order: ``body_json`` (not a JSON object); ``amount_invalid``
     (a thresholded type whose amount key holds null or a non-number);
     ``currency_invalid`` (crypto whose currency key holds null or a
     non-string); ``no_id`` (no payment_id key, unless a rejected RTP).
     """
-    p = parse_feed(feed)
     amount_invalid = F.col("amount_present") & ~F.col("amount_number")
     currency_invalid = F.col("currency_present") & ~F.col("currency_text")
     doc_type = F.col("type")
     doc_amount = F.when(F.col("amount_number"), F.col("amount"))
     cause = routing.error_cause(doc_type, doc_amount, F.col("id_present"),
                                 amount_invalid, currency_invalid)
-    cause = F.when(~F.col("parsed"), F.lit("body_json")).otherwise(cause)
+    return F.when(~F.col("parsed"), F.lit("body_json")).otherwise(cause)
+
+
+def feed_dead_letters(feed: DataFrame) -> DataFrame:
+    """Dead letters for raw feed messages that fail routing, one per failing row, for each :func:`feed_cause`."""
+    p = parse_feed(feed)
     raw_id = F.get_json_object(F.col("body"), "$.payment_id")
     key = (F.when(~F.col("id_present"), F.lit("unknown"))
            .otherwise(F.coalesce(F.col("payment_id"), raw_id)))
     original = F.when(F.col("parsed"), F.trim(F.col("body"))).otherwise(json_string(F.col("body")))
-    staged = p.withColumn("cause", cause)
+    staged = p.withColumn("cause", feed_cause())
     c = F.col("cause")
     return staged.select(keep_where(
         c.isNotNull(), F.col("seq"), key.alias("key"), F.lit(routing.ERROR_TOPIC).alias("topic"),

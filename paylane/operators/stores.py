@@ -223,11 +223,6 @@ def store_key_value(kv_log: DataFrame, writes: DataFrame) -> DataFrame:
             .select("key", "w.value", "w.source", "w.seq"))
 
 
-#: What the stores keep of a payment, besides its id.
-STORED_COLUMNS = ["type", "currency", "stored_amount", "stored_status", "stored_created_at", "stored_metadata",
-                  "stored_data", "document"]
-
-
 # --- whole stores ------------------------------------------------------------------
 
 def store_sizes(payment_rows: DataFrame, payment_docs: DataFrame, kv_log: DataFrame) -> DataFrame:
@@ -241,22 +236,29 @@ def store_sizes(payment_rows: DataFrame, payment_docs: DataFrame, kv_log: DataFr
     return counted.select("store", size.alias("entries"))
 
 
-def replicate(payments: DataFrame, payment_rows: DataFrame, payment_docs: DataFrame,
-              run_time: dt.datetime) -> DataFrame:
+def replicated_entries(payments: DataFrame, run_time: dt.datetime) -> DataFrame:
+    """The payment rows that the stores keep, with ``store``, when each payment is written to all three.
+
+    Per id the relational store keeps the first row that fits it, the document store the first and the
+    key-value store the last. Positions are compared first; then each kept row joins them, and only
+    kept rows are encoded.
+    """
+    rows = relational_values(with_row_id(payments.filter(F.col("payment_id").isNotNull())), run_time)
+    place = F.struct("seq", ROW_ID)
+    kept = rows.groupBy("payment_id").agg(
+        F.min(F.when(F.col("fits"), place)).alias(RELATIONAL), F.min(place).alias(DOCUMENT), F.max(place).alias(KEY_VALUE))
+    stores = F.filter(F.array(*[F.when(F.col(s) == place, F.lit(s)) for s in (RELATIONAL, DOCUMENT, KEY_VALUE)]), lambda s: s.isNotNull())
+    joined = rows.join(kept, "payment_id").withColumn("stores", stores).where(F.size("stores") > 0)
+    return joined.withColumn("document", payment_json()).withColumn("store", F.explode("stores")).drop("stores", ROW_ID, RELATIONAL, DOCUMENT, KEY_VALUE)
+
+
+def replicate(payments: DataFrame, payment_rows: DataFrame, payment_docs: DataFrame, run_time: dt.datetime) -> DataFrame:
     """New entries, with all stored values, when every payment is written to all three stores.
 
-    One aggregation per payment id picks the row that each store keeps: the first that fits the
-    relational store, the first document and the last key-value write. One anti-join drops ids the
-    first two hold already.
+    An anti-join drops ids that the relational and document stores hold already.
     """
-    rows = relational_values(payments.filter(F.col("payment_id").isNotNull()), run_time).withColumn(
-        "document", payment_json())
-    entry = F.struct("seq", *STORED_COLUMNS)
-    picked = rows.groupBy("payment_id").agg(
-        F.min(F.when(F.col("fits"), entry)).alias(RELATIONAL), F.min(entry).alias(DOCUMENT), F.max(entry).alias(KEY_VALUE))
-    winners = picked.select("payment_id", F.inline(F.array(*[
-        F.struct(F.lit(s).alias("store"), F.col(s).alias("entry")) for s in (RELATIONAL, DOCUMENT, KEY_VALUE)]))).where(
-        "entry is not null").select("store", "payment_id", "entry.*")
     held = (payment_rows.select(F.lit(RELATIONAL).alias("store"), "payment_id")
             .unionByName(payment_docs.select(F.lit(DOCUMENT).alias("store"), "payment_id")))
-    return winners.join(held, ["store", "payment_id"], "left_anti")
+    return replicated_entries(payments, run_time).join(held, ["store", "payment_id"], "left_anti").select(
+        "store", "payment_id", "seq", "type", "currency", "stored_amount", "stored_status", "stored_created_at", "stored_metadata",
+        "stored_data", "document")

@@ -13,9 +13,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paylane.operators import (audit, boxes, logs, messages, monitoring, routing, stats, stores,
+from paylane.operators import (audit, boxes, contents, logs, messages, monitoring, routing, stats, stores,
                                validation)
-from paylane.plans import ingest, processing, reports
+from paylane.plans import ingest, processing, recovery, reports
 from paylane.session import work_dir
 from paylane.sources import exports, feed, generate, sinks, timings, topics
 from paylane.sources.tables import read_table
@@ -623,3 +623,54 @@ def p95_by_type(spark: SparkSession, base_dir: str) -> DataFrame:
 def p95_by_database(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per database: rows, mean and 95th percentile of persistence latency (the per-store stats section)."""
     return persistence_latency_by_database(spark, base_dir)
+
+
+# --- store contents and recovery --------------------------------------------------------
+
+def _message_log(spark: SparkSession, base_dir: str, broker: str | None = None) -> DataFrame:
+    return topics.read_kafka(spark, broker, sorted({t for t in routing.ROUTE_TOPICS.values() if t})) if broker else read_table(spark, base_dir, "topic_messages")
+
+
+def unify_stores(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The stores' current contents as one written table of payments."""
+    out = out_dir or work_dir(spark, "unify_stores")
+    sinks.write_parquet(contents.unify_stores(*_stores(spark, base_dir)), f"{out}/stored_payments")
+    return spark.read.parquet(f"{out}/stored_payments")
+
+
+def compare_store_contents(spark: SparkSession, base_dir: str, run_time: dt.datetime = DEFAULT_RUN_TIME,
+                           out_dir: str | None = None) -> DataFrame:
+    """Write the payments to three empty stores and list those that these then hold differently."""
+    out = out_dir or work_dir(spark, "compare_store_contents")
+    sinks.write_parquet(stores.replicated_entries(_payments(spark, base_dir), run_time), f"{out}/entries")
+    entries = spark.read.parquet(f"{out}/entries")
+    processing.write_stores(entries, stores.StoreLayout(f"{out}/stores"), run_time)
+    return contents.compare_store_contents(entries)
+
+
+def audit_stored_payments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored payments with an amount, currency, status or type that no message published for them has."""
+    return contents.audit_stored_payments(_message_log(spark, base_dir), *_stores(spark, base_dir))
+
+
+def restore_missing_payments(spark: SparkSession, base_dir: str, run_time: dt.datetime = DEFAULT_RUN_TIME, out_dir: str | None = None,
+                             broker: str | None = None, database: str | None = None) -> DataFrame:
+    """Store payments that were published but reached no store, from the message log or a broker's topics."""
+    layout = stores.StoreLayout(f"{out_dir or work_dir(spark, 'restore_missing_payments')}/stores")
+    return recovery.restore_missing_payments(spark, _message_log(spark, base_dir, broker), *_stores(spark, base_dir), layout, run_time, database)
+
+
+def retry_dead_letters(spark: SparkSession, base_dir: str, run_time: dt.datetime = DEFAULT_RUN_TIME, out_dir: str | None = None,
+                       broker: str | None = None) -> DataFrame:
+    """Type, validate, route and publish dead letters of the feed that are valid after all."""
+    return recovery.retry_dead_letters(spark, _feed(spark, base_dir), out_dir or work_dir(spark, "retry_dead_letters"), run_time, broker)
+
+
+def latency_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per hour: payments completed, mean and 95th percentile of total latency, and failures."""
+    return logs.latency_trend(*_logs(spark, base_dir))
+
+
+def store_write_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Storage writes outside the box-plot whiskers of their store."""
+    return logs.store_write_outliers(read_table(spark, base_dir, "storage_log"))

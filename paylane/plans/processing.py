@@ -73,8 +73,13 @@ def label_outcomes(payments: DataFrame, payment_rows: DataFrame, payment_docs: D
     the same store, are refused.  The key-value store takes every write.
     JSON is made after the key join, so its shuffle carries plain columns only.
     """
-    decided = stores.first_write_wins(decide_routes(stores.with_row_id(payments), run_time),
-                                      held_keys(payment_rows, payment_docs),
+    return label_against(payments, held_keys(payment_rows, payment_docs), run_time, exclude)
+
+
+def label_against(payments: DataFrame, held: DataFrame | None, run_time: dt.datetime,
+                  exclude: tuple[str, ...] = ()) -> DataFrame:
+    """:func:`label_outcomes` against ``(store, payment_id)`` keys held; None compares the batch's rows only."""
+    decided = stores.first_write_wins(decide_routes(stores.with_row_id(payments), run_time), held,
                                       ["store", "payment_id"], candidate=F.col("candidate"))
     return encode_outcomes(decided, run_time, exclude)
 
@@ -102,15 +107,29 @@ def write_stores(stored: DataFrame, layout: stores.StoreLayout, written_at: dt.d
     Key-value writes take positions after ``kv_after``, in the order of their seq, so that the log's
     last write of a key is the newest.
     """
-    (stored.filter(F.col("store") == F.lit(stores.RELATIONAL))
-     .select("payment_id", "type", F.col("stored_amount").alias("amount"), "currency",
-             F.col("stored_status").alias("status"), F.col("stored_created_at").alias("created_at"),
-             F.col("stored_metadata").alias("metadata"), F.col("stored_data").alias("data"))
-     .write.mode(mode).parquet(layout.relational + suffix))
+    write_first_stores(stored, layout, mode, suffix)
+    write_key_value(stored, layout, written_at, mode, suffix, kv_after)
+
+
+def relational_rows(stored: DataFrame) -> DataFrame:
+    """The relational store's columns of the accepted rows that go there."""
+    return stored.filter(F.col("store") == F.lit(stores.RELATIONAL)).select(
+        "payment_id", "type", F.col("stored_amount").alias("amount"), "currency", F.col("stored_status").alias("status"),
+        F.col("stored_created_at").alias("created_at"), F.col("stored_metadata").alias("metadata"), F.col("stored_data").alias("data"))
+
+
+def write_first_stores(stored: DataFrame, layout: stores.StoreLayout, mode: str = "append", suffix: str = "") -> None:
+    """Write accepted rows of the two stores that keep the first write of an id."""
+    relational_rows(stored).write.mode(mode).parquet(layout.relational + suffix)
     object_id = F.substring(F.sha2(F.concat_ws("|", F.col("payment_id"), F.col("seq").cast("string")), 256), 1, 24)
     (stored.filter(F.col("store") == F.lit(stores.DOCUMENT))
      .select("payment_id", "type", F.col("document").alias("doc"), object_id.alias("object_id"))
      .write.mode(mode).parquet(layout.documents + suffix))
+
+
+def write_key_value(stored: DataFrame, layout: stores.StoreLayout, written_at: dt.datetime, mode: str = "append",
+                    suffix: str = "", kv_after: int = -1) -> None:
+    """Append the rows of the key-value store to its log, after position ``kv_after``."""
     (stored.filter((F.col("store") == F.lit(stores.KEY_VALUE)) & F.col("payment_id").isNotNull())
      .select(F.concat(F.lit(stores.KEY_PREFIX), F.col("payment_id")).alias("key"),
              F.col("document").alias("value"), (F.col("seq") + (kv_after + 1)).alias("seq"),

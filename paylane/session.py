@@ -121,6 +121,20 @@ def write_single_file(rows: DataFrame, path: str, file_format: str, **options: s
     return path
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists on the file system that its path belongs to."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
+def list_folder(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder; none if it doesn't exist."""
+    if not path_exists(spark, path):
+        return []
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return [f.getPath().getName() for f in target.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(target)]
+
+
 def delete_path(spark: SparkSession, path: str) -> None:
     """Delete a file or folder through the file system that holds it."""
     target = spark._jvm.org.apache.hadoop.fs.Path(path)

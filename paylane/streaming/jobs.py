@@ -69,3 +69,28 @@ def stream_hourly_route_volume(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hourly route volume in event time over the payment stream."""
     out, ck = _dirs(spark, "stream_hourly_route_volume")
     return streams.stream_hourly_route_volume(spark, streams.read_stream(spark, base_dir, "payments"), out, ck)
+
+
+def process_payment_feed(spark: SparkSession, base_dir: str, run_time: dt.datetime = DEFAULT_RUN_TIME,
+                         broker: str | None = None, database: str | None = None) -> DataFrame:
+    """The raw feed taken through validation, routing, publishing and storing as it arrives.
+
+    ``broker`` (bootstrap servers) is read from instead of the feed table, and gets the messages.
+    """
+    out, ck = _dirs(spark, "process_payment_feed")
+    messages = streams.read_feed_topic(spark, broker) if broker else streams.read_stream(spark, base_dir, "payment_feed")
+    return streams.process_payment_feed(spark, messages, *(read_table(spark, base_dir, t) for t in ("payment_rows", "payment_docs", "kv_entries")),
+                                        out, ck, run_time, broker, database)
+
+
+def stream_key_value_state(spark: SparkSession, base_dir: str, run_time: dt.datetime = DEFAULT_RUN_TIME) -> DataFrame:
+    """Current value of every key of the key-value store after the payment stream."""
+    out, ck = _dirs(spark, "stream_key_value_state")
+    return streams.stream_key_value_state(spark, streams.read_stream(spark, base_dir, "payments"),
+                                          read_table(spark, base_dir, "kv_entries"), out, ck, run_time)
+
+
+def stream_payment_progress(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each payment's state and total latency while the routing and storage logs stream in."""
+    out, ck = _dirs(spark, "stream_payment_progress")
+    return streams.stream_payment_progress(spark, *(streams.read_stream(spark, base_dir, t) for t in ("routing_log", "storage_log")), out, ck)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import glob
+import json
 import os
 import shutil
 
@@ -149,7 +150,8 @@ def test_payment_stream_matches_batch_and_survives_replay(spark, sf001, tmp_path
     docs_held = read_table(spark, sf001, "payment_docs")
     feed_in(files, folder, 2)
     streams.stream_payments(spark, stream_of(spark, folder, "payments"), rows_held, docs_held, out, ck, RUN)
-    drop_last_commit(ck)
+    drop_last_commit(f"{ck}/batches")
+    drop_last_commit(f"{ck}/keys")
     feed_in(files, folder, 4)
     got = streams.stream_payments(spark, stream_of(spark, folder, "payments"), rows_held, docs_held,
                                   out, ck, RUN)
@@ -172,3 +174,83 @@ def test_payment_stream_matches_batch_and_survives_replay(spark, sf001, tmp_path
     for r in batch.filter("store = 'redis'").collect():
         last[r.payment_id] = max(last.get(r.payment_id, -1), r.seq)
     assert {r.key[len("payment:"):]: r.seq for r in kv} == last
+
+
+def test_later_batches_read_no_earlier_keys(spark, sf0001, tmp_path):
+    """The keyed stream reads each offered id once, those held before the stream included."""
+    files = split_table(spark, sf0001, "payments", tmp_path, parts=6)
+    folder, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
+    held = [read_table(spark, sf0001, t) for t in ("payment_rows", "payment_docs")]
+    for upto in (1, 3, 6):
+        feed_in(files, folder, upto)
+        streams.stream_payments(spark, stream_of(spark, folder, "payments"), *held, out, ck, RUN)
+    read = [json.loads(line)["path"] for log in glob.glob(f"{ck}/keys/sources/0/[0-9]*") for line in open(log).read().splitlines()[1:]]
+    assert len(read) == len(set(read))
+    offered = spark.read.parquet(f"{out}/keys/offered")
+    assert {f"batch={r.batch}" for r in offered.select("batch").distinct().collect()} <= {os.path.basename(os.path.dirname(p)) for p in read}
+
+
+def test_key_value_stream_matches_batch_for_any_split(spark, sf0001, tmp_path):
+    files = split_table(spark, sf0001, "payments", tmp_path, parts=9)[::-1]  # the newest payments come first
+    folder, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
+    log = read_table(spark, sf0001, "kv_entries")
+    feed_in(files, folder, 4)
+    streams.stream_key_value_state(spark, stream_of(spark, folder, "payments"), log, out, ck, RUN)
+    drop_last_commit(ck)
+    feed_in(files, folder, 9)
+    got = streams.stream_key_value_state(spark, stream_of(spark, folder, "payments"), log, out, ck, RUN)
+    batch = jobs.store_key_value(spark, sf0001, out_dir=str(tmp_path / "batch"))
+    assert got.columns == batch.columns
+    assert rows_of([tuple(r) for r in got.collect()]) == rows_of([tuple(r) for r in batch.collect()])
+
+
+def test_payment_progress_follows_both_logs(spark, sf001, tmp_path):
+    folders = {}
+    files = {t: split_table(spark, sf001, t, tmp_path, parts=3) for t in ("routing_log", "storage_log")}
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+
+    def run(upto):
+        for t, some in files.items():
+            folders[t] = str(tmp_path / f"in-{t}")
+            feed_in(some, folders[t], upto[t])
+        return streams.stream_payment_progress(spark, *(stream_of(spark, folders[t], t) for t in files), out, ck)
+
+    early = {r.payment_id: r.state for r in run({"routing_log": 2, "storage_log": 1}).collect()}
+    drop_last_commit(ck)
+    got = {r.payment_id: r for r in run({"routing_log": 3, "storage_log": 3}).collect()}
+    routed, written = (read_table(spark, sf001, t).collect() for t in files)
+    totals = {r.payment_id: r.total_ms for r in jobs.build_timings_from_logs(spark, sf001).collect()}
+    refused, failed = {r.payment_id for r in routed if r.route_status == "error"}, {r.payment_id for r in written if r.error is not None}
+    assert got.keys() == {r.payment_id for r in routed + written}
+    last = {}
+    for r in routed + written:
+        last[r.payment_id] = max(t for t in (r.started_at, r.ended_at, last.get(r.payment_id)) if t)
+    for payment, r in got.items():
+        state = "completed" if payment in totals else "routing_failed" if payment in refused else "storage_failed" if payment in failed else "open"
+        assert (r.state, r.last_seen) == (state, last[payment])
+        assert r.total_ms == totals.get(payment)
+    assert any(state == "open" and got[payment].state == "completed" for payment, state in early.items())
+
+
+def test_feed_goes_through_the_whole_system(spark, sf001, tmp_path):
+    files = split_table(spark, sf001, "payment_feed", tmp_path, parts=3)
+    folder, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
+    held = [read_table(spark, sf001, t) for t in ("payment_rows", "payment_docs", "kv_entries")]
+    for upto in (2, 3):
+        feed_in(files, folder, upto)
+        got = streams.process_payment_feed(spark, stream_of(spark, folder, "payment_feed"), *held, out, ck, RUN)
+        if upto == 2:
+            drop_last_commit(f"{ck}/batches")
+    got = got.collect()
+    checked = {r.seq: r for r in jobs.ingest_payment_feed(spark, sf001, out_dir=str(tmp_path / "batch")).collect()}
+    assert len(got) == len(checked) and {r.seq: (r.payment_id, r.errors) for r in got} == {s: (r.payment_id, r.errors) for s, r in checked.items()}
+    assert all(r.route is r.store is r.stored is None for r in got if r.errors)
+    valid = [r for r in got if not r.errors]
+    taken = {("postgres", r.payment_id) for r in held[0].collect()} | {("mongodb", r.payment_id) for r in held[1].collect()}
+    first = [(r.store, r.payment_id) for r in valid if r.stored and r.store != "redis"]
+    assert len(first) == len(set(first)) and not taken & set(first)
+    assert {(r.store, r.payment_id) for r in valid if r.store_error == "duplicate"} <= taken | set(first)
+    assert all(r.stored for r in valid if r.store == "redis")
+    layout = [spark.read.parquet(f"{out}/stores/{t}").count() for t in ("payment_rows", "payment_docs", "kv_entries")]
+    assert layout == [sum(r.stored and r.store == s for r in valid) for s in ("postgres", "mongodb", "redis")]
+    assert spark.read.parquet(f"{out}/topics").count() == sum(r.topic is not None for r in valid)
