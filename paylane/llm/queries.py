@@ -68,11 +68,11 @@ def mixed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def judged_urls(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every page's host and path with the rule that decides on it, and the verdict."""
     return url_filter.judge_urls(spark, _table(spark, base_dir, "pages").select("page_id", "url")).select(
-        "page_id", "host", "path", "rule", "verdict")
+        "page_id", "host", "path", "rule", "verdict", "word")
 
 
 def documents_without_boilerplate(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every document without the lines that ten or more sources have."""
+    """Every document without the lines that five or more sources have around texts of their own."""
     return line_dedup.remove_boilerplate(spark, _table(spark, base_dir, "documents")).select("doc_id", "text", "n_lines_removed")
 
 

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paylane.llm.names import free_name
 from paylane.session import Staging
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -36,13 +37,16 @@ def site_rule(verdict: str, host: str, path: str) -> UrlRule:
 
 def word_rule(verdict: str, word: str) -> UrlRule:
     """A rule for a word anywhere in host or path. It ranks below all site rules."""
-    return UrlRule(f"*{word}*", verdict, rf"(?i)(?:^|[^a-z0-9]){re.escape(word)}(?:[^a-z0-9]|$)", (f"/{word}/",), 0)
+    return UrlRule(word, verdict, rf"(?i)(?:^|[^a-z0-9]){re.escape(word)}(?:[^a-z0-9]|$)", (f"/{word}/",), 0)
 
 
 SITE_RULES = (site_rule("allow", "org", "/"), site_rule("block", "example.org", "/es/"),
               site_rule("block", "example.org", "/en/1"), site_rule("allow", "com", "/fr/"), site_rule("block", "com", "/de/"))
-#: Words of sites that sell pills, bets or adult content.
-WORD_RULES = tuple(word_rule("block", w) for w in ("casino", "cheap-pills", "porn", "poker", "viagra", "xxx"))
+#: Words of sites that sell adult content, bets, pills, pirated goods or quick money.
+WORD_RULES = tuple(word_rule("block", w) for w in """
+    adult-video betting bingo camgirls casino cheap-pills cialis crack-download escort-service essay-writing fake-watches free-spins
+    gambling get-rich hookup jackpot keygen levitra nude nudes online-pharmacy payday-loan poker porn porno replica-watches roulette
+    sex-cam slots sportsbook torrent viagra warez xanax xxx""".split())
 
 
 def host_of(url: Column) -> Column:
@@ -61,18 +65,19 @@ def _tokens(text: Column) -> Column:
 
 def judge_urls(spark: SparkSession, pages: DataFrame, rules: tuple[UrlRule, ...] = SITE_RULES + WORD_RULES,
                default: str = "allow", url_col: str = "url") -> DataFrame:
-    """All columns of ``pages`` with ``host``, ``path``, ``rule`` and ``verdict``.
+    """All columns of ``pages`` with ``host``, ``path``, ``rule``, ``verdict`` and ``word``.
 
     The fitting rule of the highest rank decides; of equal ranks, a blocking one, then the first by
-    name. A URL that no rule fits gets a null rule and the ``default`` verdict; so does a null URL or
-    one without ``://``, whose host and path are empty. Given columns with these four names are
-    replaced.
+    name. ``rule`` names a site rule that decides, ``word`` the word of a word rule that does. A URL that
+    no rule fits has neither and gets the ``default`` verdict; so does a null URL or one without
+    ``://``, whose host and path are empty. Given columns with these five names are replaced.
 
     Each distinct address is judged once. A rule is filed under the one of its literal tokens that
     is rarest among all addresses, or under the empty token, which every address fetches, if it has
     none. An address fetches the rules filed under its tokens; only these run as expressions.
     """
-    made = ("host", "path", "rule", "verdict")
+    made = ("host", "path", "rule", "verdict", "word")
+    best_rule = free_name(pages.columns, "url_best")
     if url_col in made:
         raise ValueError("the URL column needs another name than the result's columns")
     staging = Staging(spark, "url_rules")
@@ -91,7 +96,8 @@ def judge_urls(spark: SparkSession, pages: DataFrame, rules: tuple[UrlRule, ...]
 
     fits = tokens.join(filed, "token").where(F.expr("concat(host, path) rlike pattern"))
     best = fits.groupBy("host", "path").agg(F.min(F.struct(
-        (-F.col("rank")).alias("order"), (F.col("verdict") != "block").alias("mild"), "rule", "verdict")).alias("url_best"))
+        (-F.col("rank")).alias("order"), (F.col("verdict") != "block").alias("mild"), "rank", "rule", "verdict")).alias(best_rule))
     return named.join(best, ["host", "path"], "left").select(
-        *(F.col(f"`{c}`") for c in named.columns), F.col("url_best.rule").alias("rule"),
-        F.coalesce("url_best.verdict", F.lit(default)).alias("verdict"))
+        *(F.col(f"`{c}`") for c in named.columns), F.when(F.col(best_rule)["rank"] > 0, F.col(best_rule)["rule"]).alias("rule"),
+        F.coalesce(F.col(best_rule)["verdict"], F.lit(default)).alias("verdict"),
+        F.when(F.col(best_rule)["rank"] == 0, F.col(best_rule)["rule"]).alias("word"))

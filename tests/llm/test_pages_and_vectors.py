@@ -76,10 +76,23 @@ def test_url_verdicts(spark, sf001):
             assert (r.rule, r.verdict) == (rule, verdict)
         else:
             bad = any(w in f"{host}{path}" for w in ("a-casino-b", "cheap-pills"))
-            assert r.verdict == ("block" if bad else "allow") and (r.rule is not None) == bad
+            assert r.rule is None and r.verdict == ("block" if bad else "allow") and (r.word is not None) == bad
     assert url_filter.judge_urls(spark, df.limit(0)).count() == 0
 
 
+def test_thousands_of_url_rules(spark):
+    """Most URLs fetch few rules; a clashing column name is no trouble."""
+    rules = tuple(url_filter.word_rule("block", f"bad{i}") for i in range(3000)) + tuple(url_filter.site_rule("allow", f"h{i}.org", "/ok") for i in range(2000))
+    urls = [(f"http://h{i}.org/{p}/bad{i}", "x") for i in range(0, 4000, 7) for p in ("ok", "no")]
+    got = url_filter.judge_urls(spark, spark.createDataFrame(urls, "url string, url_best string"), rules).collect()
+    assert len(got) == len(urls)
+    for r in got:
+        i, listed = int(r.host[1:-4]), r.path.startswith("/ok")
+        allowed = i < 2000 and listed
+        assert (r.rule, r.word, r.verdict, r.url_best) == (
+            f"h{i}.org/ok" if allowed else None, None if allowed or i >= 3000 else f"bad{i}", "block" if i < 3000 and not allowed else "allow", "x")
+
+
 def vectors():
     draw = np.random.default_rng(5)
     points = draw.normal(size=(900, 12))
