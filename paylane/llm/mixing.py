@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paylane.llm.names import free_name
 from paylane.session import Staging
 
 #: The most that one source, language or topic keeps of all tokens. A larger share is cut down to
@@ -94,11 +95,12 @@ def mix_documents(spark: SparkSession, docs: DataFrame, most: dict[str, float] =
     weighted = rake(staging, cells, targets, tuple(most))
     top = weighted.where("tokens > 0").agg(F.max("factor")).first()[0] or 1.0
     # One row per cell; staged, its size is known and Spark broadcasts it if it is small.
+    cell = {d: free_name(docs.columns, f"cell_{d}") for d in most}
     chances = staging.table("chances", weighted.select(
-        *(F.col(d).alias(f"cell_{d}") for d in most), F.least(F.col("factor") / top, F.lit(1.0)).alias("probability")))
+        *(F.col(d).alias(cell[d]) for d in most), F.least(F.col("factor") / top, F.lit(1.0)).alias("probability")))
     same = F.lit(True)
     for d in most:
-        same &= F.col(d).cast("string").eqNullSafe(F.col(f"cell_{d}"))
+        same &= F.col(d).cast("string").eqNullSafe(F.col(cell[d]))
     draw = F.pmod(F.xxhash64(F.lit(seed), F.col(id_col), text), F.lit(2**52)) / 2.0**52
     return marked.join(chances, same).withColumn("chosen", draw < F.col("probability")).select(
         *(F.col(f"`{c}`") for c in marked.columns), "probability", "chosen")

@@ -165,7 +165,11 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int, width: int) ->
 
 
 def _apart(buckets: DataFrame, groups: DataFrame, distinct: DataFrame, percent: int) -> DataFrame:
-    """Pairs of alike sketches that share a bucket but no component yet."""
+    """Pairs of alike sketches that share a bucket but no component yet.
+
+    Documents of a bucket's largest component have nothing to find among themselves. So only the others
+    visit the whole bucket, block by block: one outsider costs one comparison per document.
+    """
     least = _least_agreement(percent)
     bands, width = _banding(percent)
 
@@ -174,12 +178,12 @@ def _apart(buckets: DataFrame, groups: DataFrame, distinct: DataFrame, percent:
             a, b = [], []
             for band, cell in zip(batch["band"].to_pylist(), batch["members"]):
                 rows = cell.as_py()
-                ids, parts, sizes, sides = (np.array([r[k] for r in rows]) for k in ("id", "part", "n", "side"))
+                ids, parts, sizes, visits, outside = (np.array([r[k] for r in rows]) for k in ("id", "part", "n", "visits", "outside"))
                 bytes_ = np.frombuffer(b"".join(r["sketch"] for r in rows), np.uint8).reshape(len(rows), -1)
                 keys = bytes_[:, :bands * width].reshape(len(rows), bands, width)
-                for i in np.flatnonzero(sides == sides.min()):
-                    # Within a block each pair once; between two blocks, rows of one side with the other's.
-                    open_ = (parts != parts[i]) & ((ids > ids[i]) if sides.min() == sides.max() else (sides != sides[i]))
+                for i in np.flatnonzero(visits):
+                    # Two outsiders visit one another; the pair counts once.
+                    open_ = ~visits & (parts != parts[i]) & (~outside | (ids > ids[i]))
                     open_ &= 100 * np.minimum(sizes, sizes[i]) >= percent * np.maximum(sizes, sizes[i])
                     at = np.flatnonzero(open_)
                     at = at[(bytes_[at] == bytes_[i]).sum(axis=1) >= least]
@@ -191,13 +195,21 @@ def _apart(buckets: DataFrame, groups: DataFrame, distinct: DataFrame, percent:
 
     members = buckets.join(groups, F.col("id") == F.col("node"), "left").select(
         "band", "key", "size", "id", F.coalesce("component", "id").alias("part"))
-    split = members.groupBy("band", "key").agg(F.min("part").alias("low"), F.max("part").alias("high")).where(
-        "low <> high").select("band", "key")
-    left = members.join(split, ["band", "key"]).withColumn("blocks", F.ceil(F.col("size") / BLOCK).cast("int")).withColumn(
-        "side", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
-    # Each document goes to every pair of blocks that its own block belongs to.
-    cells = left.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).join(
+    parts = members.groupBy("band", "key", "size", "part").agg(F.count("*").alias("held"))
+    split = parts.groupBy("band", "key", "size").agg(F.max(F.struct("held", "part")).alias("most")).where("most.held < size").select(
+        "band", "key", F.col("most.part").alias("main"), F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks"),
+        F.ceil((F.col("size") - F.col("most.held")) / BLOCK).cast("int").alias("visitors"))
+    left = members.join(split, ["band", "key"]).withColumn("outside", F.col("part") != F.col("main"))
+
+    def dealt(rows: DataFrame, visits: bool) -> DataFrame:
+        own, other = ("visitors", "blocks") if visits else ("blocks", "visitors")
+        places = [F.pmod(F.xxhash64("id"), own).cast("int").alias("i"), F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias("j")]
+        i, j = ("j", "i") if visits else ("i", "j")
+        return rows.select("band", "key", "id", "part", "outside", F.lit(visits).alias("visits"), *places).select(
+            "band", "key", "id", "part", "outside", "visits", F.col(i).alias("block"), F.col(j).alias("visitor"))
+
+    cells = dealt(left, False).union(dealt(left.where("outside"), True)).join(
         distinct.select("id", F.col("n_shingles").alias("n"), "sketch"), "id")
-    return cells.groupBy("band", "key", F.least("side", "other").alias("i"), F.greatest("side", "other").alias("j")).agg(
-        F.collect_list(F.struct("id", "part", "n", "side", "sketch")).alias("members")).select(
+    return cells.groupBy("band", "key", "block", "visitor").agg(
+        F.collect_list(F.struct("id", "part", "n", "visits", "outside", "sketch")).alias("members")).select(
         "band", "members").mapInArrow(check, "a long, b long")

@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paylane.llm.names import free_name
 from paylane.llm.pretokens import BARE, CACHE, is_plain, special_tokens, tokenizer_file
 from paylane.session import Staging
 
@@ -94,29 +95,30 @@ def pack_pieces(spark: SparkSession, pieces: DataFrame, max_tokens: int = 4096,
     instruction data). A sequence holds at most ``max_tokens`` tokens, ``max_segments`` pieces and
     ``max_loss_tokens`` loss-bearing tokens. A piece that breaks a limit by itself is an error.
 
-    Adds ``sequence_id`` and ``offset`` (the piece's place there, without gaps) to all columns.
+    Adds ``sequence_id`` and ``offset`` (the piece's place there, without gaps) to all columns;
+    given columns with these names are replaced. Repeated rows are pieces of their own.
     Pieces are dealt into groups of about ``GROUP`` by a hash of id and start; a group's sequences
     are filled one after the other, always with the piece of the largest dot product between its
     demands and the room left, each in shares of the limits. Full pieces are sequences of their own.
     """
     # Staged, the pieces are encoded once, although they are counted first.
-    pieces = Staging(spark, "packing").table("pieces", pieces)
+    pieces = Staging(spark, "packing").table("pieces", pieces.drop("sequence_id", "offset"))
     limits = np.array([max_tokens, max_segments, max_loss_tokens or max_tokens], np.float64)
     loss = F.col(loss_col) if loss_col else F.col("length")
-    groups = max(1, -(-pieces.where(F.col("length") < max_tokens).count() // GROUP))
-    keyed = pieces.withColumn("pack_group", F.pmod(F.xxhash64(id_col, "start"), F.lit(groups))).withColumn(
-        "pack_loss", loss.cast("long"))
+    groups = max(1, -(-pieces.count() // GROUP))
+    in_group, bearing = free_name(pieces.columns, "pack_group"), free_name(pieces.columns, "pack_loss")
+    keyed = pieces.withColumn(in_group, F.pmod(F.xxhash64(id_col, "start"), F.lit(groups))).withColumn(bearing, loss.cast("long"))
     schema = pieces.schema.add("sequence_id", "long").add("offset", "long")
     names = schema.names
 
     def pack(group: pd.DataFrame) -> pd.DataFrame:
         # A fixed order gives a repeated task the same sequences.
-        group = group.sort_values(["length", "pack_loss", id_col, "start"], kind="stable").reset_index(drop=True)
-        sequence, offset = fill(group["length"].to_numpy(), group["pack_loss"].to_numpy(), limits)
-        first = int(group["pack_group"].iloc[0]) << 32
+        group = group.sort_values(["length", bearing, id_col, "start"], kind="stable").reset_index(drop=True)
+        sequence, offset = fill(group["length"].to_numpy(), group[bearing].to_numpy(), limits)
+        first = int(group[in_group].iloc[0]) << 32
         return group.assign(sequence_id=first + sequence, offset=offset)[names]
 
-    return keyed.groupBy("pack_group").applyInPandas(pack, schema)
+    return keyed.groupBy(in_group).applyInPandas(pack, schema)
 
 
 def fill(lengths: np.ndarray, losses: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -29,7 +29,7 @@ def link_vectors(spark: SparkSession, vectors: DataFrame, least_cosine: float =
     Returns one row per row of ``vectors``: the id, ``n_links``, ``component_id`` (smallest id
     reachable over links, itself included) and ``kept`` (the id equals it). Vectors that are null,
     zero or have null or non-finite numbers link with nothing; so do vectors of different lengths
-    with each other. Rows that repeat an id count as linked vectors of their own. Rows without an id
+    with each other. Rows that repeat an id count their links each on its own. Rows without an id
     take no part: they have no links and no component, and are kept.
 
     Unit vectors of cosine c are sqrt(2 - 2c) apart, so links are the pairs within a reach. A cover
@@ -41,18 +41,19 @@ def link_vectors(spark: SparkSession, vectors: DataFrame, least_cosine: float =
     """
     staging = Staging(spark, "vector_links")
     reach = float(np.sqrt(2 - 2 * least_cosine))
-    given = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("v"))
+    given = staging.table("given", vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("v")).withColumn(
+        "row", F.monotonically_increasing_id()))
     norm = F.sqrt(F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x))
-    usable = given.where("id is not null and size(v) > 0").select("id", F.size("v").alias("d"), "v", norm.alias("norm")).where(
+    usable = given.where("id is not null and size(v) > 0").select("id", "row", F.size("v").alias("d"), "v", norm.alias("norm")).where(
         "norm > 0 and norm < double('Infinity')")
-    unit = staging.table("unit", usable.select("id", "d", F.transform("v", lambda x: x / F.col("norm")).alias("v")))
+    unit = staging.table("unit", usable.select("id", "row", "d", F.transform("v", lambda x: x / F.col("norm")).alias("v")))
 
     centres = _centres(unit)
     placed = staging.table("placed", unit.mapInArrow(
-        lambda batches: _place(batches, centres), "id long, d int, v array<double>, region int, away double"))
+        lambda batches: _place(batches, centres), "id long, row long, d int, v array<double>, region int, away double"))
     regions = placed.groupBy("d", "region").agg(F.max("away").alias("radius"), F.count("*").alias("n"))
     blocks = staging.table("blocks", placed.join(regions.select("d", "region", "n"), ["d", "region"]).select(
-        "d", "region", F.pmod(F.xxhash64("id"), F.ceil(F.col("n") / BLOCK)).alias("part"), "id", "v").groupBy(
+        "d", "region", F.pmod(F.xxhash64("id"), F.ceil(F.col("n") / BLOCK)).alias("part"), "id", "row", "v").groupBy(
         "d", "region", "part").applyInArrow(_block, "block long, d int, region int, centre array<double>, radius double, tree binary"))
 
     nodes = blocks.select("block", "d", "region", "centre", "radius")
@@ -65,12 +66,12 @@ def link_vectors(spark: SparkSession, vectors: DataFrame, least_cosine: float =
     both = pairs.join(trees.select(F.col("block").alias("block_a"), F.col("tree").alias("tree_a")), "block_a").join(
         trees.select(F.col("block").alias("block_b"), F.col("tree").alias("tree_b")), "block_b")
     found = staging.table("found", both.select("block_a", "block_b", "tree_a", "tree_b").mapInArrow(
-        lambda batches: _compare(batches, least_cosine, reach), "id long, linked long, n long"))
+        lambda batches: _compare(batches, least_cosine, reach), "id long, linked long, row long, n long"))
 
     groups = connected_components(staging, found.where("linked is not null").select(F.col("id").alias("a"), F.col("linked").alias("b")))
-    counts = found.where("n > 0").groupBy("id").agg(F.sum("n").alias("n_links"))
+    counts = found.where("n > 0").groupBy("row").agg(F.sum("n").alias("n_links"))
     component = F.coalesce("component", "id")
-    return given.select("id").join(counts, "id", "left").join(groups, F.col("id") == F.col("node"), "left").select(
+    return given.select("id", "row").join(counts, "row", "left").join(groups, F.col("id") == F.col("node"), "left").select(
         F.col("id").alias(id_col), F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"),
         F.coalesce(component == F.col("id"), F.lit(True)).alias("kept"))
 
@@ -121,8 +122,8 @@ def _region_pairs(spark: SparkSession, regions: list, centres: np.ndarray, reach
 
 def _block(table: pa.Table) -> pa.Table:
     """One row with a block's cover tree, its centre and covering radius."""
-    table = table.sort_by("id")
-    ids, points = np.asarray(table["id"]), np.asarray(table["v"].combine_chunks().flatten()).reshape(len(table), -1)
+    table = table.sort_by([("id", "ascending"), ("row", "ascending")])
+    ids, points = np.stack([table["id"], table["row"]]), np.asarray(table["v"].combine_chunks().flatten()).reshape(len(table), -1)
     centre = points[np.argmax(points @ points.mean(axis=0))]
     tree = CoverTree.build(ids, points)
     first = {c: table[c][0].as_py() for c in ("d", "region", "part")}
@@ -133,18 +134,18 @@ def _block(table: pa.Table) -> pa.Table:
 
 
 class CoverTree:
-    """Vectors in an order in which the points below every node stand together.
+    """Vectors in an order in which the points below every node stand together, with their ids and row numbers.
 
     Each level lists its nodes' first points (which are their centres, and stay centres further
     down), how many points they hold, and their covering radii.
     """
 
     def __init__(self, ids: np.ndarray, points: np.ndarray, levels: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> None:
-        self.ids, self.points, self.levels = ids, points, levels
+        self.ids, self.rows, self.points, self.levels = *ids, points, levels
 
     @classmethod
     def build(cls, ids: np.ndarray, points: np.ndarray) -> CoverTree:
-        order, borders, levels = np.arange(len(ids)), [0, len(ids)], []
+        order, borders, levels = np.arange(len(points)), [0, len(points)], []
         for radius in RADII:
             starts: list[int] = []
             for low, high in zip(borders, borders[1:]):
@@ -163,19 +164,19 @@ class CoverTree:
                         starts.append(at)
                         at += len(inside)
                 order[low:high] = np.concatenate(sorted_)
-            borders = [*starts, len(ids)]
+            borders = [*starts, len(points)]
             levels.append(np.array(starts))
-        ids, points = ids[order], points[order]
+        ids, points = ids[:, order], points[order]
         full = []
         for starts in levels:
-            sizes = np.diff([*starts, len(ids)])
+            sizes = np.diff([*starts, len(points)])
             away = np.linalg.norm(points - points[np.repeat(starts, sizes)], axis=1)
             full.append((starts, sizes, np.maximum.reduceat(away, starts)))
         return cls(ids, points, full)
 
     def to_bytes(self) -> bytes:
         sizes = [len(self.ids), self.points.shape[1], *(len(s) for s, _, _ in self.levels)]
-        arrays = [np.array(sizes), self.ids, self.points, *(a for level in self.levels for a in level)]
+        arrays = [np.array(sizes), self.ids, self.rows, self.points, *(a for level in self.levels for a in level)]
         return b"".join(np.ascontiguousarray(a).tobytes() for a in arrays)
 
     @classmethod
@@ -188,7 +189,7 @@ class CoverTree:
             at += 8 * count
             return np.frombuffer(data, kind, count, at - 8 * count)
 
-        return cls(take(np.int64, n), take(np.float64, n * d).reshape(n, d),
+        return cls(take(np.int64, 2 * n).reshape(2, n), take(np.float64, n * d).reshape(n, d),
                    [(take(np.int64, k), take(np.int64, k), take(np.float64, k)) for k in sizes])
 
 
@@ -199,23 +200,25 @@ def _compare(batches: Iterator[pa.RecordBatch], least_cosine: float, reach: floa
             one = CoverTree.from_bytes(tree_a.as_py())
             two = one if a == b else CoverTree.from_bytes(tree_b.as_py())
             counts, edges = count_links(one, two, least_cosine, reach)
-            for ids, other, n in ((edges[0], edges[1], np.zeros(len(edges[0]), np.int64)), *((i, None, n) for i, n in counts)):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids), pa.nulls(len(ids), pa.int64()) if other is None else pa.array(other), pa.array(n)],
-                    ["id", "linked", "n"])
+            for values in ((*edges, None, None), *((None, None, *count) for count in counts)):
+                size = max(len(v) for v in values if v is not None)
+                yield pa.RecordBatch.from_arrays([pa.nulls(size, pa.int64()) if v is None else pa.array(v) for v in values],
+                                                 ["id", "linked", "row", "n"])
 
 
 def count_links(one: CoverTree, two: CoverTree, least_cosine: float, reach: float):
     """Links between two trees, or within one if both are the same object.
 
-    Returns (ids, counts) for each tree, and the ends of edges that connect all linked vectors.
+    Returns (row numbers, counts) for each tree, and the ends of fewer edges than there are vectors,
+    which connect all linked ones.
     """
     same = one is two
     n_one, n_two = np.zeros(len(one.ids), np.int64), np.zeros(len(two.ids), np.int64)
-    edges: list[tuple[np.ndarray, np.ndarray]] = []
+    forest = Forest(len(one.ids) if same else len(one.ids) + len(two.ids))
+    shift = 0 if same else len(one.ids)
 
     def link(rows: np.ndarray, columns: np.ndarray) -> None:
-        edges.append((one.ids[rows], two.ids[columns]))
+        forest.add(rows, columns + shift)
 
     def leaves(p: slice, q: slice) -> None:
         linked = one.points[p] @ two.points[q].T >= least_cosine
@@ -259,9 +262,39 @@ def count_links(one: CoverTree, two: CoverTree, least_cosine: float, reach: floa
                     visit(level + 1, slice(*np.searchsorted(below_p, (a.start, a.stop))), slice(*np.searchsorted(below_q, (b.start, b.stop))))
 
     visit(0, slice(0, len(one.levels[0][0])), slice(0, len(two.levels[0][0])))
-    counts = [(one.ids, n_one + n_two)] if same else [(one.ids, n_one), (two.ids, n_two)]
-    ends = [np.concatenate([e[k] for e in edges] or [np.empty(0, np.int64)]) for k in (0, 1)]
-    return [(ids[n > 0], n[n > 0]) for ids, n in counts], ends
+    counts = [(one.rows, n_one + n_two)] if same else [(one.rows, n_one), (two.rows, n_two)]
+    ids = one.ids if same else np.concatenate([one.ids, two.ids])
+    return [(rows[n > 0], n[n > 0]) for rows, n in counts], [ids[ends] for ends in forest.edges()]
+
+
+class Forest:
+    """What links connect, in one number per node however many links there are."""
+
+    def __init__(self, size: int) -> None:
+        self.root, self.waiting, self.held = np.arange(size), [], 0
+
+    def add(self, a: np.ndarray, b: np.ndarray) -> None:
+        self.waiting.append((a, b))
+        self.held += len(a)
+        if self.held > 1_000_000:
+            self._merge()
+
+    def _merge(self) -> None:
+        a, b = (np.concatenate([w[k] for w in self.waiting] or [np.empty(0, np.int64)]) for k in (0, 1))
+        self.waiting, self.held = [], 0
+        while len(a):
+            # Hang the greater root of each open link under the lesser, then flatten all paths.
+            a, b = self.root[a], self.root[b]
+            a, b = np.minimum(a, b)[a != b], np.maximum(a, b)[a != b]
+            np.minimum.at(self.root, b, a)
+            while (self.root[self.root] != self.root).any():
+                self.root = self.root[self.root]
+
+    def edges(self) -> tuple[np.ndarray, np.ndarray]:
+        """An edge from every node to the least one that it is connected with."""
+        self._merge()
+        nodes = np.flatnonzero(self.root != np.arange(len(self.root)))
+        return nodes, self.root[nodes]
 
 
 def spanning_forest(linked: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:

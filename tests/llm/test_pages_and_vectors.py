@@ -119,3 +119,19 @@ def test_vector_links_match_all_pairs(spark, monkeypatch, cosine):
     assert [(got[i].n_links, got[i].component_id) for i in range(2000, 2008)] == [(0, i) for i in range(2000, 2006)] + [(1, 2006)] * 2
     assert got[None].n_links == 0 and got[None].component_id is None and got[None].kept
     assert vector_links.link_vectors(spark, df.limit(0)).count() == 0
+
+
+def test_rows_that_repeat_an_id_count_alone(spark):
+    rows = [(7, [1.0, 0.0]), (7, [1.0, 0.0]), (8, [1.0, 0.01]), (9, [0.0, 1.0]), (9, [0.0, 1.0])]
+    got = vector_links.link_vectors(spark, spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert sorted((r.vec_id, r.n_links, r.component_id) for r in got) == [(7, 2, 7), (7, 2, 7), (8, 2, 7), (9, 1, 9), (9, 1, 9)]
+
+
+def test_dense_groups_give_a_forest():
+    """A thousand near-equal vectors have half a million links, but fewer edges than vectors."""
+    draw = np.random.default_rng(6)
+    points = np.ones(8) + draw.normal(size=(1000, 8)) * 0.05
+    points /= np.linalg.norm(points, axis=1)[:, None]
+    tree = vector_links.CoverTree.build(np.stack([np.arange(1000)] * 2), points)
+    counts, edges = vector_links.count_links(tree, tree, 0.95, float(np.sqrt(0.1)))
+    assert len(edges[0]) < 1000 and counts[0][1].sum() == (points @ points.T >= 0.95).sum() - 1000
