@@ -21,7 +21,7 @@ SPACED = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{_LETTERS}]+| ?[0-9]+| ?[^\s{_
 #: Pieces of the vocabulary with word ends: lower-case words, single digits or signs; spaces are dropped.
 BARE = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|[{_LETTERS}]+|[0-9]|[^\s{_LETTERS}0-9]+")
 #: Entries that a worker's cache of pieces may hold.
-CACHE = 1_000_000
+CACHE = 500_000
 
 
 def is_plain(text: str, special: tuple[str, ...]) -> bool:
