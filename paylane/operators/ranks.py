@@ -47,7 +47,11 @@ def value_ranks(df: DataFrame, keys: list[str], columns: list[str]) -> DataFrame
 
     ``n`` is the number of non-null values of the group's column.
     """
-    placed = placed_counts(df, keys, columns)
+    return covered_ranks(placed_counts(df, keys, columns))
+
+
+def covered_ranks(placed: DataFrame) -> DataFrame:
+    """:func:`value_ranks` of a table made by :func:`placed_counts`."""
     whole = Window.partitionBy(GROUP, COLUMN)
     before = whole.orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
     parts = placed.groupBy(GROUP, COLUMN, PART).agg(F.sum("rows").alias("rows")).select(
@@ -65,24 +69,29 @@ def _at(column: str, rank: Column) -> Column:
     return F.max(F.when(here, F.col("value")))
 
 
+def value_at(column: str, fraction: float) -> Column:
+    """The column's value at 0-based rank ``floor(n*fraction)``, as an aggregate over :func:`value_ranks`."""
+    return _at(column, F.floor(F.col("n") * F.lit(fraction)))
+
+
+def interpolated(column: str, p: float) -> Column:
+    """The column's percentile ``p`` (0..100) with linear interpolation, as an aggregate over :func:`value_ranks`."""
+    place = (F.col("n") - 1) * F.lit(p) / 100.0
+    low, high = _at(column, F.floor(place)), _at(column, F.ceil(place))
+    share = F.max(F.when(F.col(COLUMN) == column, place - F.floor(place)))
+    return low + (high - low) * share
+
+
 def exact_percentiles(df: DataFrame, keys: list[str], percentiles: list[tuple[str, str, float]]) -> DataFrame:
     """Per group: each ``(name, column, rank 0..100)`` with linear interpolation, null when empty.
 
     Groups whose values are all null are absent. Rows are keyed by :data:`GROUP`.
     """
     found = value_ranks(df, keys, list(dict.fromkeys(c for _, c, _ in percentiles)))
-    out = []
-    for name, column, p in percentiles:
-        place = (F.col("n") - 1) * F.lit(p) / 100.0
-        low, high = _at(column, F.floor(place)), _at(column, F.ceil(place))
-        share = F.max(F.when(F.col(COLUMN) == column, place - F.floor(place)))
-        out.append((low + (high - low) * share).alias(name))
-    return found.groupBy(GROUP).agg(*out)
+    return found.groupBy(GROUP).agg(*[interpolated(column, p).alias(name) for name, column, p in percentiles])
 
 
 def rank_quartiles(df: DataFrame, keys: list[str], value: str) -> DataFrame:
     """Per group: the values at 0-based ranks floor(n/4), floor(n/2) and floor(3n/4)."""
-    n = F.col("n")
     return value_ranks(df, keys, [value]).groupBy(GROUP).agg(
-        _at(value, F.floor(n / 4)).alias("q1"), _at(value, F.floor(n / 2)).alias("median"),
-        _at(value, F.floor(n * 3 / 4)).alias("q3"))
+        value_at(value, 0.25).alias("q1"), value_at(value, 0.5).alias("median"), value_at(value, 0.75).alias("q3"))

@@ -7,10 +7,11 @@ and can be written as one Parquet table partitioned by section.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paylane.operators import boxes, stats
+from paylane.functions.columns import round_half_even
+from paylane.operators import boxes, stats, summaries
 
 REPORT_COLUMNS = ["section", "group_key", "measure", "stat", "value"]
 
@@ -49,23 +50,51 @@ def metrics_report(t: DataFrame, duration_s: float = 0.0) -> DataFrame:
 
 
 def timing_report(t: DataFrame, cap: float = 100.0) -> DataFrame:
-    """Distributions, slow shares, summaries and box data of a harness timing table."""
-    dist = ["count", "mean", "median", "std", "min", "max", "p95"]
-    summ = ["count", "mean", "median", "p95"]
-    box = boxes.BOX_COLUMNS
-    parts = [
-        to_long(stats.headline_stats(t), "headline", None, ["total_payments", "avg_total_ms", "p95_total_ms"]),
-        to_long(stats.distribution_by_type(t), "distribution_by_type", "payment_type", dist, "measure"),
-        to_long(stats.distribution_by_database(t), "distribution_by_database", "database", dist, "measure"),
-        to_long(stats.slow_share(t, cap), "slow_share", None, ["slow_count", "non_null", "slow_pct"], "measure"),
-        to_long(stats.summary_by_type(t), "summary_by_type", "payment_type", summ, "measure"),
-        to_long(stats.summary_by_route(t), "summary_by_route", "route", summ, "measure"),
-        to_long(boxes.box_capped(t, cap).withColumn(
-            "group_key", F.concat_ws(":", "dimension", "group_key")), "box_capped", "group_key", box, "measure"),
-        to_long(boxes.box_by_dimension(t).withColumn(
-            "group_key", F.concat_ws(":", "dimension", "group_key")), "box_by_dimension", "group_key", box, "measure"),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Distributions, slow shares, summaries and box data of a harness timing table.
+
+    All sections but the slow shares read one table of statistics (:mod:`paylane.operators.summaries`):
+    each of its rows gives the entries of every section that it belongs to.
+    """
+    row = summaries.latency_summaries(t, cap)
+    whole, by_type, by_store, by_route = (F.col("dimension") == d for d in (summaries.WHOLE, "payment_type", "database", "route"))
+    capped, measure = F.col("capped"), F.col("measure")
+    dist = _entries("distribution_by_", {s: s for s in ["count", "mean", "median", "std", "min", "max", "p95"]}, 2)
+    summ = _entries("summary_by_", {"count": "timed", "mean": "mean", "median": "median", "p95": "p95"}, 2)
+    box = {c: f"box_{c}" for c in boxes.BOX_COLUMNS} | {"n": "count", "mean": "mean"}
+    own_box = (by_store & (measure == "db")) | (by_type & (measure == "total")) | (by_route & (measure == "router"))
+    found = F.flatten(F.array(
+        _where(whole, _entries("headline", {"total_payments": "rows", "avg_total_ms": "mean", "p95_total_ms": "p95"})),
+        _where(~capped & (by_type | by_store), dist),
+        _where(~capped & (by_type | by_route), summ),
+        _where(capped, _entries("box_capped", box)),
+        _where(~capped & own_box, _entries("box_by_dimension", box))))
+    return row.select(F.inline(found)).select(*REPORT_COLUMNS).unionByName(
+        to_long(stats.slow_share(t, cap), "slow_share", None, ["slow_count", "non_null", "slow_pct"], "measure"))
+
+
+def _where(condition: Column, entries: Column) -> Column:
+    return F.when(condition, entries).otherwise(F.slice(entries, 1, 0))
+
+
+def _entries(section: str, columns: dict[str, str], digits: int | None = None) -> Column:
+    """Report entries of one row of latency summaries: ``columns`` maps each statistic to its column.
+
+    A section named ``..._by_`` ends with the row's dimension. Values are rounded half to even to
+    ``digits``; without digits, missing ones are 0.
+    """
+    boxed, headline = section.startswith("box"), section == "headline"
+    name = F.lit(section)
+    if section.endswith("_by_"):
+        name = F.concat(name, F.when(F.col("dimension") == "payment_type", "type").otherwise(F.col("dimension")))
+    group = F.concat_ws(":", "dimension", "group_key") if boxed else F.when(F.lit(not headline), F.col("group_key"))
+    out = []
+    for stat, column in columns.items():
+        value = F.col(column).cast("double")
+        if digits is None:
+            value = F.coalesce(value, F.lit(0.0))
+        elif stat != "count":
+            value = round_half_even(value, digits)
+        out.append(F.struct(name.alias("section"), group.alias("group_key"),
+                            F.when(F.lit(not headline), F.col("measure")).alias("measure"),
+                            F.lit(stat).alias("stat"), value.alias("value")))
+    return F.array(*out)
