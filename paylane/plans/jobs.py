@@ -9,6 +9,7 @@ below the session's shared checkpoint folder and return what they read back.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from paylane.operators import (audit, boxes, contents, logs, messages, monitorin
 from paylane.plans import ingest, processing, recovery, reports
 from paylane.session import work_dir
 from paylane.sources import exports, feed, generate, sinks, timings, topics
+from paylane.sources.bucketed import BucketedStore
 from paylane.sources.tables import read_table
 
 # Fixed run time used when a job is not given one, so repeated runs agree.
@@ -441,6 +443,16 @@ def store_relational(spark: SparkSession, base_dir: str, run_time: dt.datetime =
     return written
 
 
+def store_bucketed(spark: SparkSession, base_dir: str, run_time: dt.datetime = DEFAULT_RUN_TIME,
+                   out_dir: str | None = None) -> DataFrame:
+    """Relational insert outcomes against a store bucketed by payment id, which no insert shuffles."""
+    out = out_dir or work_dir(spark, "store_bucketed")
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    store = BucketedStore(f"payment_rows_{uuid.uuid4().hex}", stores.StoreLayout(out).relational, buckets)
+    store.create(read_table(spark, base_dir, "payment_rows"))
+    return processing.insert_batch(store, _payments(spark, base_dir), run_time, f"{out}/outcomes")
+
+
 def store_documents(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Document insert outcomes; accepted documents are appended to the store folder."""
     out = out_dir or work_dir(spark, "store_documents")

@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paylane.operators import messages, routing, stores
-from paylane.sources import topics
+from paylane.sources import sinks, topics
+from paylane.sources.bucketed import BucketedStore
 from paylane.sources.tables import TABLE_SCHEMAS
 
 OUTCOME_COLUMNS = ["seq", "payment_id", "route", "topic", "route_status", "published", "store",
@@ -181,3 +182,17 @@ def full_refresh_load(spark: SparkSession, payments: DataFrame, out_dir: str,
     last = (stored.filter(F.col("store") == F.lit(stores.KEY_VALUE))
             .groupBy("store", "payment_id").agg(F.max("seq").alias("seq")))
     return first.unionByName(last)
+
+
+def insert_batch(store: BucketedStore, payments: DataFrame, run_time: dt.datetime, outcome_path: str) -> DataFrame:
+    """Insert a batch into a bucketed relational store; return the outcome of each of its relational payments.
+
+    Only the batch is shuffled. Outcomes are written to ``outcome_path`` before accepted rows join the
+    store. A batch that failed can run again: either none of its rows are stored yet, or all are
+    and the repeat is refused.
+    """
+    spark = payments.sparkSession
+    sinks.write_parquet(stores.store_relational(payments, store.read(spark), run_time), outcome_path)
+    outcome = spark.read.parquet(outcome_path)
+    store.append(outcome.where("accepted").select(*stores.RELATIONAL_COLUMNS))
+    return outcome
