@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import zlib
 from bisect import bisect_right
 from collections.abc import Iterator
 from datetime import datetime, timezone
@@ -13,15 +14,18 @@ from pyspark.sql import functions as F
 
 from paylane.session import Staging
 
-#: Records per archive file: about ten megabytes of pages, which one task reads at once.
-FILE_RECORDS = 2_000
+#: Most bytes of records in an archive file, before compression; only a longer record has a file of its own that exceeds it.
+FILE_BYTES = 16 << 20
+#: The head of every captured response, which web archives keep before the payload.
+_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
+_SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 #: Captures per range of the merged index, on average, until there are ``MOST_RANGES``.
 RANGE_CAPTURES, MOST_RANGES = 2_000, 10_000
 
 
 def write_archives(spark: SparkSession, pages: DataFrame, path: str, crawl_time: datetime, least_bytes: int = 100,
                    id_col: str = "page_id", url_col: str = "url", body_col: str = "html") -> None:
-    """Write one WARC record per row of ``pages`` as gzip files below ``path``.
+    """Write one WARC record per row of ``pages`` below ``path``, each a gzip member that can be opened alone.
 
     The payload is the body in UTF-8 (null: empty). Of records with equal payloads of at least
     ``least_bytes``, the one with the smallest id is a response with the payload; the others are
@@ -29,8 +33,8 @@ def write_archives(spark: SparkSession, pages: DataFrame, path: str, crawl_time:
     that repeat an id are captures of their own; one without an id is always a response. Other
     columns are not read.
 
-    Spark's text writer ends each row with the two line breaks that end a WARC record, so archives
-    are committed like any Spark output and may go to any of its file systems.
+    Spark's text writer writes the files, so archives are committed like any Spark output and may go
+    to any of its file systems. That writer also names them: they end in ``.txt``, not ``.warc.gz``.
     """
     staging = Staging(spark, "archives")
     body = F.coalesce(F.col(body_col), F.lit(""))
@@ -45,6 +49,7 @@ def write_archives(spark: SparkSession, pages: DataFrame, path: str, crawl_time:
 
     crlf = "\r\n"
     revisit = F.col("first").isNotNull()
+    block = F.concat(F.lit(_HTTP_HEAD), F.when(revisit, "").otherwise(F.col("body")))
     head = F.concat_ws(
         crlf, F.lit("WARC/1.1"), F.concat(F.lit("WARC-Type: "), F.when(revisit, "revisit").otherwise("response")),
         F.concat(F.lit("WARC-Record-ID: "), _record_id(F.col("id"))),
@@ -52,12 +57,44 @@ def write_archives(spark: SparkSession, pages: DataFrame, path: str, crawl_time:
         F.lit(f"WARC-Date: {crawl_time.astimezone(timezone.utc):%Y-%m-%dT%H:%M:%SZ}"),
         F.concat(F.lit("WARC-Payload-Digest: sha256:"), F.col("digest")),
         F.concat(F.lit("WARC-Payload-Length: "), F.col("bytes")),
-        F.when(revisit, F.concat(F.lit("WARC-Refers-To: "), _record_id(F.col("first")))),
-        F.lit("Content-Type: text/html; charset=utf-8"),
-        F.concat(F.lit("Content-Length: "), F.when(revisit, 0).otherwise(F.col("bytes"))))
-    record = F.concat(head, F.lit(crlf * 2), F.when(revisit, "").otherwise(F.col("body")))
-    (pages.join(revisits, ["id", "digest"], "left").select(record.alias("value")).write
-     .option("lineSep", crlf * 2).option("compression", "gzip").option("maxRecordsPerFile", FILE_RECORDS).text(path))
+        F.when(revisit, F.concat(F.lit(f"WARC-Profile: {_SAME_PAYLOAD}{crlf}WARC-Refers-To: "), _record_id(F.col("first")))),
+        F.lit("Content-Type: application/http;msgtype=response"),
+        F.concat(F.lit("Content-Length: "), F.octet_length(block)))
+    record = F.concat(head, F.lit(crlf * 2), block, F.lit(crlf * 2))
+    most = FILE_BYTES
+
+    def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        members, size = [], 0
+        for batch in batches:
+            for value in batch["record"]:
+                content = value.as_py()
+                if members and size + len(content) > most:
+                    yield _archive(members)
+                    members, size = [], 0
+                members.append(_gzip(content))
+                size += len(content)
+        if members:
+            yield _archive(members)
+
+    files = pages.join(revisits, ["id", "digest"], "left").select(record.cast("binary").alias("record")).mapInArrow(compress, "value binary")
+    (files.select(F.col("value").cast("string")).write
+     .option("lineSep", "\0").option("compression", "none").option("maxRecordsPerFile", 1).text(path))
+
+
+def _gzip(content: bytes) -> bytes:
+    packer = zlib.compressobj(wbits=31)
+    return packer.compress(content) + packer.flush()
+
+
+def _archive(members: list[bytes]) -> pa.RecordBatch:
+    """One file's content without its last byte, a zero, which the text writer adds as the end of the row.
+
+    A gzip member ends with the high byte of its content's length: zero below 16 MiB. After a longer
+    record an empty member supplies the zero.
+    """
+    if members[-1][-1]:
+        members.append(_gzip(b""))
+    return pa.RecordBatch.from_pydict({"value": [b"".join(members)[:-1]]})
 
 
 def _record_id(page: Column) -> Column:
@@ -65,28 +102,26 @@ def _record_id(page: Column) -> Column:
 
 
 _CAPTURE = ("run string, url_key string, captured_at timestamp, page_id long, url string, payload_bytes long, "
-            "payload_digest string, record_type string, refers_to long, record_start long")
+            "payload_digest string, record_type string, refers_to long, record_start long, record_bytes long")
 
 
 def read_captures(spark: SparkSession, path: str) -> DataFrame:
     """One row per record of the archives below ``path``; each file's captures form a sorted run.
 
     Rows have the run (its file), ``url_key`` (host labels from last to first, then the path),
-    ``captured_at``, ``page_id``, url, payload size and digest, type, ``refers_to`` and
-    ``record_start`` (the record's place in the uncompressed file). A response whose payload doesn't
+    ``captured_at``, ``page_id``, url, payload size and digest, type, ``refers_to``, and
+    ``record_start`` and ``record_bytes``: the part of the file that is this record's gzip member. A response whose payload doesn't
     have the digest that its header states is an error.
     """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import zlib
-
         schema = pa.schema([(n, {"string": pa.string(), "long": pa.int64(), "timestamp": pa.timestamp("us", "UTC")}[t])
                             for n, t in (c.split() for c in _CAPTURE.split(", "))])
         for batch in batches:
             for run, content in zip(batch["path"].to_pylist(), batch["content"]):
-                captures = sorted(_records(zlib.decompress(content.as_py(), 31)), key=_order)
+                captures = sorted(_records(content.as_py()), key=_order)
                 yield from pa.Table.from_pylist([{"run": run, **r} for r in captures], schema).to_batches()
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.txt.gz").load(path)
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.txt").load(path)
     return files.select("path", "content").mapInArrow(read, _CAPTURE)
 
 
@@ -95,13 +130,27 @@ def _order(capture: dict) -> tuple:
     return capture["url_key"], capture["captured_at"], -1 if capture["page_id"] is None else capture["page_id"]
 
 
-def _records(data: bytes) -> Iterator[dict]:
-    at = 0
+def _members(data: bytes) -> Iterator[tuple[int, int, bytes]]:
+    """Start, length and content of each gzip member."""
+    view, at = memoryview(data), 0
     while at < len(data):
-        stop = data.index(b"\r\n\r\n", at)
-        fields = dict(line.split(": ", 1) for line in data[at:stop].decode().split("\r\n")[1:])
-        length = int(fields["Content-Length"])
-        payload = data[stop + 4:stop + 4 + length]
+        start, parts, unpacker = at, [], zlib.decompressobj(31)
+        while not unpacker.eof:
+            piece = view[at:at + 65_536]
+            if not piece:
+                raise ValueError(f"archive ends inside the record at {start}")
+            parts.append(unpacker.decompress(piece))
+            at += len(piece) - len(unpacker.unused_data)
+        yield start, at - start, b"".join(parts)
+
+
+def _records(data: bytes) -> Iterator[dict]:
+    for start, size, record in _members(data):
+        if not record:
+            continue
+        stop = record.index(b"\r\n\r\n")
+        fields = dict(line.split(": ", 1) for line in record[:stop].decode().split("\r\n")[1:])
+        payload = record[stop + 4:stop + 4 + int(fields["Content-Length"])].partition(b"\r\n\r\n")[2]
         digest = fields["WARC-Payload-Digest"].removeprefix("sha256:")
         response = fields["WARC-Type"] == "response"
         if response and hashlib.sha256(payload).hexdigest() != digest:
@@ -109,10 +158,9 @@ def _records(data: bytes) -> Iterator[dict]:
         url = fields["WARC-Target-URI"]
         yield {"url_key": url_key(url), "captured_at": datetime.fromisoformat(fields["WARC-Date"]),
                "page_id": _page(fields["WARC-Record-ID"]), "url": url,
-               "payload_bytes": length if response else int(fields["WARC-Payload-Length"]), "payload_digest": digest,
+               "payload_bytes": len(payload) if response else int(fields["WARC-Payload-Length"]), "payload_digest": digest,
                "record_type": fields["WARC-Type"], "refers_to": None if response else _page(fields["WARC-Refers-To"]),
-               "record_start": at}
-        at = stop + 4 + length + 4
+               "record_start": start, "record_bytes": size}
 
 
 def _page(record_id: str) -> int | None:

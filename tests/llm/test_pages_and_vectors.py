@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 from datetime import datetime, timezone
+from urllib.parse import unquote, urlparse
 
 import numpy as np
 import pytest
@@ -33,7 +35,7 @@ def test_archives_round_trip(spark):
 
 
 def test_many_runs_merge_into_one_order(spark, sf001, monkeypatch):
-    monkeypatch.setattr(archives, "FILE_RECORDS", 7)
+    monkeypatch.setattr(archives, "FILE_BYTES", 20_000)
     monkeypatch.setattr(archives, "RANGE_CAPTURES", 40)
     pages = spark.read.parquet(f"{sf001}/pages.parquet").repartition(6)
     got = sorted(archives.archive_pages(spark, pages, CRAWL).collect(), key=lambda r: (r.history_range, r.history_position))
@@ -42,6 +44,27 @@ def test_many_runs_merge_into_one_order(spark, sf001, monkeypatch):
     assert order == sorted(order) and len(order) == pages.count()
 
 
+def test_each_record_opens_alone(spark, tmp_path):
+    """A capture's part of its file is a whole gzip file with a standard record; long records are no exception."""
+    # Made-up pages; the last one is longer than a whole archive file may be.
+    pages = [(1, "http://a.example/1", "same " * 40), (2, "http://a.example/2", "same " * 40), (3, "http://a.example/3", "long " * 4_000_000)]
+    df = spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1)
+    archives.write_archives(spark, df, str(tmp_path / "warc"), CRAWL)
+    captures = {r.page_id: r for r in archives.read_captures(spark, str(tmp_path / "warc")).collect()}
+    assert len({r.run for r in captures.values()}) == 2
+    for page, url, html in pages:
+        r = captures[page]
+        with open(unquote(urlparse(r.run).path), "rb") as file:
+            file.seek(r.record_start)
+            head, http, payload = gzip.decompress(file.read(r.record_bytes)).split(b"\r\n\r\n", 2)
+        assert f"WARC-Target-URI: {url}".encode() in head and http.startswith(b"HTTP/1.1 200 OK")
+        assert payload.decode() == ("" if page == 2 else html) + "\r\n\r\n"
+        assert (b"WARC-Profile: " in head) == (b"WARC-Type: revisit" in head) == (page == 2)
+    for run in {r.run for r in captures.values()}:
+        with gzip.open(unquote(urlparse(run).path)) as whole:
+            assert whole.read().startswith(b"WARC/1.1")
+
+
 @pytest.mark.parametrize("sizes", [[], [0], [3], [5, 0, 2], [1] * 9, [40, 3, 17, 0, 8]])
 def test_loser_tree_merges(sizes):
     draw = np.random.default_rng(len(sizes))
