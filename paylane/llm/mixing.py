@@ -11,6 +11,8 @@ from paylane.session import Staging
 #: The most that one source, language or topic keeps of all tokens. A larger share is cut down to
 #: it before all shares are scaled to 1, so dominant values are thinned and rare ones stay whole.
 MOST = {"source": 0.25, "lang": 0.7, "topic": 0.9}
+#: Cells with the largest weights, holding up to this share of the tokens, may stay below their target.
+SPARE = 0.01
 #: A text's topic is the first of these with one of its words in the text, or ``general``.
 TOPICS = {"licence": ("license", "copyright"), "accounts": ("password", "token")}
 
@@ -79,7 +81,10 @@ def mix_documents(spark: SparkSession, docs: DataFrame, most: dict[str, float] =
     Returns all rows and columns of ``docs`` with ``topic``, ``tokens`` (words), ``probability`` and
     ``chosen``; given columns with these names are replaced. Tokens are summed per source, language
     and topic; raking weights these cells to the targets; a document's probability is its cell's
-    weight over the largest one, so that the expected mixture has exactly the raked shares. The draw
+    weight over the largest one, so that the expected mixture has the raked shares. Documents can't be
+    chosen more than once, so a few texts of a rare value could thin out all others: the largest weight
+    is therefore taken without the cells of largest weight that hold ``SPARE`` of the tokens. These are
+    kept whole and may fall short of their share. The draw
     hashes the seed, id and text, so repeated rows share their fate and a repeated task gives the
     same result. Nulls in source or language are a value of their own; a null text has no tokens.
     ``targets`` overrides the default of cutting each dimension's dominant values to ``most``.
@@ -93,7 +98,7 @@ def mix_documents(spark: SparkSession, docs: DataFrame, most: dict[str, float] =
         F.sum("tokens").alias("tokens")))
     targets = staging.table("targets", capped_shares(cells, most) if targets is None else targets)
     weighted = rake(staging, cells, targets, tuple(most))
-    top = weighted.where("tokens > 0").agg(F.max("factor")).first()[0] or 1.0
+    top = weighted.where("tokens > 0").agg(F.percentile("factor", F.lit(1 - SPARE), F.col("tokens"))).first()[0] or 1.0
     # One row per cell; staged, its size is known and Spark broadcasts it if it is small.
     cell = {d: free_name(docs.columns, f"cell_{d}") for d in most}
     chances = staging.table("chances", weighted.select(
