@@ -35,7 +35,7 @@ def unify_stores(payment_rows: DataFrame, payment_docs: DataFrame, kv_log: DataF
 
 
 def compare_store_contents(entries: DataFrame) -> DataFrame:
-    """Payments that the three stores hold differently, from the entries of :func:`stores.replicated_entries`.
+    """Payments that the three stores hold differently, from the entries of :func:`stores.entries`.
 
     ``differing`` lists the fields whose values are not the same in every store that holds the id. The
     relational amount has two decimals; it equals another amount if both are the same double.

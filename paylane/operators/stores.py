@@ -80,6 +80,16 @@ def with_row_id(df: DataFrame) -> DataFrame:
     return df.withColumn(ROW_ID, F.monotonically_increasing_id())
 
 
+#: More than any row id, as an SQL literal.
+_ROW_IDS = "CAST('10000000000000000000' AS DECIMAL(38,0))"
+
+
+def write_order(order: str) -> Column:
+    """``(order, row id)`` as one number that hash aggregation can compare; a null order comes first."""
+    return F.expr(f"CAST(coalesce(CAST(`{order}` AS DECIMAL(38,0)), CAST('-9223372036854775809' AS DECIMAL(38,0))) * {_ROW_IDS}"
+                  f" + CAST(`{ROW_ID}` AS DECIMAL(38,0)) AS DECIMAL(38,0))")
+
+
 def first_write_wins(rows: DataFrame, stored_keys: DataFrame | None, keys: list[str],
                      order: str = "seq", candidate: Column | None = None) -> DataFrame:
     """Label each row ``winner`` and ``held`` for a first-write-wins key.
@@ -236,29 +246,38 @@ def store_sizes(payment_rows: DataFrame, payment_docs: DataFrame, kv_log: DataFr
     return counted.select("store", size.alias("entries"))
 
 
-def replicated_entries(payments: DataFrame, run_time: dt.datetime) -> DataFrame:
-    """The payment rows that the stores keep, with ``store``, when each payment is written to all three.
+def replicate(payments: DataFrame, run_time: dt.datetime, payment_rows: DataFrame | None = None,
+              payment_docs: DataFrame | None = None) -> DataFrame:
+    """The payments that a store keeps when each is written to all three, with all stored values.
 
+    Each kept row appears once; its array ``stores`` names those that keep it (see :func:`entries`).
     Per id the relational store keeps the first row that fits it, the document store the first and the
-    key-value store the last. Positions are compared first; then each kept row joins them, and only
-    kept rows are encoded.
-    """
-    rows = relational_values(with_row_id(payments.filter(F.col("payment_id").isNotNull())), run_time)
-    place = F.struct("seq", ROW_ID)
-    kept = rows.groupBy("payment_id").agg(
-        F.min(F.when(F.col("fits"), place)).alias(RELATIONAL), F.min(place).alias(DOCUMENT), F.max(place).alias(KEY_VALUE))
-    stores = F.filter(F.array(*[F.when(F.col(s) == place, F.lit(s)) for s in (RELATIONAL, DOCUMENT, KEY_VALUE)]), lambda s: s.isNotNull())
-    joined = rows.join(kept, "payment_id").withColumn("stores", stores).where(F.size("stores") > 0)
-    return joined.withColumn("document", payment_json()).withColumn("store", F.explode("stores")).drop("stores", ROW_ID, RELATIONAL, DOCUMENT, KEY_VALUE)
-
-
-def replicate(payments: DataFrame, payment_rows: DataFrame, payment_docs: DataFrame, run_time: dt.datetime) -> DataFrame:
-    """New entries, with all stored values, when every payment is written to all three stores.
+    key-value store the last. The first two refuse ids of ``payment_rows`` and ``payment_docs``.
 
-    An anti-join drops ids that the relational and document stores hold already.
+    Ids and positions alone decide, in one aggregation. Whole payments are shuffled once, by position,
+    so an id with many rows burdens no single task, and are encoded only if kept.
     """
-    held = (payment_rows.select(F.lit(RELATIONAL).alias("store"), "payment_id")
-            .unionByName(payment_docs.select(F.lit(DOCUMENT).alias("store"), "payment_id")))
-    return replicated_entries(payments, run_time).join(held, ["store", "payment_id"], "left_anti").select(
-        "store", "payment_id", "seq", "type", "currency", "stored_amount", "stored_status", "stored_created_at", "stored_metadata",
-        "stored_data", "document")
+    payments = with_row_id(payments.filter(F.col("payment_id").isNotNull()))
+    offered = relational_values(payments, run_time).select("payment_id", "fits", write_order("seq").alias("place"),
+                                                           F.lit(None).cast("string").alias("held_by"))
+    for store, held in ((RELATIONAL, payment_rows), (DOCUMENT, payment_docs)):
+        if held is not None:
+            offered = offered.unionByName(held.select("payment_id", F.lit(store).alias("held_by")), allowMissingColumns=True)
+
+    def unless_held(store: str, place: Column) -> Column:
+        return F.when(~F.coalesce(F.bool_or(F.col("held_by") == store), F.lit(False)), place)
+
+    winners = {RELATIONAL: unless_held(RELATIONAL, F.min(F.when(F.col("fits"), F.col("place")))),
+               DOCUMENT: unless_held(DOCUMENT, F.min("place")), KEY_VALUE: F.max("place")}
+    kept = (offered.groupBy("payment_id")
+            .agg(F.array(*(F.struct(F.lit(s).alias("store"), w.alias("place")) for s, w in winners.items())).alias("kept"))
+            .select(F.inline("kept")).where("place is not null")
+            .groupBy(F.expr(f"CAST(pmod(place, {_ROW_IDS}) AS BIGINT)").alias(ROW_ID)).agg(F.collect_list("store").alias("stores")))
+    # Hashing the short side spares a sort of whole payments.
+    whole = payments.join(kept.hint("shuffle_hash"), ROW_ID).drop(ROW_ID)
+    return relational_values(whole, run_time).withColumn("document", payment_json())
+
+
+def entries(replicated: DataFrame) -> DataFrame:
+    """One row per store and payment that it keeps, from the rows of :func:`replicate`."""
+    return replicated.withColumn("store", F.explode("stores")).drop("stores")

@@ -133,6 +133,19 @@ def test_replication_writes_whole_payments_to_every_store(spark, sf0001, tmp_pat
         assert held[store][i] == (given[i, seq].type, given[i, seq].currency)
 
 
+def test_replication_shuffles_whole_payments_once(spark):
+    # Made-up payments: the first row of A lacks a currency, B and C are held already.
+    rows = [("A", 1, None), ("A", 2, "USD"), ("B", 3, "USD"), ("C", 4, "USD"), ("A", 5, "EUR"), ("D", 6, None)]
+    given = payments(spark, [{"payment_id": i, "seq": s, "currency": c, "type": "ACH", "amount": 1.0} for i, s, c in rows])
+    held_rows, held_docs = (spark.createDataFrame([(i,)], "payment_id string") for i in ("B", "C"))
+    kept = stores.replicate(given, RUN, held_rows, held_docs)
+    got = {(r.store, r.payment_id): (r.seq, json.loads(r.document)["currency"]) for r in stores.entries(kept).collect()}
+    assert got == {("postgres", "A"): (2, "USD"), ("postgres", "C"): (4, "USD"), ("mongodb", "A"): (1, None), ("mongodb", "B"): (3, "USD"),
+                   ("mongodb", "D"): (6, None), ("redis", "A"): (5, "EUR"), ("redis", "B"): (3, "USD"), ("redis", "C"): (4, "USD"), ("redis", "D"): (6, None)}
+    plan = kept._jdf.queryExecution().executedPlan().toString().split("\n")
+    assert sum("Exchange" in line and "metadata#" in below for line, below in zip(plan, plan[1:])) == 1
+
+
 def test_documents_hold_the_first_write_of_each_id(spark, sf0001, tmp_path):
     got = jobs.store_documents(spark, sf0001, out_dir=str(tmp_path)).collect()
     stored = {r.payment_id for r in spark.read.parquet(f"{sf0001}/payment_docs.parquet").collect()}
