@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from paylane.llm.names import free_name
 from paylane.llm.pretokens import BARE, CACHE, is_plain, special_tokens, tokenizer_file
-from paylane.session import Staging
+from paylane.session import TEXT_BATCHES, Staging, settings
 
 #: Pieces packed together in one task's group, on average. A group wastes at most its last few
 #: sequences, out of several hundred.
@@ -102,7 +102,8 @@ def pack_pieces(spark: SparkSession, pieces: DataFrame, max_tokens: int = 4096,
     demands and the room left, each in shares of the limits. Full pieces are sequences of their own.
     """
     # Staged, the pieces are encoded once, although they are counted first.
-    pieces = Staging(spark, "packing").table("pieces", pieces.drop("sequence_id", "offset"))
+    with settings(spark, TEXT_BATCHES):
+        pieces = Staging(spark, "packing").table("pieces", pieces.drop("sequence_id", "offset"))
     limits = np.array([max_tokens, max_segments, max_loss_tokens or max_tokens], np.float64)
     loss = F.col(loss_col) if loss_col else F.col("length")
     groups = max(1, -(-pieces.count() // GROUP))
