@@ -39,7 +39,12 @@ def compare_store_contents(entries: DataFrame) -> DataFrame:
 
     ``differing`` lists the fields whose values are not the same in every store that holds the id. The
     relational amount has two decimals; it equals another amount if both are the same double.
+
+    A store holds an id once at most. So where all three keep the same row and the relational one leaves
+    its values as they are, nothing differs, and only other rows are shuffled.
     """
+    as_given = F.col("stored_amount").cast("double").eqNullSafe(F.col("amount")) & F.col("stored_status").eqNullSafe(F.col("status"))
+    entries = entries.where((F.size("stores") < 3) | ~as_given)
     rounded = F.when(F.col("store") == RELATIONAL, F.col("stored_amount"))
     kept = F.struct(F.coalesce(rounded.cast("double"), F.col("amount")).alias("amount"), "currency",
                     F.when(F.col("store") == RELATIONAL, F.col("stored_status")).otherwise(F.col("status")).alias("status"), "type")

@@ -38,6 +38,9 @@ DATA_EXCLUDED = ("card_number", "cvv")
 
 RELATIONAL_COLUMNS = ["payment_id", "type", "amount", "currency", "status", "created_at",
                       "metadata", "data"]
+#: Columns of a replicated payment from which every store is written.
+REPLICA_COLUMNS = ["stores", "payment_id", "seq", "type", "currency", "stored_amount", "stored_status", "stored_created_at",
+                   "stored_metadata", "stored_data", "document"]
 ROW_ID = "__row"
 
 
@@ -269,15 +272,16 @@ def replicate(payments: DataFrame, run_time: dt.datetime, payment_rows: DataFram
 
     winners = {RELATIONAL: unless_held(RELATIONAL, F.min(F.when(F.col("fits"), F.col("place")))),
                DOCUMENT: unless_held(DOCUMENT, F.min("place")), KEY_VALUE: F.max("place")}
-    kept = (offered.groupBy("payment_id")
-            .agg(F.array(*(F.struct(F.lit(s).alias("store"), w.alias("place")) for s, w in winners.items())).alias("kept"))
-            .select(F.inline("kept")).where("place is not null")
-            .groupBy(F.expr(f"CAST(pmod(place, {_ROW_IDS}) AS BIGINT)").alias(ROW_ID)).agg(F.collect_list("store").alias("stores")))
+    # A row has one id, so the rows that an id's stores keep, and which store keeps which, are known within its group.
+    keeping = F.array_compact(F.array(*(F.when(F.col("place") == F.col(s), F.lit(s)) for s in winners)))
+    kept = (offered.groupBy("payment_id").agg(*(w.alias(s) for s, w in winners.items()))
+            .withColumn("place", F.explode(F.array_distinct(F.array(*winners)))).where("place is not null")
+            .select(F.expr(f"CAST(pmod(place, {_ROW_IDS}) AS BIGINT)").alias(ROW_ID), keeping.alias("stores")))
     # Hashing the short side spares a sort of whole payments.
     whole = payments.join(kept.hint("shuffle_hash"), ROW_ID).drop(ROW_ID)
     return relational_values(whole, run_time).withColumn("document", payment_json())
 
 
 def entries(replicated: DataFrame) -> DataFrame:
-    """One row per store and payment that it keeps, from the rows of :func:`replicate`."""
-    return replicated.withColumn("store", F.explode("stores")).drop("stores")
+    """One row per store and payment that it keeps, from the rows of :func:`replicate`; ``stores`` still names all that keep it."""
+    return replicated.withColumn("store", F.explode("stores"))

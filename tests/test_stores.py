@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import math
 import os
 
 from test_routing import payments
 
-from paylane.operators import stores
+from paylane.operators import contents, stores
 from paylane.plans import jobs, processing
 from paylane.sources import exports
 from paylane.sources.tables import TABLE_SCHEMAS
@@ -144,6 +145,23 @@ def test_replication_shuffles_whole_payments_once(spark):
                    ("mongodb", "D"): (6, None), ("redis", "A"): (5, "EUR"), ("redis", "B"): (3, "USD"), ("redis", "C"): (4, "USD"), ("redis", "D"): (6, None)}
     plan = kept._jdf.queryExecution().executedPlan().toString().split("\n")
     assert sum("Exchange" in line and "metadata#" in below for line, below in zip(plan, plan[1:])) == 1
+    # Ids are grouped once; which stores keep a row needs no second grouping.
+    assert sum("HashAggregate" in line for line in plan) == 2 and "ObjectHashAggregate" not in "".join(plan)
+
+
+def test_comparison_groups_only_rows_that_may_differ(spark, tmp_path):
+    # Made-up payments: E is refused by the relational store, N lacks a status, R is rounded, T comes twice, W is sent anew.
+    rows = [("A", 1, 1.5, "new"), ("E", 2, math.nan, "new"), ("N", 3, 2.0, None), ("R", 4, 0.125, "new"), ("T", 5, 3.0, "new"), ("T", 5, 3.0, "new"),
+            ("W", 6, 4.0, "new"), ("W", 7, 5.0, "new"), ("Z", 8, -0.0, "new"), (None, 9, 0.125, "new")]
+    given = payments(spark, [{"payment_id": i, "seq": s, "amount": a, "status": state, "currency": "USD", "type": "ACH"} for i, s, a, state in rows])
+    compared = contents.compare_store_contents(stores.entries(stores.replicate(given, RUN)))
+    assert {r.payment_id: (r.in_relational, r.differing) for r in compared.collect()} == {
+        "E": (False, []), "N": (True, ["status"]), "R": (True, ["amount"]), "W": (True, ["amount"])}
+    given.write.parquet(f"{tmp_path}/payments.parquet")
+    plan = jobs.compare_store_contents(spark, str(tmp_path), out_dir=f"{tmp_path}/out")._jdf.queryExecution().executedPlan().toString().split("\n")
+    explode = next(i for i, line in enumerate(plan) if "Generate explode" in line)
+    assert any("Filter" in line and "size(stores" in line for line in plan[explode:])
+    assert set(spark.read.parquet(f"{tmp_path}/out/kept").columns) == {*stores.REPLICA_COLUMNS, "amount", "status"}
 
 
 def test_documents_hold_the_first_write_of_each_id(spark, sf0001, tmp_path):
