op10_vector_links: compute the norm of a vector once, not once per number

Symptom: scaling 51,282 vectors to unit length took half of the JVM's CPU time in vector links.
Evidence: the stage ran 11 s of tasks, 10 s of them CPU. In its plan the norm, a sum over the whole vector, stood inside the function that divides each number by it, so the work grew with the square of the vector's length.
Fix: the norm is written beside each vector in the table that is staged anyway, and the division reads it from there.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 306 -> 254 s, shuffle 0.50 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 5529 -> 2977 s, shuffle 41.86 -> 42.34 GB, spill 0.00 -> 0.00 GB, read 2.15 -> 2.16 GB, longest task 176 -> 113 s, peak JVM execution memory of a task 772 -> 873 MB; with hot keys, at 0.6 GB of input CPU 351 -> 246 s, shuffle 0.37 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 31 -> 23 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -41,12 +41,12 @@ def link_vectors(spark: SparkSession, vectors: DataFrame, least_cosine: float =
     """
     staging = Staging(spark, "vector_links")
     reach = float(np.sqrt(2 - 2 * least_cosine))
-    given = staging.table("given", vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("v")).withColumn(
-        "row", F.monotonically_increasing_id()))
+    # The norm is written with each vector: inside the division below, Spark would compute it anew for every number.
     norm = F.sqrt(F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x))
-    usable = given.where("id is not null and size(v) > 0").select("id", "row", F.size("v").alias("d"), "v", norm.alias("norm")).where(
-        "norm > 0 and norm < double('Infinity')")
-    unit = staging.table("unit", usable.select("id", "row", "d", F.transform("v", lambda x: x / F.col("norm")).alias("v")))
+    given = staging.table("given", vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("v")).withColumns(
+        {"row": F.monotonically_increasing_id(), "norm": norm}))
+    usable = given.where("id is not null and size(v) > 0 and norm > 0 and norm < double('Infinity')")
+    unit = staging.table("unit", usable.select("id", "row", F.size("v").alias("d"), F.transform("v", lambda x: x / F.col("norm")).alias("v")))
 
     centres = _centres(unit)
     placed = staging.table("placed", unit.mapInArrow(

@@ -158,3 +158,16 @@ def test_dense_groups_give_a_forest():
     tree = vector_links.CoverTree.build(np.stack([np.arange(1000)] * 2), points)
     counts, edges = vector_links.count_links(tree, tree, 0.95, float(np.sqrt(0.1)))
     assert len(edges[0]) < 1000 and counts[0][1].sum() == (points @ points.T >= 0.95).sum() - 1000
+
+
+def test_norms_are_computed_once_per_vector(spark, monkeypatch):
+    plans, write = {}, vector_links.Staging.table
+
+    def table(self, name, df):
+        plans[name] = df._jdf.queryExecution().optimizedPlan().toString()
+        return write(self, name, df)
+    monkeypatch.setattr(vector_links.Staging, "table", table)
+    rows = [(1, [3.0, 4.0]), (2, [6.0, 8.0]), (3, [None, 1.0]), (4, [0.0, 0.0]), (5, None), (6, []), (7, [float("nan"), 1.0]), (None, [3.0, 4.0])]
+    got = vector_links.link_vectors(spark, spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert {r.vec_id: r.n_links for r in got} == {1: 1, 2: 1} | dict.fromkeys([3, 4, 5, 6, 7, None], 0)
+    assert "transform(" in plans["unit"] and "aggregate(" not in plans["unit"]
