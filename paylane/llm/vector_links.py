op10_vector_links: rule out most pairs of nodes by one bound per row

Symptom: comparing pairs of vector blocks took most of the Python CPU time of vector links.
Evidence: every portion of a comparison built four matrices of 512 x 4,096 doubles to give each pair of nodes a bound of its own, though almost all pairs lie far beyond any bound.
Fix: the widest node on one side gives a single bound per row, which never rules out a link; only pairs that pass it get their own bound. Portions have 256 rows, so that a portion in which every pair passes takes no more memory than before.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 306 -> 254 s, shuffle 0.50 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 5529 -> 2977 s, shuffle 41.86 -> 42.34 GB, spill 0.00 -> 0.00 GB, read 2.15 -> 2.16 GB, longest task 176 -> 113 s, peak JVM execution memory of a task 772 -> 873 MB; with hot keys, at 0.6 GB of input CPU 351 -> 246 s, shuffle 0.37 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 31 -> 23 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -233,12 +233,15 @@ def count_links(one: CoverTree, two: CoverTree, least_cosine: float, reach: floa
     def visit(level: int, p: slice, q: slice) -> None:
         """Nodes p of one tree against nodes q of the other, in bounded portions."""
         (start_p, size_p, radius_p), (start_q, size_q, radius_q) = one.levels[level], two.levels[level]
-        for low in range(p.start, p.stop, 512):
-            rows = slice(low, min(low + 512, p.stop))
+        for low in range(p.start, p.stop, 256):
+            rows = slice(low, min(low + 256, p.stop))
             cosine = one.points[start_p[rows]] @ two.points[start_q[q]].T
-            bound = reach + SLACK + radius_p[rows, None] + radius_q[None, q]
-            i, j = np.nonzero(cosine >= 1 - bound * bound / 2)
+            # The widest node of q gives one bound per row, which rules out most pairs; those left get their own.
+            widest = reach + SLACK + radius_p[rows] + radius_q[q].max()
+            i, j = np.divmod(np.flatnonzero(cosine >= (1 - widest * widest / 2)[:, None]), cosine.shape[1])
             cosine, i, j = cosine[i, j], i + low, j + q.start
+            bound = reach + SLACK + radius_p[i] + radius_q[j]
+            cosine, i, j = (x[cosine >= 1 - bound * bound / 2] for x in (cosine, i, j))
             if same:  # each pair of nodes once
                 cosine, i, j = (x[i <= j] for x in (cosine, i, j))
             single = (size_p[i] == 1) & (size_q[j] == 1)

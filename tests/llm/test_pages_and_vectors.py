@@ -171,3 +171,16 @@ def test_norms_are_computed_once_per_vector(spark, monkeypatch):
     got = vector_links.link_vectors(spark, spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
     assert {r.vec_id: r.n_links for r in got} == {1: 1, 2: 1} | dict.fromkeys([3, 4, 5, 6, 7, None], 0)
     assert "transform(" in plans["unit"] and "aggregate(" not in plans["unit"]
+
+
+def test_wide_and_narrow_nodes_link_as_all_pairs_do():
+    rng = np.random.default_rng(3)
+    centres = rng.normal(size=(40, 6))
+    points = np.concatenate([c + rng.normal(size=(20, 6)) * width for c, width in zip(centres, np.linspace(0, 0.6, 40))])
+    points /= np.linalg.norm(points, axis=1)[:, None]
+    numbers = np.stack([np.arange(len(points))] * 2)
+    one, two = (vector_links.CoverTree.build(numbers[:, part], points[part]) for part in (slice(0, 500), slice(500, None)))
+    linked = points[:500] @ points[500:].T >= 0.95
+    counts, _ = vector_links.count_links(one, two, 0.95, float(np.sqrt(0.1)))
+    for (rows, n), want, shift in zip(counts, (linked.sum(axis=1), linked.sum(axis=0)), (0, 500)):
+        assert dict(zip(rows.tolist(), n.tolist())) == {i + shift: int(k) for i, k in enumerate(want) if k}
